@@ -21,13 +21,14 @@ SINGLE_TASK_ROWS = 2_000_000
 
 
 def number_rows(df: DataFrame, order: list[Column], name: str = "row_num", start: int = 1,
-                single_task_rows: int = SINGLE_TASK_ROWS, partitions: int | None = None) -> DataFrame:
+                single_task_rows: int | None = None, partitions: int | None = None) -> DataFrame:
     """Add column ``name`` = start, start+1, ... following ``order``.
 
     ``order`` must be a total order (add a unique tie-breaker), otherwise rows
     that tie may be numbered either way.
     """
-    if row_count_at_most(df, single_task_rows):
+    bound = SINGLE_TASK_ROWS if single_task_rows is None else single_task_rows
+    if row_count_at_most(df, bound):
         w = Window.orderBy(*order)
         return df.withColumn(name, (F.row_number().over(w) + F.lit(start - 1)).cast("long"))
 
@@ -50,7 +51,7 @@ def number_rows(df: DataFrame, order: list[Column], name: str = "row_num", start
 def rank_rows(df: DataFrame, value: Column, tie_breakers: list[Column], descending: bool = True,
               row_number_col: str | None = "row_num", rank_col: str | None = "rank_num",
               dense_rank_col: str | None = "dense_rank_num",
-              single_task_rows: int = SINGLE_TASK_ROWS) -> DataFrame:
+              single_task_rows: int | None = None) -> DataFrame:
     """Global row number, rank (gaps after ties) and dense rank over ``value``.
 
     NULL values sort last and tie with each other. ``tie_breakers`` decide the
