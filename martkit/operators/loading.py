@@ -90,20 +90,30 @@ def pending_lines(lines: DataFrame, ledger: DataFrame) -> DataFrame:
     return lines.join(ledger.select("batch_id"), "batch_id", "left_anti").select(*lines.columns)
 
 
-def merge_fact(kept: DataFrame, dim_customer: DataFrame, dim_product: DataFrame,
-               fact: DataFrame, batches: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Upsert the sales of cleaned pending lines into the fact.
+def sale_batch_changes(kept: DataFrame, dim_customer: DataFrame, dim_product: DataFrame) -> DataFrame:
+    """Per (sale, batch): the keys of the sale's first line and the measures of
+    its last line in that batch.
 
-    Returns the next fact and the running count/total after each batch. The
-    dimensions must already hold every name of ``kept``.
+    The dimensions must already hold every name of ``kept``. Lines are
+    shuffled once, by sale_id; the per-sale merge and the per-sale window of
+    the batch report reuse that partitioning.
     """
     keyed = (kept.filter(F.col("product_name").isNotNull())
              .join(dim_customer.select("customer_name", "customer_id"), "customer_name")
-             .join(dim_product.select("product_name", "product_id"), "product_name"))
-    order = _line_order()
-    per_sale = keyed.groupBy("sale_id").agg(
-        F.min_by(F.struct("customer_id", "product_id"), order).alias("_first"),
-        F.max_by(F.struct("quantity", "price", "sale_date"), order).alias("_last"),
+             .join(dim_product.select("product_name", "product_id"), "product_name")
+             .repartition("sale_id"))
+    return keyed.groupBy("sale_id", "loaded_at", "batch_id").agg(
+        F.min_by(F.struct("customer_id", "product_id"), "line_no").alias("_first"),
+        F.max_by(F.struct("quantity", "price", "sale_date"), "line_no").alias("_last"),
+    )
+
+
+def merge_fact(per_batch: DataFrame, fact: DataFrame) -> DataFrame:
+    """The next fact: sales of ``per_batch`` (from ``sale_batch_changes``) upserted."""
+    batch_order = F.struct("loaded_at", "batch_id")
+    per_sale = per_batch.groupBy("sale_id").agg(
+        F.min_by("_first", batch_order).alias("_first"),
+        F.max_by("_last", batch_order).alias("_last"),
     )
     incoming = per_sale.select(
         "sale_id",
@@ -128,7 +138,7 @@ def merge_fact(kept: DataFrame, dim_customer: DataFrame, dim_product: DataFrame,
         .cast(TOTAL).alias("total_amount"),
         F.when(updated, F.col("in_sale_date")).otherwise(F.col("sale_date")).alias("sale_date"),
     )
-    return next_fact, _batch_report(keyed, fact, batches)
+    return next_fact
 
 
 def apply_batches(lines: DataFrame, dim_customer: DataFrame, dim_product: DataFrame,
@@ -141,14 +151,20 @@ def apply_batches(lines: DataFrame, dim_customer: DataFrame, dim_product: DataFr
     all_customers = dim_customer.unionByName(new_customers)
     all_products = dim_product.unionByName(new_products)
     batches = pending.select("batch_id", "loaded_at").distinct()
-    next_fact, report = merge_fact(kept, all_customers, all_products, fact, batches)
+    per_batch = sale_batch_changes(kept, all_customers, all_products)
+    next_fact = merge_fact(per_batch, fact)
+    report = batch_report(per_batch, fact, batches)
     return LoadResult(new_customers, new_products, all_customers, all_products, next_fact, report, batches)
 
 
-def _batch_report(keyed: DataFrame, fact: DataFrame, batches: DataFrame) -> DataFrame:
-    """Record count and total sales of the fact after each pending batch."""
-    per_sale_batch = keyed.groupBy("sale_id", "batch_id", "loaded_at").agg(
-        F.max_by(line_total("quantity", "price"), F.col("line_no")).alias("_t"))
+def batch_report(per_batch: DataFrame, fact: DataFrame, batches: DataFrame) -> DataFrame:
+    """Record count and total sales of the fact after each pending batch.
+
+    ``per_batch`` comes from ``sale_batch_changes`` and ``fact`` is the fact
+    before the load. Each batch adds the change it makes to each sale's total.
+    """
+    per_sale_batch = per_batch.select(
+        "sale_id", "batch_id", "loaded_at", line_total(F.col("_last.quantity"), F.col("_last.price")).alias("_t"))
     before = fact.select("sale_id", F.col("total_amount").alias("_before"), F.lit(True).alias("_known"))
     w = Window.partitionBy("sale_id").orderBy("loaded_at", "batch_id")
     steps = (per_sale_batch.join(before, "sale_id", "left")

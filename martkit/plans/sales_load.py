@@ -86,12 +86,15 @@ def load_lines(wh: SalesWarehouse, lines: DataFrame) -> DataFrame:
         dim_c = publish_and_read(dim_c.unionByName(new_c), wh.path("dim_customer"))
         new_p = ld.new_members(kept, dim_p, "product_name", "product_id")
         dim_p = publish_and_read(dim_p.unionByName(new_p), wh.path("dim_product"))
-        batches = pending.select("batch_id", "loaded_at").distinct()
-        next_fact, report = ld.merge_fact(kept, dim_c, dim_p, fact, batches)
-        fact = publish_and_read(next_fact, wh.path("fact_sales"))
+        batches = pending.select("batch_id", "loaded_at").distinct().persist(StorageLevel.MEMORY_AND_DISK)
+        per_batch = ld.sale_batch_changes(kept, dim_c, dim_p).persist(StorageLevel.MEMORY_AND_DISK)
+        report = ld.batch_report(per_batch, fact, batches)
+        fact = publish_and_read(ld.merge_fact(per_batch, fact), wh.path("fact_sales"))
         old_report = wh.report.join(batches.select("batch_id"), "batch_id", "left_anti")
         publish(old_report.unionByName(report), wh.path("load_report"))
         publish(ledger.unionByName(batches).distinct(), wh.path("load_ledger"))
+        batches.unpersist()
+        per_batch.unpersist()
         return fact
     finally:
         kept.unpersist()
