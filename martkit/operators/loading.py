@@ -153,21 +153,28 @@ def apply_batches(lines: DataFrame, dim_customer: DataFrame, dim_product: DataFr
     batches = pending.select("batch_id", "loaded_at").distinct()
     per_batch = sale_batch_changes(kept, all_customers, all_products)
     next_fact = merge_fact(per_batch, fact)
-    report = batch_report(per_batch, fact, batches)
+    report = batch_report(per_batch, fact, batches, fact_totals(fact))
     return LoadResult(new_customers, new_products, all_customers, all_products, next_fact, report, batches)
 
 
-def batch_report(per_batch: DataFrame, fact: DataFrame, batches: DataFrame) -> DataFrame:
+def fact_totals(fact: DataFrame) -> DataFrame:
+    """One row: records and total_sales of a fact."""
+    return fact.agg(F.count(F.lit(1)).alias("records"), F.sum("total_amount").alias("total_sales"))
+
+
+def batch_report(per_batch: DataFrame, before: DataFrame, batches: DataFrame, totals: DataFrame) -> DataFrame:
     """Record count and total sales of the fact after each pending batch.
 
-    ``per_batch`` comes from ``sale_batch_changes`` and ``fact`` is the fact
-    before the load. Each batch adds the change it makes to each sale's total.
+    ``per_batch`` comes from ``sale_batch_changes``; ``before`` holds (at
+    least) the fact rows of its sales before the load and ``totals`` the
+    fact's records and total_sales before the load (one row). Each batch adds
+    the change it makes to each sale's total.
     """
     per_sale_batch = per_batch.select(
         "sale_id", "batch_id", "loaded_at", line_total(F.col("_last.quantity"), F.col("_last.price")).alias("_t"))
-    before = fact.select("sale_id", F.col("total_amount").alias("_before"), F.lit(True).alias("_known"))
+    prior = before.select("sale_id", F.col("total_amount").alias("_before"), F.lit(True).alias("_known"))
     w = Window.partitionBy("sale_id").orderBy("loaded_at", "batch_id")
-    steps = (per_sale_batch.join(before, "sale_id", "left")
+    steps = (per_sale_batch.join(prior, "sale_id", "left")
              .withColumn("_prev", F.lag("_t").over(w))
              .withColumn("_step", F.row_number().over(w)))
     first_step = F.col("_step") == 1
@@ -178,7 +185,8 @@ def batch_report(per_batch: DataFrame, fact: DataFrame, batches: DataFrame) -> D
         (F.coalesce(F.col("_t"), F.lit(0)) - F.coalesce(prev_total, F.lit(0))).alias("_ds"),
     )
     per_batch = deltas.groupBy("batch_id", "loaded_at").agg(F.sum("_dn").alias("_dn"), F.sum("_ds").alias("_ds"))
-    base = fact.agg(F.count(F.lit(1)).alias("_n0"), F.coalesce(F.sum("total_amount"), F.lit(0)).alias("_s0"))
+    base = totals.select(F.coalesce(F.col("records"), F.lit(0)).alias("_n0"),
+                         F.coalesce(F.col("total_sales"), F.lit(0)).alias("_s0"))
     # One row per batch: the running sum runs over the batch list, which is small.
     run = Window.orderBy("loaded_at", "batch_id").rowsBetween(Window.unboundedPreceding, 0)
     return (batches.join(per_batch, ["batch_id", "loaded_at"], "left").crossJoin(F.broadcast(base))

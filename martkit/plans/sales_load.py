@@ -6,7 +6,10 @@ Tables of the warehouse folder (each a versioned table, see
     staging_sales   lines waiting to be loaded; emptied after a load
     dim_customer    customer_id, customer_name (+ first batch that held the name)
     dim_product     product_id, product_name (+ first batch)
-    fact_sales      one row per sale_id
+    fact_sales      one row per sale_id, hash-bucketed on sale_id
+                    (``martkit.sources.bucketed``): a load rewrites only the
+                    buckets its sales fall in, and the bucket manifest keeps
+                    record counts and totals so no load scans the whole fact
     load_report     record count and total sales after each applied batch
     load_ledger     batches already applied
 
@@ -18,6 +21,8 @@ values, and batches in the ledger are skipped.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,17 +31,34 @@ from martkit.operators import loading as ld
 from martkit.operators.ranking import top_k
 from martkit.plans.cleansing import clean_staging_sales
 from martkit.session import join_path, new_run_dir
+from martkit.sources.bucketed import BucketedTable
 from martkit.sources.storage import publish, publish_and_read, read_or_empty
 from martkit.sources.tables import STAGING_SALES_SCHEMA, read_table
 from martkit.functions.money import money_sum
 
 
+# Hash buckets of a new sales fact. Each load rewrites the buckets its sales
+# touch, so more buckets mean smaller rewrites; a large deployment picks
+# enough buckets for a bucket to stay within a few hundred megabytes.
+FACT_BUCKETS = 64
+
+FACT_STATS = {
+    "records": lambda: F.count(F.lit(1)),
+    "total_sales": lambda: F.sum("total_amount"),
+}
+
+
 class SalesWarehouse:
     """Paths and current state of the incremental sales warehouse in one folder."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, fact_buckets: int = FACT_BUCKETS):
         self.spark = spark
         self.root = root
+        self.fact_buckets = fact_buckets
+
+    def fact_table(self) -> BucketedTable:
+        return BucketedTable(self.spark, self.path("fact_sales"), ld.FACT_SALES_SCHEMA, "sale_id",
+                             self.fact_buckets, FACT_STATS)
 
     def path(self, table: str) -> str:
         return join_path(self.root, table)
@@ -54,7 +76,7 @@ class SalesWarehouse:
 
     @property
     def fact(self) -> DataFrame:
-        return self.read("fact_sales", ld.FACT_SALES_SCHEMA)
+        return self.fact_table().read()
 
     @property
     def ledger(self) -> DataFrame:
@@ -75,36 +97,49 @@ def stage_lines(wh: SalesWarehouse, delivered: DataFrame) -> DataFrame:
     return publish_and_read(pending, wh.path("staging_sales"))
 
 
-def load_lines(wh: SalesWarehouse, lines: DataFrame) -> DataFrame:
-    """Apply all pending batches of ``lines`` to the warehouse; returns the fact."""
+def load_lines(wh: SalesWarehouse, lines: DataFrame,
+               before_ledger: Callable[[list[int]], None] | None = None) -> list[int]:
+    """Apply all pending batches of ``lines`` to the warehouse.
+
+    Returns the fact buckets that were rewritten. ``before_ledger`` is called
+    with them after the fact and report are stored and before the batches
+    are recorded as applied, so tables derived from the fact can be brought
+    up to date within the same restartable step.
+    """
     ledger = wh.ledger
     pending = ld.pending_lines(lines, ledger)
     kept = clean_staging_sales(pending).persist(StorageLevel.MEMORY_AND_DISK)
+    batches = pending.select("batch_id", "loaded_at").distinct().persist(StorageLevel.MEMORY_AND_DISK)
+    per_batch = None
     try:
-        dim_c, dim_p, fact = wh.dim_customer, wh.dim_product, wh.fact
+        dim_c, dim_p = wh.dim_customer, wh.dim_product
         new_c = ld.new_members(kept, dim_c, "customer_name", "customer_id")
         dim_c = publish_and_read(dim_c.unionByName(new_c), wh.path("dim_customer"))
         new_p = ld.new_members(kept, dim_p, "product_name", "product_id")
         dim_p = publish_and_read(dim_p.unionByName(new_p), wh.path("dim_product"))
-        batches = pending.select("batch_id", "loaded_at").distinct().persist(StorageLevel.MEMORY_AND_DISK)
         per_batch = ld.sale_batch_changes(kept, dim_c, dim_p).persist(StorageLevel.MEMORY_AND_DISK)
-        report = ld.batch_report(per_batch, fact, batches)
-        fact = publish_and_read(ld.merge_fact(per_batch, fact), wh.path("fact_sales"))
+        facts = wh.fact_table()
+        touched = facts.touched(per_batch.select("sale_id"))
+        before = facts.read(touched)
+        report = ld.batch_report(per_batch, before, batches, facts.totals())
+        facts.replace(ld.merge_fact(per_batch, before), touched)
         old_report = wh.report.join(batches.select("batch_id"), "batch_id", "left_anti")
         publish(old_report.unionByName(report), wh.path("load_report"))
+        if before_ledger is not None:
+            before_ledger(touched)
         publish(ledger.unionByName(batches).distinct(), wh.path("load_ledger"))
-        batches.unpersist()
-        per_batch.unpersist()
-        return fact
+        return touched
     finally:
-        kept.unpersist()
+        for df in (kept, batches, per_batch):
+            if df is not None:
+                df.unpersist()
 
 
 def load_staged(wh: SalesWarehouse) -> DataFrame:
-    """Load everything in the staging table, then empty it."""
-    fact = load_lines(wh, wh.staging)
+    """Load everything in the staging table, then empty it; returns the fact."""
+    load_lines(wh, wh.staging)
     publish(wh.spark.createDataFrame([], STAGING_SALES_SCHEMA), wh.path("staging_sales"))
-    return fact
+    return wh.fact
 
 
 def run_incremental_load(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> SalesWarehouse:

@@ -1,0 +1,133 @@
+"""Hash-bucketed tables whose buckets are replaced independently.
+
+Rows live in bucket ``pmod(xxhash64(key), B)``. A write stores only the
+buckets it replaces, each as a folder ``bucket=<k>`` under a new write
+folder. A manifest, itself a versioned table (``martkit.sources.storage``),
+names the current folder of every bucket together with per-bucket
+statistics. Publishing the manifest is the commit: readers take the newest
+committed manifest, so they see all buckets of one write or none, and a write
+that fails before the manifest leaves the table unchanged.
+
+This bounds the cost of an upsert by the buckets it touches instead of the
+whole table, while keeping Parquet files that any Spark reader can scan.
+"""
+
+from __future__ import annotations
+
+import uuid
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from martkit.session import join_path
+from martkit.sources.storage import path_exists, publish, read_current
+
+BUCKET = "bucket"
+
+
+def bucket_of(key, buckets: int) -> Column:
+    """The bucket of a key column."""
+    c = F.col(key) if isinstance(key, str) else key
+    return F.pmod(F.xxhash64(c), F.lit(buckets)).cast("int")
+
+
+class BucketedTable:
+    """A table of ``buckets`` hash buckets over ``key`` stored under ``root``.
+
+    With ``key=None`` the rows written carry their bucket in a ``bucket``
+    column (for tables derived bucket by bucket from another one). ``stats`` maps a statistic name to an aggregate expression; each bucket's
+    statistics are kept in the manifest so totals over the table need no scan.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType, key: str | None, buckets: int,
+                 stats: dict[str, Callable[[], Column]] | None = None):
+        self.spark = spark
+        self.root = root
+        self.schema = schema
+        self.key = key
+        self.stats = stats or {}
+        current = self._manifest()
+        self.buckets = int(current.first()["buckets"]) if current is not None and not current.isEmpty() else buckets
+
+    def _manifest_dir(self) -> str:
+        return join_path(self.root, "_manifest")
+
+    def _manifest(self) -> DataFrame | None:
+        return read_current(self.spark, self._manifest_dir())
+
+    def manifest(self) -> DataFrame:
+        """(bucket, path, buckets, statistics...) of the current version; empty if none."""
+        m = self._manifest()
+        if m is None:
+            empty = self.spark.createDataFrame([], self._stored_schema())
+            stat_cols = [fn().alias(name) for name, fn in self.stats.items()]
+            return (empty.groupBy(BUCKET).agg(F.count(F.lit(1)).alias("_rows"), *stat_cols)
+                    .select(BUCKET, F.lit(None).cast("string").alias("path"),
+                            F.lit(self.buckets).alias("buckets"), *self.stats))
+        return m
+
+    def _stored_schema(self) -> T.StructType:
+        return T.StructType([f for f in self.schema.fields if f.name != BUCKET]
+                            + [T.StructField(BUCKET, T.IntegerType())])
+
+    def _paths(self, buckets: list[int] | None) -> list[str]:
+        m = self.manifest().filter(F.col("path").isNotNull())
+        if buckets is not None:
+            m = m.filter(F.col("bucket").isin(buckets))
+        # One row per bucket: bounded metadata.
+        return [r["path"] for r in m.select("path").collect()]
+
+    def read(self, buckets: list[int] | None = None) -> DataFrame:
+        """Current rows of all buckets, or of the listed buckets only."""
+        if buckets is not None and not buckets:
+            return self.spark.createDataFrame([], self.schema)
+        paths = self._paths(buckets)
+        if not paths:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*paths)
+
+    def with_bucket(self, df: DataFrame) -> DataFrame:
+        if self.key is None:
+            return df.select(*self.schema.names, BUCKET)
+        return df.select(*self.schema.names).withColumn(BUCKET, bucket_of(self.key, self.buckets))
+
+    def touched(self, keys: DataFrame) -> list[int]:
+        """Buckets holding the keys in ``keys`` (at most ``buckets`` values)."""
+        rows = keys.select(bucket_of(self.key, self.buckets).alias("b")).distinct().collect()
+        return sorted(r["b"] for r in rows)
+
+    def replace(self, rows: DataFrame, buckets: list[int]) -> None:
+        """Make ``rows`` the full content of ``buckets``; other buckets keep theirs.
+
+        ``rows`` must hold only keys of those buckets.
+        """
+        if not buckets:
+            return
+        folder = join_path(self.root, f"w{uuid.uuid4().hex}")
+        data = self.with_bucket(rows)
+        n = min(len(buckets), int(self.spark.conf.get("spark.sql.shuffle.partitions")))
+        data.repartition(n, BUCKET).write.mode("errorifexists").partitionBy(BUCKET).parquet(folder)
+        stored = self._stored_schema()
+        touched = self.spark.createDataFrame([(b,) for b in buckets], "bucket int")
+        # A write whose rows are all gone leaves no folder; its buckets become empty.
+        written = (self.spark.read.schema(stored).parquet(folder) if path_exists(self.spark, folder)
+                   else self.spark.createDataFrame([], stored))
+        stat_cols = [fn().alias(name) for name, fn in self.stats.items()]
+        per_bucket = written.groupBy(BUCKET).agg(F.count(F.lit(1)).alias("_rows"), *stat_cols)
+        entries = (touched.join(per_bucket, BUCKET, "left")
+                   .withColumn("path", F.when(F.col("_rows").isNotNull(),
+                                              F.concat(F.lit(folder + f"/{BUCKET}="), F.col(BUCKET).cast("string"))))
+                   .withColumn("buckets", F.lit(self.buckets)))
+        cols = ["bucket", "path", "buckets", *self.stats]
+        nxt = entries.select(*cols)
+        old = self._manifest()
+        if old is not None:
+            nxt = old.join(touched, "bucket", "left_anti").select(*cols).unionByName(nxt)
+        publish(nxt, self._manifest_dir())
+
+    def totals(self) -> DataFrame:
+        """One row: the sum of every statistic over all buckets."""
+        m = self.manifest()
+        return m.agg(*[F.sum(F.col(name)).alias(name) for name in self.stats]) if self.stats else m.limit(0)

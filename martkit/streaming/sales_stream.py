@@ -8,10 +8,13 @@ location, so a restarted query resumes after the last committed micro-batch.
 exactly the rules of the batch load (``martkit.plans.sales_load``): the
 dimensions are written before the fact, and the load ledger skips batches
 already applied, so a micro-batch that is replayed after a failure, or a
-batch file delivered twice, changes nothing. Daily totals are re-aggregated
-from the stored fact after each micro-batch, so a correction that moves a
-sale to another day, or a line that arrives long after its sale day,
-updates the right days.
+batch file delivered twice, changes nothing. Daily totals are kept as
+per-bucket partial sums beside the bucketed fact: after each micro-batch the
+partials of the fact buckets it rewrote are recomputed from the stored fact,
+before the batch is recorded as applied. A correction that moves a sale to
+another day, or a line that arrives long after its sale day, therefore
+updates the right days, and the work per micro-batch follows the buckets it
+touches, not the size of the fact.
 
 ``run_line_dedup_stream`` delivers each staged line once: Spark's streaming
 deduplication keeps the keys already seen in the checkpointed state store,
@@ -23,12 +26,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martkit.functions.money import money_sum
+from pyspark.sql import types as T
+
+from martkit.functions.money import TOTAL
 from martkit.plans.sales_load import SalesWarehouse, load_lines
 from martkit.session import join_path
-from martkit.sources.storage import publish
+from martkit.sources.bucketed import BUCKET, BucketedTable, bucket_of
 from martkit.sources.tables import STAGING_SALES_SCHEMA
 
+DAILY_PARTIAL_SCHEMA = T.StructType([
+    T.StructField("sale_date", T.DateType()), T.StructField("sales", T.LongType()),
+    T.StructField("total_sum", T.DecimalType(28, 2)), T.StructField("priced", T.LongType()),
+])
+
 
 def staged_line_stream(spark: SparkSession, landing: str, files_per_trigger: int | None = None) -> DataFrame:
     reader = spark.readStream.schema(STAGING_SALES_SCHEMA)
@@ -37,10 +47,27 @@ def staged_line_stream(spark: SparkSession, landing: str, files_per_trigger: int
     return reader.parquet(landing)
 
 
-def daily_totals(fact: DataFrame) -> DataFrame:
-    """Sales and total per sale_date of the fact (NULL date is a day)."""
-    return fact.groupBy("sale_date").agg(F.count(F.lit(1)).alias("sales"),
-                                         money_sum("total_amount").alias("total_sales"))
+def daily_partials(wh: SalesWarehouse) -> BucketedTable:
+    """Per fact bucket and sale_date: sales, sum and count of non-null totals."""
+    return BucketedTable(wh.spark, wh.path("daily_partials"), DAILY_PARTIAL_SCHEMA, None, wh.fact_buckets)
+
+
+def refresh_daily_partials(wh: SalesWarehouse, buckets: list[int]) -> None:
+    """Recompute the daily partial sums of the given fact buckets from the stored fact."""
+    facts = wh.fact_table()
+    parts = (facts.read(buckets).withColumn(BUCKET, bucket_of("sale_id", facts.buckets))
+             .groupBy(BUCKET, "sale_date")
+             .agg(F.count(F.lit(1)).alias("sales"), F.sum("total_amount").cast("decimal(28,2)").alias("total_sum"),
+                  F.count("total_amount").alias("priced")))
+    daily_partials(wh).replace(parts, buckets)
+
+
+def daily_totals(wh: SalesWarehouse) -> DataFrame:
+    """Sales and total per sale_date (NULL date is a day), from the partial sums."""
+    parts = daily_partials(wh).read()
+    return (parts.groupBy("sale_date")
+            .agg(F.sum("sales").cast("long").alias("sales"),
+                 F.when(F.sum("priced") > 0, F.sum("total_sum")).cast(TOTAL).alias("total_sales")))
 
 
 def run_warehouse_stream(spark: SparkSession, landing: str, warehouse: str, checkpoint: str,
@@ -49,8 +76,7 @@ def run_warehouse_stream(spark: SparkSession, landing: str, warehouse: str, chec
     wh = SalesWarehouse(spark, warehouse)
 
     def apply(batch: DataFrame, epoch_id: int) -> None:
-        fact = load_lines(wh, batch)
-        publish(daily_totals(fact), wh.path("daily_sales"))
+        load_lines(wh, batch, before_ledger=lambda touched: refresh_daily_partials(wh, touched))
 
     query = (staged_line_stream(spark, landing, files_per_trigger).writeStream
              .foreachBatch(apply)
