@@ -1,0 +1,27 @@
+"""Rows from arrays and text from rows: expanding a JSON array into one row
+per element, and concatenating a group's values in a given order."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+
+def explode_json_array(df: DataFrame, column: str, position: str = "pos", value: str = "value") -> DataFrame:
+    """One row per element of the JSON string array in ``column``, with its
+    0-based position. Rows whose text is not a JSON array produce no rows."""
+    parsed = F.from_json(F.col(column), "array<string>")
+    return df.select("*", F.posexplode(parsed).alias(position, value))
+
+
+def group_concat(df: DataFrame, group: list[str], value: str, separator: str, order: Column | str,
+                 out: str = "concatenated") -> DataFrame:
+    """The group's non-null ``value`` joined with ``separator`` in ``order``.
+
+    The values of one group are gathered into one row, so use it where a
+    group is bounded (the words of a name, the products of a catalogue).
+    """
+    o = F.col(order) if isinstance(order, str) else order
+    items = F.array_sort(F.collect_list(F.struct(o.alias("_o"), F.col(value).alias("_v"))))
+    return df.filter(F.col(value).isNotNull()).groupBy(*group).agg(
+        F.array_join(F.transform(items, lambda s: s["_v"]), separator).alias(out))

@@ -1,0 +1,118 @@
+"""Declared tables: schema, key, stored generated columns, and the statements
+that fill them (insert rows, insert a query, create from a query, truncate,
+expose as a view).
+
+Tables are versioned Parquet folders (``martkit.sources.storage``): every
+statement computes the table's next content and publishes it as a new
+version, so a failed statement leaves the table as it was. ``expose`` points a
+temporary view at the current version for SQL users.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, field
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from martkit.sources.storage import publish_and_read, read_current
+
+
+@dataclass(frozen=True)
+class TableSpec:
+    """A declared table. ``generated`` columns are computed from the row on
+    every write and stored, after the declared columns."""
+    name: str
+    schema: T.StructType
+    primary_key: tuple[str, ...] = ()
+    generated: tuple[tuple[str, Callable[[], Column]], ...] = field(default_factory=tuple)
+    partition_by: tuple[str, ...] = ()
+
+    def conform(self, df: DataFrame, by_position: bool = False) -> DataFrame:
+        """Rows of ``df`` shaped as the table: declared columns by name (or by
+        position), cast to their declared types, then the generated columns."""
+        names = self.schema.names
+        if by_position:
+            if len(df.columns) != len(names):
+                raise ValueError(f"{self.name}: {len(df.columns)} values for {len(names)} columns")
+            cols = [F.col(src).cast(f.dataType).alias(f.name) for src, f in zip(df.columns, self.schema.fields)]
+        else:
+            cols = [(F.col(f.name) if f.name in df.columns else F.lit(None)).cast(f.dataType).alias(f.name)
+                    for f in self.schema.fields]
+        out = df.select(*cols)
+        for name, expr in self.generated:
+            out = out.withColumn(name, expr())
+        return out
+
+
+def create_table(spark: SparkSession, spec: TableSpec, table_dir: str) -> DataFrame:
+    """Create the table empty if it has no version yet (CREATE TABLE IF NOT EXISTS)."""
+    current = read_current(spark, table_dir)
+    if current is not None:
+        return current
+    empty = spec.conform(spark.createDataFrame([], spec.schema))
+    return publish_and_read(empty, table_dir, partition_by=list(spec.partition_by) or None)
+
+
+def _current(spark: SparkSession, spec: TableSpec, table_dir: str) -> DataFrame:
+    return create_table(spark, spec, table_dir).select(*spec.conform(spark.createDataFrame([], spec.schema)).columns)
+
+
+def insert_rows(spark: SparkSession, spec: TableSpec, table_dir: str, rows: Sequence[Sequence],
+                columns: Sequence[str] | None = None) -> DataFrame:
+    """Append literal rows, given for ``columns`` (others NULL) or for all columns by position."""
+    if columns is None:
+        incoming = spark.createDataFrame([tuple(r) for r in rows], spec.schema)
+        return insert_select(spec, table_dir, incoming, by_position=True)
+    fields = {f.name: f for f in spec.schema.fields}
+    schema = T.StructType([fields[c] for c in columns])
+    return insert_select(spec, table_dir, spark.createDataFrame([tuple(r) for r in rows], schema))
+
+
+def insert_select(spec: TableSpec, table_dir: str, query: DataFrame, by_position: bool = False) -> DataFrame:
+    """Append the result of a query (INSERT INTO t SELECT ...)."""
+    spark = query.sparkSession
+    nxt = _current(spark, spec, table_dir).unionByName(spec.conform(query, by_position))
+    return publish_and_read(nxt, table_dir, partition_by=list(spec.partition_by) or None)
+
+
+def create_table_as(query: DataFrame, table_dir: str) -> DataFrame:
+    """Store a query result as a table (CREATE TABLE t AS SELECT ...)."""
+    return publish_and_read(query, table_dir)
+
+
+def truncate(spark: SparkSession, spec: TableSpec, table_dir: str) -> DataFrame:
+    """Empty the table and keep its schema (TRUNCATE TABLE)."""
+    empty = spec.conform(spark.createDataFrame([], spec.schema))
+    return publish_and_read(empty, table_dir, partition_by=list(spec.partition_by) or None)
+
+
+def expose(spark: SparkSession, view: str, table_dir: str) -> DataFrame:
+    """Point the temporary view ``view`` at the table's current version."""
+    df = read_current(spark, table_dir)
+    if df is None:
+        raise ValueError(f"{table_dir} has no committed version")
+    df.createOrReplaceTempView(view)
+    return df
+
+
+def key_violations(df: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Key values held by more than one row, or with a NULL part (PRIMARY KEY)."""
+    counts = df.groupBy(*key).agg(F.count(F.lit(1)).alias("row_count"))
+    any_null = None
+    for k in key:
+        cond = F.col(k).isNull()
+        any_null = cond if any_null is None else (any_null | cond)
+    return counts.filter(any_null | (F.col("row_count") > 1))
+
+
+def write_checked(spark: SparkSession, spec: TableSpec, table_dir: str, df: DataFrame) -> DataFrame:
+    """Publish ``df`` as the table's next version only if its primary key holds."""
+    rows = spec.conform(df)
+    if spec.primary_key and not key_violations(rows, spec.primary_key).isEmpty():
+        raise ValueError(f"{spec.name}: primary key {spec.primary_key} violated")
+    return publish_and_read(rows, table_dir, partition_by=list(spec.partition_by) or None)
+
+

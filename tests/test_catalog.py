@@ -1,0 +1,56 @@
+"""Declared tables and their statements; JSON array expansion and ordered concatenation."""
+
+from __future__ import annotations
+
+import datetime as dt
+import os
+from decimal import Decimal
+
+import pytest
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from martkit.operators.arrays import explode_json_array, group_concat
+from martkit.sources import catalog as cat
+from martkit.sources.storage import committed_versions
+
+ORDERS = cat.TableSpec(
+    name="orders_partitioned",
+    schema=T.StructType([T.StructField("order_id", T.LongType()), T.StructField("order_date", T.DateType()),
+                         T.StructField("total_amount", T.DecimalType(10, 2))]),
+    primary_key=("order_id", "order_year"),
+    generated=(("order_year", lambda: F.year("order_date")),),
+)
+
+
+def test_statements_fill_a_declared_table(spark, scratch_dir):
+    t = os.path.join(scratch_dir, "orders")
+    assert cat.create_table(spark, ORDERS, t).count() == 0
+    cat.insert_rows(spark, ORDERS, t, [(1, dt.date(2024, 5, 1), Decimal("9.50"))])
+    cat.insert_rows(spark, ORDERS, t, [(2, dt.date(2025, 1, 2))], columns=["order_id", "order_date"])
+    more = spark.createDataFrame([(3, "2026-02-03", "1.25")], "a long, b string, c string") \
+        .select("a", F.to_date("b").alias("b"), F.col("c").cast("decimal(10,2)").alias("c"))
+    got = cat.insert_select(ORDERS, t, more, by_position=True)
+    assert sorted((r.order_id, r.order_year, r.total_amount) for r in got.collect()) == [
+        (1, 2024, Decimal("9.50")), (2, 2025, None), (3, 2026, Decimal("1.25"))]
+    cat.expose(spark, "orders_view", t)
+    assert spark.sql("SELECT count(*) FROM orders_view WHERE order_year >= 2025").first()[0] == 2
+    assert cat.truncate(spark, ORDERS, t).count() == 0
+    assert cat.create_table(spark, ORDERS, t).columns == ["order_id", "order_date", "total_amount", "order_year"]
+    assert len(committed_versions(spark, t)) == 5
+
+
+def test_primary_key_is_checked(spark, scratch_dir):
+    rows = spark.createDataFrame([(1, dt.date(2024, 1, 1), None), (1, dt.date(2024, 2, 1), None)],
+                                 ORDERS.schema)
+    with pytest.raises(ValueError):
+        cat.write_checked(spark, ORDERS, os.path.join(scratch_dir, "k"), rows)
+
+
+def test_json_words_and_ordered_concat(spark):
+    df = spark.createDataFrame([(1, '["mr.", "SAM", "lee"]'), (2, "not json"), (3, "[]")], "id int, j string")
+    words = explode_json_array(df, "j", "pos", "word")
+    assert [(r.id, r.pos, r.word) for r in words.orderBy("id", "pos").collect()] == [
+        (1, 0, "mr."), (1, 1, "SAM"), (1, 2, "lee")]
+    joined = group_concat(words.withColumn("word", F.initcap("word")), ["id"], "word", " ", "pos", "name")
+    assert [tuple(r) for r in joined.collect()] == [(1, "Mr. Sam Lee")]
