@@ -1,11 +1,14 @@
-"""Consecutive numbering of rows in a total order, without a single-task window.
+"""Consecutive numbering and ranking of rows, overall or within groups,
+without putting a large group into a single task.
 
-A window with ORDER BY but no PARTITION BY moves every row into one task.
-``number_rows`` does that only after proving the input holds at most
-``single_task_rows`` rows. Beyond that bound it range-partitions the rows by
-the order, stores them once (range bounds are sampled, so the assignment must
-not be recomputed), numbers rows inside each partition and adds the number of
-rows in all earlier partitions. The offsets table has one row per partition.
+A window whose partition (the whole table, or one group such as a month)
+holds many rows sorts that partition in one task. ``number_rows`` uses such a
+window only after proving the input holds at most ``single_task_rows`` rows.
+Beyond that bound it range-partitions the rows by (group, order), so one
+group may span many partitions, stores them once (range bounds are sampled,
+so the assignment must not be recomputed), numbers rows inside each
+partition and adds the rows of the same group in all earlier partitions. The
+offsets table has one row per (partition, group) present.
 """
 
 from __future__ import annotations
@@ -13,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from martkit.operators.joins import row_count_at_most
+from martkit.operators.joins import join_null_safe, row_count_at_most
 from martkit.session import checkpoint_dir
 
 # Rows a single task may sort and number on its own.
@@ -21,56 +24,59 @@ SINGLE_TASK_ROWS = 2_000_000
 
 
 def number_rows(df: DataFrame, order: list[Column], name: str = "row_num", start: int = 1,
-                single_task_rows: int | None = None, partitions: int | None = None) -> DataFrame:
-    """Add column ``name`` = start, start+1, ... following ``order``.
+                single_task_rows: int | None = None, partitions: int | None = None,
+                group: list[str] | None = None) -> DataFrame:
+    """Add column ``name`` = start, start+1, ... following ``order`` (within
+    each ``group`` if given; NULL is a group value).
 
-    ``order`` must be a total order (add a unique tie-breaker), otherwise rows
-    that tie may be numbered either way.
+    ``order`` must be a total order within a group (add a unique tie-breaker),
+    otherwise rows that tie may be numbered either way.
     """
+    group = group or []
     bound = SINGLE_TASK_ROWS if single_task_rows is None else single_task_rows
     if row_count_at_most(df, bound):
-        w = Window.orderBy(*order)
+        w = Window.partitionBy(*group).orderBy(*order)
         return df.withColumn(name, (F.row_number().over(w) + F.lit(start - 1)).cast("long"))
 
     spark = df.sparkSession
     checkpoint_dir(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, *order).withColumn("_part", F.spark_partition_id()).checkpoint(eager=True)
-    local = F.row_number().over(Window.partitionBy("_part").orderBy(*order))
-    counts = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = counts.select(
-        "_part",
-        (F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1))).alias("_off"),
-    ).fillna(0, subset=["_off"])
-    return (ranged.withColumn("_local", local)
-            .join(F.broadcast(offsets), "_part")
-            .withColumn(name, (F.col("_off") + F.col("_local") + F.lit(start - 1)).cast("long"))
-            .drop("_part", "_local", "_off"))
+    keys = [F.col(g).asc_nulls_first() for g in group] + order
+    ranged = df.repartitionByRange(n, *keys).withColumn("_part", F.spark_partition_id()).checkpoint(eager=True)
+    local = F.row_number().over(Window.partitionBy("_part", *group).orderBy(*order))
+    counts = ranged.groupBy("_part", *group).agg(F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy(*group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("_part", *group, F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_off"))
+    numbered = join_null_safe(ranged.withColumn("_local", local), F.broadcast(offsets), ["_part", *group])
+    return (numbered.withColumn(name, (F.col("_off") + F.col("_local") + F.lit(start - 1)).cast("long"))
+            .select(*df.columns, name))
 
 
 def rank_rows(df: DataFrame, value: Column, tie_breakers: list[Column], descending: bool = True,
               row_number_col: str | None = "row_num", rank_col: str | None = "rank_num",
               dense_rank_col: str | None = "dense_rank_num",
-              single_task_rows: int | None = None) -> DataFrame:
-    """Global row number, rank (gaps after ties) and dense rank over ``value``.
+              single_task_rows: int | None = None, group: list[str] | None = None) -> DataFrame:
+    """Row number, rank (gaps after ties) and dense rank over ``value``,
+    overall or within each ``group``.
 
     NULL values sort last and tie with each other. ``tie_breakers`` decide the
-    row number among equal values. Built on ``number_rows`` so no step needs
-    all rows in one task.
+    row number among equal values. Built on ``number_rows``.
     """
+    group = group or []
     key = "_rank_value"
     base = df.withColumn(key, value)
     key_order = F.col(key).desc_nulls_last() if descending else F.col(key).asc_nulls_last()
-    numbered = number_rows(base, [key_order] + tie_breakers, name="_rn", single_task_rows=single_task_rows)
+    numbered = number_rows(base, [key_order] + tie_breakers, name="_rn", single_task_rows=single_task_rows,
+                           group=group)
     out = numbered
     if rank_col:
-        first = numbered.groupBy(key).agg(F.min("_rn").alias("_first"))
-        out = out.join(first, out[key].eqNullSafe(first[key]), "left").drop(first[key])
+        first = numbered.groupBy(*group, key).agg(F.min("_rn").alias("_first"))
+        out = join_null_safe(out, first, [*group, key], "left")
         out = out.withColumn(rank_col, F.col("_first").cast("int")).drop("_first")
     if dense_rank_col:
-        distinct_values = number_rows(base.select(key).distinct(), [key_order], name="_dr",
-                                      single_task_rows=single_task_rows)
-        out = out.join(distinct_values, out[key].eqNullSafe(distinct_values[key]), "left").drop(distinct_values[key])
+        distinct_values = number_rows(base.select(*group, key).distinct(), [key_order], name="_dr",
+                                      single_task_rows=single_task_rows, group=group)
+        out = join_null_safe(out, distinct_values, [*group, key], "left")
         out = out.withColumn(dense_rank_col, F.col("_dr").cast("int")).drop("_dr")
     if row_number_col:
         out = out.withColumn(row_number_col, F.col("_rn").cast("int"))

@@ -11,12 +11,13 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martkit.functions.dates import date_key, month_label
 from martkit.functions.money import line_total, money_sum
 from martkit.operators.joins import bounded_broadcast
+from martkit.operators.numbering import rank_rows
 from martkit.operators.modeling import CHILD_DIMENSION_ROWS, calendar_dimension, keyed_dimension, split_out
 from martkit.operators.ranking import top_k
 from martkit.plans.cleansing import categorized_products
@@ -43,11 +44,16 @@ def customer_revenue(fact: DataFrame, dim_customer: DataFrame) -> DataFrame:
 
 
 def monthly_customer_rank(fact: DataFrame) -> DataFrame:
-    """Customers ranked by revenue within each 'yyyy-MM' month (NULL last)."""
+    """Customers ranked by revenue within each 'yyyy-MM' month (NULL last).
+
+    A month holds every customer active in it, which grows with the data, so
+    the rank is computed with ``rank_rows`` rather than one window task per month.
+    """
     m = (fact.groupBy(month_label("order_date").alias("month"), "customer_id")
          .agg(money_sum("total_amount").alias("monthly_revenue")))
-    w = Window.partitionBy("month").orderBy(F.col("monthly_revenue").desc_nulls_last())
-    return m.withColumn("rank_in_month", F.rank().over(w).cast("int"))
+    ranked = rank_rows(m, F.col("monthly_revenue"), [F.col("customer_id").asc_nulls_first()],
+                       row_number_col=None, rank_col="rank_in_month", dense_rank_col=None, group=["month"])
+    return ranked.select("month", "customer_id", "monthly_revenue", "rank_in_month")
 
 
 def row_counts(named: list[tuple[str, DataFrame]]) -> DataFrame:

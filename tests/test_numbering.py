@@ -31,3 +31,14 @@ def test_rank_rows_matches_window_functions(spark):
                     F.rank().over(w).alias("rk"), F.dense_rank().over(w).alias("dr"))
     expected = {r.id: (r.rn, r.rk, r.dr) for r in ref.collect()}
     assert {r.id: (r.row_num, r.rank_num, r.dense_rank_num) for r in got.collect()} == expected
+
+
+def test_grouped_numbering_and_rank_match_windows(spark):
+    rows = [(None if i % 13 == 0 else f"m{i % 3}", i, None if i % 17 == 0 else (i * 31) % 20) for i in range(3000)]
+    df = spark.createDataFrame(rows, "month string, id long, total int").repartition(5)
+    got = rank_rows(df, F.col("total"), [F.col("id").asc()], group=["month"], single_task_rows=0)
+    w = Window.partitionBy("month").orderBy(F.col("total").desc_nulls_last())
+    ref = df.select("id", F.row_number().over(Window.partitionBy("month").orderBy(F.col("total").desc_nulls_last(), "id")).alias("rn"),
+                    F.rank().over(w).alias("rk"), F.dense_rank().over(w).alias("dr"))
+    expected = {r.id: (r.rn, r.rk, r.dr) for r in ref.collect()}
+    assert {r.id: (r.row_num, r.rank_num, r.dense_rank_num) for r in got.collect()} == expected
