@@ -33,6 +33,19 @@ def range_label(value: Column, ranges: list[RangePartition]) -> Column:
     return expr
 
 
+def labels_covering(ranges: list[RangePartition], lo: int, hi: int) -> list[str]:
+    """Names of the ranges that can hold a value in [lo, hi] (ranges are in
+    ascending order, each below its upper bound)."""
+    names, lower = [], None
+    for r in ranges:
+        below_hi = lower is None or lower <= hi
+        above_lo = r.upper is None or r.upper > lo
+        if below_hi and above_lo:
+            names.append(r.name)
+        lower = r.upper
+    return names
+
+
 def range_catalog(spark: SparkSession, ranges: list[RangePartition], expression: str) -> DataFrame:
     """The declared partitions: name, position, expression and bound text."""
     rows = [(r.name, i + 1, expression, "MAXVALUE" if r.upper is None else str(r.upper))

@@ -3,10 +3,12 @@ report, reading one partition, and a clustered rewrite."""
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martkit.operators.layout import RangePartition, cluster, range_catalog, range_label
+from martkit.operators.layout import RangePartition, cluster, labels_covering, range_catalog, range_label
 from martkit.session import join_path, new_run_dir
 from martkit.sources.storage import current_path, publish, publish_and_read
 from martkit.sources.tables import Tables
@@ -36,6 +38,16 @@ def read_partitioned(spark: SparkSession, table: str) -> DataFrame:
     return spark.read.parquet(current_path(spark, table))
 
 
+def read_orders_between(spark: SparkSession, table: str, start: date, end: date) -> DataFrame:
+    """Orders of the partitioned table dated ``start`` to ``end``. The partition
+    label cannot be derived from a date filter by Spark, so the reader adds the
+    labels of the year ranges that overlap the dates, which prunes the other
+    partitions' folders; the date filter still applies inside them."""
+    labels = labels_covering(ORDER_YEAR_RANGES, start.year, end.year)
+    return (read_partitioned(spark, table).filter(F.col(PARTITION_COLUMN).isin(labels))
+            .filter(F.col("order_date").between(F.lit(start), F.lit(end))))
+
+
 def orders_year_partition_load(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Partition the orders by year range, store the partition report, and return the table."""
     wh = warehouse or new_run_dir(spark, "orders_year_partition_load")

@@ -331,6 +331,17 @@ FROM store_orders o CROSS JOIN (SELECT CAST(SUM(total_amount) AS DECIMAL(18,2))
 """
 
 
+def region_category_sales_of(orders: DataFrame, customers: DataFrame, products: DataFrame,
+                             start: date, end: date) -> DataFrame:
+    """Sales and distinct buyers per (region, category) of the given orders
+    dated ``start`` to ``end``; works on any layout of the orders table."""
+    o = orders.filter(F.col("order_date").between(F.lit(start), F.lit(end)))
+    return (o.join(customers, "customer_id").join(products, "product_id")
+            .groupBy("region", "category")
+            .agg(money_sum("total_amount").alias("total_sales"),
+                 F.count_distinct("customer_id").alias("unique_customers")))
+
+
 def region_category_sales(spark: SparkSession, data_dir: str, start: date = date(2024, 1, 1),
                           end: date = date(2024, 12, 31)) -> DataFrame:
     """Sales and distinct buyers per (customer region, product category) for orders
@@ -340,11 +351,7 @@ def region_category_sales(spark: SparkSession, data_dir: str, start: date = date
     count is deduplicated per (group, customer) before the final shuffle.
     """
     t = Tables(spark, data_dir)
-    o = t.store_orders.filter(F.col("order_date").between(F.lit(start), F.lit(end)))
-    return (o.join(t.store_customers, "customer_id").join(t.products, "product_id")
-            .groupBy("region", "category")
-            .agg(money_sum("total_amount").alias("total_sales"),
-                 F.count_distinct("customer_id").alias("unique_customers")))
+    return region_category_sales_of(t.store_orders, t.store_customers, t.products, start, end)
 
 
 REGION_CATEGORY_SALES_SQL = """

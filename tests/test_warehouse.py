@@ -71,3 +71,18 @@ def test_refresh_replaces_whole_summary(spark, sf001, scratch_dir):
     second = wh.sales_summary_refresh(spark, sf001, scratch_dir).collect()
     assert as_bag(first) == as_bag(second)
     assert len(os.listdir(os.path.join(scratch_dir, "mv_sales_summary"))) == 2
+
+
+def test_labels_covering_and_pruned_read(spark, odd, scratch_dir):
+    import datetime as dt
+    from martkit.operators.layout import labels_covering
+    assert labels_covering(ly.ORDER_YEAR_RANGES, 2024, 2024) == ["p2024"]
+    assert labels_covering(ly.ORDER_YEAR_RANGES, 2025, 2030) == ["p2025", "pmax"]
+    assert labels_covering(ly.ORDER_YEAR_RANGES, 1990, 2025) == ["p2024", "p2025"]
+    table = ly.load_year_partitions(spark, odd, scratch_dir)
+    start, end = dt.date(2025, 3, 1), dt.date(2025, 5, 31)
+    got = ly.read_orders_between(spark, table, start, end)
+    assert "PartitionFilters: [isnotnull(partition_name" in got._jdf.queryExecution().executedPlan().toString()
+    from martkit.sources.tables import Tables
+    direct = Tables(spark, odd).store_orders.filter(F.col("order_date").between(start, end)).select("order_id")
+    assert as_bag(got.select("order_id").collect()) == as_bag(direct.collect())
