@@ -189,7 +189,7 @@ def loaded_product_performance(spark: SparkSession, data_dir: str, warehouse: st
             .orderBy(F.col("total_revenue").desc_nulls_last(), "product_name"))
 
 
-# Reference SQL: the final state, computed the way one would by replaying the
+# DuckDB twin SQL: the final state, computed the way one would by replaying the
 # batches: first remaining line of a sale supplies its keys, the last its measures.
 LOADED_STATE_CTE = """
 WITH kept AS (

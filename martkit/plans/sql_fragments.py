@@ -1,6 +1,6 @@
-"""Pieces of DuckDB SQL shared by the reference queries.
+"""Pieces of DuckDB SQL shared by the DuckDB twin queries.
 
-DuckDB and Spark round decimal means and quotients differently, so reference
+DuckDB and Spark round decimal means and quotients differently, so twin
 SQL computes them from integer hundredths and rounds once, halves away from
 zero, exactly as the Spark side does.
 """

@@ -1,4 +1,4 @@
-"""Cleansing jobs against reference SQL, plus the hand-checked edge cases."""
+"""Cleansing jobs against DuckDB twin SQL, plus the hand-checked edge cases."""
 
 from __future__ import annotations
 
@@ -22,7 +22,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("query,sql", CASES, ids=[q.__name__ for q, _ in CASES])
-def test_matches_reference_sql(spark, sf001, odd, query, sql):
+def test_matches_duckdb_twin(spark, sf001, odd, query, sql):
     assert_same(query(spark, sf001), sf001, sql)
     assert_same(query(spark, odd), odd, sql)
 

@@ -1,4 +1,4 @@
-"""Every report with reference SQL returns the same bag of rows as DuckDB,
+"""Every report with DuckDB twin SQL returns the same bag of rows as DuckDB,
 on the regular tables and on the copy with nulls, repeats and repeated keys."""
 
 from __future__ import annotations
@@ -53,6 +53,6 @@ CASES = [
 
 
 @pytest.mark.parametrize("query,sql", CASES, ids=[q.__name__ for q, _ in CASES])
-def test_matches_reference_sql(spark, sf001, odd, query, sql):
+def test_matches_duckdb_twin(spark, sf001, odd, query, sql):
     assert_same(query(spark, sf001), sf001, sql)
     assert_same(query(spark, odd), odd, sql)

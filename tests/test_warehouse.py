@@ -1,4 +1,4 @@
-"""Warehouse builds, layouts and checks against reference SQL, plus their laws."""
+"""Warehouse builds, layouts and checks against DuckDB twin SQL, plus their laws."""
 
 from __future__ import annotations
 
@@ -37,7 +37,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("query,sql", CASES, ids=[q.__name__ for q, _ in CASES])
-def test_matches_reference_sql(spark, sf001, odd, query, sql):
+def test_matches_duckdb_twin(spark, sf001, odd, query, sql):
     assert_same(query(spark, sf001), sf001, sql)
     assert_same(query(spark, odd), odd, sql)
 
