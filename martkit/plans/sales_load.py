@@ -37,10 +37,11 @@ from martkit.sources.tables import STAGING_SALES_SCHEMA, read_table
 from martkit.functions.money import money_sum
 
 
-# Hash buckets of a new sales fact. Each load rewrites the buckets its sales
-# touch, so more buckets mean smaller rewrites; a large deployment picks
-# enough buckets for a bucket to stay within a few hundred megabytes.
-FACT_BUCKETS = 64
+# Hash buckets of a new sales fact; None means the session's shuffle
+# parallelism, which a cluster already sizes to its data. Each load rewrites
+# the buckets its sales touch, so more buckets mean smaller rewrites; a bucket
+# should stay within a few hundred megabytes. An existing fact keeps its count.
+FACT_BUCKETS: int | None = None
 
 FACT_STATS = {
     "records": lambda: F.count(F.lit(1)),
@@ -51,10 +52,10 @@ FACT_STATS = {
 class SalesWarehouse:
     """Paths and current state of the incremental sales warehouse in one folder."""
 
-    def __init__(self, spark: SparkSession, root: str, fact_buckets: int = FACT_BUCKETS):
+    def __init__(self, spark: SparkSession, root: str, fact_buckets: int | None = FACT_BUCKETS):
         self.spark = spark
         self.root = root
-        self.fact_buckets = fact_buckets
+        self.fact_buckets = fact_buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
 
     def fact_table(self) -> BucketedTable:
         return BucketedTable(self.spark, self.path("fact_sales"), ld.FACT_SALES_SCHEMA, "sale_id",

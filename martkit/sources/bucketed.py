@@ -48,8 +48,10 @@ class BucketedTable:
         self.schema = schema
         self.key = key
         self.stats = stats or {}
-        current = self._manifest()
-        self.buckets = int(current.first()["buckets"]) if current is not None and not current.isEmpty() else buckets
+        # The manifest has one row per bucket: bounded metadata, read once per object.
+        manifest = self._manifest()
+        self._entries = [r.asDict() for r in manifest.collect()] if manifest is not None else []
+        self.buckets = int(self._entries[0]["buckets"]) if self._entries else buckets
 
     def _manifest_dir(self) -> str:
         return join_path(self.root, "_manifest")
@@ -73,11 +75,9 @@ class BucketedTable:
                             + [T.StructField(BUCKET, T.IntegerType())])
 
     def _paths(self, buckets: list[int] | None) -> list[str]:
-        m = self.manifest().filter(F.col("path").isNotNull())
-        if buckets is not None:
-            m = m.filter(F.col("bucket").isin(buckets))
-        # One row per bucket: bounded metadata.
-        return [r["path"] for r in m.select("path").collect()]
+        wanted = None if buckets is None else set(buckets)
+        return [e["path"] for e in self._entries
+                if e["path"] is not None and (wanted is None or e["bucket"] in wanted)]
 
     def read(self, buckets: list[int] | None = None) -> DataFrame:
         """Current rows of all buckets, or of the listed buckets only."""
@@ -126,8 +126,10 @@ class BucketedTable:
         if old is not None:
             nxt = old.join(touched, "bucket", "left_anti").select(*cols).unionByName(nxt)
         publish(nxt, self._manifest_dir())
+        self._entries = [r.asDict() for r in self._manifest().collect()]
 
     def totals(self) -> DataFrame:
         """One row: the sum of every statistic over all buckets."""
         m = self.manifest()
         return m.agg(*[F.sum(F.col(name)).alias(name) for name in self.stats]) if self.stats else m.limit(0)
+

@@ -49,7 +49,8 @@ def staged_line_stream(spark: SparkSession, landing: str, files_per_trigger: int
 
 def daily_partials(wh: SalesWarehouse) -> BucketedTable:
     """Per fact bucket and sale_date: sales, sum and count of non-null totals."""
-    return BucketedTable(wh.spark, wh.path("daily_partials"), DAILY_PARTIAL_SCHEMA, None, wh.fact_buckets)
+    return BucketedTable(wh.spark, wh.path("daily_partials"), DAILY_PARTIAL_SCHEMA, None,
+                         wh.fact_table().buckets)
 
 
 def refresh_daily_partials(wh: SalesWarehouse, buckets: list[int]) -> None:

@@ -38,6 +38,7 @@ T2 = dt.datetime(2025, 1, 2, 2, 0)
 
 
 def _batch_rows():
+    # Made-up sales lines for the test.
     d = dt.date(2025, 1, 1)
     return [
         # batch 10: a new sale twice (first keys, last measures), a zero quantity, a NULL quantity
