@@ -8,7 +8,6 @@ from decimal import Decimal
 
 import pytest
 
-from martkit.operators import loading as ld
 from martkit.plans import sales_load as sl
 from martkit.sources.tables import STAGING_SALES_SCHEMA
 from tests.oracle import assert_same
