@@ -164,8 +164,9 @@ def star_tables(t: Tables) -> dict[str, DataFrame]:
             .join(customer_region, "customer_id")
             .select("order_id", "customer_key", "product_key", date_key("order_date").alias("date_key"),
                     "region_key", "quantity", "total_amount"))
-    dim_date = calendar_dimension(orders.join(customers.select("customer_id"), "customer_id")
-                                  .join(t.products.select("product_id"), "product_id"), "order_date")
+    # Every order date, not only those of kept orders: a superset of the fact's
+    # dates from one partially aggregated distinct, without joining the orders again.
+    dim_date = calendar_dimension(orders, "order_date")
     return {"dim_customer": dim_customer, "dim_product": dim_product, "dim_date": dim_date,
             "dim_region": dim_region.select("region_key", F.col("region").alias("region_name"), "country"),
             "fact_sales": fact}
