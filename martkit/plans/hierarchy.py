@@ -64,3 +64,39 @@ SELECT e.employee_id, CAST(COALESCE(d.n, 0) AS BIGINT) AS direct_reports, CAST(C
        CAST(COALESCE(b.md, 0) AS INTEGER) AS max_depth
 FROM employees e LEFT JOIN d ON e.employee_id = d.employee_id LEFT JOIN b ON e.employee_id = b.employee_id
 """
+
+
+def team_sales_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per employee: revenue of the orders they handled and of their whole team
+    (themselves and everyone below them at any depth), with the team's order
+    count and head count. Orders whose employee is unknown count for nobody;
+    NULL amounts count as orders but add no revenue."""
+    t = Tables(spark, data_dir)
+    e = t.employees
+    handled = (t.store_orders.filter(F.col("employee_id").isNotNull())
+               .groupBy("employee_id").agg(F.sum("total_amount").alias("_rev"), F.count(F.lit(1)).alias("_n")))
+    members = (_chain(t).select(F.col("ancestor").alias("lead_id"), F.col("node").alias("employee_id"))
+               .unionAll(e.select(F.col("employee_id").alias("lead_id"), "employee_id")))
+    team = (members.join(handled, "employee_id", "left").groupBy("lead_id")
+            .agg(F.sum("_rev").cast("decimal(18,2)").alias("team_revenue"),
+                 F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("team_orders"),
+                 F.count_distinct("employee_id").alias("team_size")))
+    return (e.select("employee_id", "employee_name").join(handled, "employee_id", "left")
+            .join(team, F.col("employee_id") == F.col("lead_id"))
+            .select("employee_id", "employee_name", F.col("_rev").cast("decimal(18,2)").alias("own_revenue"),
+                    "team_revenue", "team_orders", "team_size"))
+
+
+TEAM_SALES_ROLLUP_SQL = _CHAIN_CTE + """
+, handled AS (SELECT employee_id, SUM(total_amount) AS rev, COUNT(*) AS n FROM store_orders
+              WHERE employee_id IS NOT NULL GROUP BY employee_id),
+  members AS (SELECT manager_id AS lead_id, employee_id FROM chain
+              UNION ALL SELECT employee_id, employee_id FROM employees),
+  team AS (SELECT m.lead_id, CAST(SUM(h.rev) AS DECIMAL(18,2)) AS team_revenue,
+                  CAST(COALESCE(SUM(h.n), 0) AS BIGINT) AS team_orders,
+                  CAST(COUNT(DISTINCT m.employee_id) AS BIGINT) AS team_size
+           FROM members m LEFT JOIN handled h ON m.employee_id = h.employee_id GROUP BY m.lead_id)
+SELECT e.employee_id, e.employee_name, CAST(h.rev AS DECIMAL(18,2)) AS own_revenue, t.team_revenue,
+       t.team_orders, t.team_size
+FROM employees e LEFT JOIN handled h ON e.employee_id = h.employee_id JOIN team t ON e.employee_id = t.lead_id
+"""

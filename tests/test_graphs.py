@@ -13,6 +13,7 @@ from tests.oracle import assert_same
 CASES = [
     (hy.employee_reporting_chain, hy.EMPLOYEE_REPORTING_CHAIN_SQL),
     (hy.manager_span_of_control, hy.MANAGER_SPAN_OF_CONTROL_SQL),
+    (hy.team_sales_rollup, hy.TEAM_SALES_ROLLUP_SQL),
 ]
 
 

@@ -37,6 +37,7 @@ CASES = [
     (orp.order_share_of_grand_total, orp.ORDER_SHARE_OF_GRAND_TOTAL_SQL),
     (orp.region_category_sales, orp.REGION_CATEGORY_SALES_SQL),
     (orp.region_category_buyers, orp.REGION_CATEGORY_BUYERS_SQL),
+    (orp.customer_cohort_retention, orp.CUSTOMER_COHORT_RETENTION_SQL),
     (rk.top_priced_products, rk.TOP_PRICED_PRODUCTS_SQL),
     (rk.top_customers_by_spend, rk.TOP_CUSTOMERS_BY_SPEND_SQL),
     (rk.customer_spend_report, rk.CUSTOMER_SPEND_REPORT_SQL),
