@@ -52,3 +52,12 @@ def test_delete_keeps_null_outcome(spark):
         .withColumn("price", F.col("price").cast("decimal(10,2)"))
     got = {r.sale_id: r.customer_name for r in cl.clean_staging_sales(df).collect()}
     assert got == {2: "Bob", 4: " cy"}
+
+
+def test_dimension_rerun_replaces_with_identical_rows(spark, odd, scratch_dir):
+    from martkit.sources.storage import committed_versions
+    from tests.oracle import as_bag
+    first = as_bag(cl.customer_dimension_build(spark, odd, scratch_dir).collect())
+    second = as_bag(cl.customer_dimension_build(spark, odd, scratch_dir).collect())
+    assert first == second
+    assert committed_versions(spark, f"{scratch_dir}/dim_customers") == [1, 2]

@@ -86,3 +86,14 @@ def test_labels_covering_and_pruned_read(spark, odd, scratch_dir):
     from martkit.sources.tables import Tables
     direct = Tables(spark, odd).store_orders.filter(F.col("order_date").between(start, end)).select("order_id")
     assert as_bag(got.select("order_id").collect()) == as_bag(direct.collect())
+
+
+def test_capstone_build_defines_views_and_counts(spark, odd, scratch_dir):
+    from martkit.sources.storage import read_current
+    wh.sales_warehouse_build(spark, odd, scratch_dir)
+    assert as_bag(spark.table("view_customer_revenue").collect()) == \
+        as_bag(wh.customer_revenue_view(spark, odd).collect())
+    assert as_bag(spark.table("view_monthly_sales_rank").collect()) == \
+        as_bag(wh.monthly_customer_rank_view(spark, odd).collect())
+    counts = {r.table_name: r.row_count for r in read_current(spark, f"{scratch_dir}/row_count_check").collect()}
+    assert counts == {r.table_name: r.row_count for r in wh.staging_row_counts(spark, odd).collect()}
