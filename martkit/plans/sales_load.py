@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from martkit.operators import loading as ld
 from martkit.operators.ranking import top_k
 from martkit.plans.cleansing import clean_staging_sales
-from martkit.session import join_path, new_run_dir
+from martkit.session import join_path, new_run_dir, run_together
 from martkit.sources.bucketed import BucketedTable
 from martkit.sources.storage import publish, publish_and_read, read_or_empty
 from martkit.sources.tables import STAGING_SALES_SCHEMA, read_table
@@ -113,19 +113,23 @@ def load_lines(wh: SalesWarehouse, lines: DataFrame,
     batches = pending.select("batch_id", "loaded_at").distinct().persist(StorageLevel.MEMORY_AND_DISK)
     per_batch = None
     try:
-        dim_c, dim_p = wh.dim_customer, wh.dim_product
-        new_c = ld.new_members(kept, dim_c, "customer_name", "customer_id")
-        dim_c = publish_and_read(dim_c.unionByName(new_c), wh.path("dim_customer"))
-        new_p = ld.new_members(kept, dim_p, "product_name", "product_id")
-        dim_p = publish_and_read(dim_p.unionByName(new_p), wh.path("dim_product"))
+        def extend(dim: DataFrame, name: str, key: str, table: str) -> DataFrame:
+            fresh = ld.new_members(kept, dim, name, key)
+            return publish_and_read(dim.unionByName(fresh), wh.path(table))
+
+        # The two dimensions are independent: store them side by side, both before the fact.
+        dim_c, dim_p = run_together(
+            lambda: extend(wh.dim_customer, "customer_name", "customer_id", "dim_customer"),
+            lambda: extend(wh.dim_product, "product_name", "product_id", "dim_product"))
         per_batch = ld.sale_batch_changes(kept, dim_c, dim_p).persist(StorageLevel.MEMORY_AND_DISK)
         facts = wh.fact_table()
         touched = facts.touched(per_batch.select("sale_id"))
         before = facts.read(touched)
         report = ld.batch_report(per_batch, before, batches, facts.totals())
-        facts.replace(ld.merge_fact(per_batch, before), touched)
         old_report = wh.report.join(batches.select("batch_id"), "batch_id", "left_anti")
-        publish(old_report.unionByName(report), wh.path("load_report"))
+        # The fact and the report read only the state before the load: store them side by side.
+        run_together(lambda: facts.replace(ld.merge_fact(per_batch, before), touched),
+                     lambda: publish(old_report.unionByName(report), wh.path("load_report")))
         if before_ledger is not None:
             before_ledger(touched)
         publish(ledger.unionByName(batches).distinct(), wh.path("load_ledger"))

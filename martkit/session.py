@@ -46,3 +46,14 @@ def new_run_dir(spark: SparkSession, job: str, base: str | None = None) -> str:
     stamp = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S")
     root = base or join_path(warehouse_root(spark), "martkit_runs")
     return join_path(root, job, f"{stamp}-{uuid.uuid4().hex[:8]}")
+
+
+def run_together(*steps):
+    """Run independent Spark actions concurrently from driver threads (Spark
+    schedules jobs of different threads side by side); returns their results
+    in order and re-raises the first failure after all have finished."""
+    from concurrent.futures import ThreadPoolExecutor
+
+    with ThreadPoolExecutor(max_workers=len(steps)) as pool:
+        futures = [pool.submit(step) for step in steps]
+    return [f.result() for f in futures]
