@@ -21,7 +21,7 @@ from martkit.operators.numbering import rank_rows
 from martkit.operators.modeling import CHILD_DIMENSION_ROWS, calendar_dimension, keyed_dimension, split_out
 from martkit.operators.ranking import top_k
 from martkit.plans.cleansing import categorized_products
-from martkit.session import join_path, new_run_dir
+from martkit.session import join_path, new_run_dir, run_together
 from martkit.sources.storage import publish, publish_and_read
 from martkit.sources.tables import Tables
 
@@ -77,7 +77,9 @@ def sales_warehouse_build(spark: SparkSession, data_dir: str, warehouse: str | N
     wh = warehouse or new_run_dir(spark, "sales_warehouse_build")
     t = Tables(spark, data_dir)
     built = capstone_tables(t)
-    stored = {name: publish_and_read(df, join_path(wh, name)) for name, df in built.items()}
+    names = list(built)
+    tables = run_together(*[lambda n=n: publish_and_read(built[n], join_path(wh, n)) for n in names])
+    stored = dict(zip(names, tables))
     checks = row_counts([("stg_customers", t.stg_customers), ("dim_customer", stored["dim_customer"]),
                          ("stg_orders", t.stg_orders), ("fact_sales", stored["fact_sales"])])
     publish(checks, join_path(wh, "row_count_check"))
@@ -176,8 +178,8 @@ def star_schema_build(spark: SparkSession, data_dir: str, warehouse: str | None
     """Store the star schema (dimensions first, then the fact); returns the fact."""
     wh = warehouse or new_run_dir(spark, "star_schema_build")
     built = star_tables(Tables(spark, data_dir))
-    for name in ("dim_customer", "dim_product", "dim_date", "dim_region"):
-        publish(built[name], join_path(wh, name))
+    run_together(*[lambda n=n: publish(built[n], join_path(wh, n))
+                   for n in ("dim_customer", "dim_product", "dim_date", "dim_region")])
     return publish_and_read(built["fact_sales"], join_path(wh, "fact_sales"))
 
 
