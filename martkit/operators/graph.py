@@ -28,14 +28,15 @@ def components(records: DataFrame, record_id: str, edges: DataFrame, max_rounds:
         key_min = links.join(labels, "_r").groupBy("_k").agg(F.min("_l").alias("_kl"))
         rec_min = links.join(key_min, "_k").groupBy("_r").agg(F.min("_kl").alias("_rl"))
         step = (labels.join(rec_min, "_r", "left")
-                .select("_r", F.least(F.col("_l"), F.coalesce(F.col("_rl"), F.col("_l"))).alias("_l")))
+                .select("_r", F.col("_l").alias("_old"),
+                        F.least(F.col("_l"), F.coalesce(F.col("_rl"), F.col("_l"))).alias("_l")))
         target = step.select(F.col("_r").alias("_t"), F.col("_l").alias("_tl"))
         jumped = (step.join(target, step["_l"] == target["_t"], "left")
-                  .select("_r", F.least(F.col("_l"), F.coalesce(F.col("_tl"), F.col("_l"))).alias("_l"))
+                  .select("_r", "_old", F.least(F.col("_l"), F.coalesce(F.col("_tl"), F.col("_l"))).alias("_l"))
                   .checkpoint(eager=True))
-        changed = (jumped.join(labels.withColumnRenamed("_l", "_old"), "_r")
-                   .filter(F.col("_l") != F.col("_old")).limit(1).count())
-        labels = jumped
+        # The old label travels with each record, so the check scans the stored round only.
+        changed = jumped.filter(F.col("_l") != F.col("_old")).limit(1).count()
+        labels = jumped.select("_r", "_l")
         if changed == 0:
             return labels.select(F.col("_r").alias(record_id), F.col("_l").alias("component"))
     raise RuntimeError(f"components did not converge in {max_rounds} rounds")
