@@ -30,7 +30,12 @@ def load_year_partitions(spark: SparkSession, data_dir: str, warehouse: str) ->
             .withColumn("order_year", F.year("order_date"))
             .withColumn(PARTITION_COLUMN, range_label(F.col("order_year"), ORDER_YEAR_RANGES)))
     table = join_path(warehouse, "orders_partitioned")
-    publish(rows.repartition(PARTITION_COLUMN, "order_year"), table, partition_by=[PARTITION_COLUMN])
+    # Range-partitioning on (label, date) spreads a large partition over many
+    # balanced tasks (hashing on the label alone would give each label one task)
+    # and leaves every file sorted by date, which tightens its statistics.
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    spread = rows.repartitionByRange(n, PARTITION_COLUMN, "order_date", "order_id")
+    publish(spread, table, partition_by=[PARTITION_COLUMN], sort_within=[PARTITION_COLUMN, "order_date"])
     return table
 
 
