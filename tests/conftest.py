@@ -36,7 +36,11 @@ def sf001() -> str:
 
 @pytest.fixture(scope="session")
 def odd() -> str:
-    return os.path.join(data_root(), "odd")
+    """The small copy of the tables with nulls, repeated rows and repeated keys."""
+    path = os.path.join(data_root(), "odd")
+    if not os.path.isdir(path):
+        pytest.skip("no odd-rows copy of the tables in TEST_DATA_DIR")
+    return path
 
 
 @pytest.fixture()
