@@ -113,6 +113,10 @@ def load_lines(wh: SalesWarehouse, lines: DataFrame,
     batches = pending.select("batch_id", "loaded_at").distinct().persist(StorageLevel.MEMORY_AND_DISK)
     per_batch = None
     try:
+        if batches.isEmpty():
+            # Every batch is already applied (a rerun or a redelivery): nothing to write.
+            return []
+
         def extend(dim: DataFrame, name: str, key: str, table: str) -> DataFrame:
             fresh = ld.new_members(kept, dim, name, key)
             return publish_and_read(dim.unionByName(fresh), wh.path(table))

@@ -37,8 +37,9 @@ class BucketedTable:
     """A table of ``buckets`` hash buckets over ``key`` stored under ``root``.
 
     With ``key=None`` the rows written carry their bucket in a ``bucket``
-    column (for tables derived bucket by bucket from another one). ``stats`` maps a statistic name to an aggregate expression; each bucket's
-    statistics are kept in the manifest so totals over the table need no scan.
+    column (for tables derived bucket by bucket from another one). ``stats``
+    maps a statistic name to an aggregate expression; each bucket's statistics
+    are kept in the manifest so totals over the table need no scan.
     """
 
     def __init__(self, spark: SparkSession, root: str, schema: T.StructType, key: str | None, buckets: int,
