@@ -31,3 +31,19 @@ def customer_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     groups = components(stg.select("row_id"), "row_id", identity_keys(stg)).withColumnRenamed("component", "group_id")
     sizes = groups.groupBy("group_id").agg(F.count(F.lit(1)).alias("group_size"))
     return groups.join(sizes, "group_id").select("row_id", "group_id", "group_size")
+
+
+CUSTOMER_IDENTITY_GROUPS_SQL = """
+WITH RECURSIVE keys AS (
+    SELECT row_id, 'c:' || CAST(customer_id AS VARCHAR) AS k FROM stg_customers
+    UNION ALL SELECT row_id, 'e:' || lower(trim(email)) FROM stg_customers
+      WHERE email IS NOT NULL AND lower(trim(email)) <> ''
+    UNION ALL SELECT row_id, 'p:' || regexp_replace(phone, '[^0-9]', '', 'g') FROM stg_customers
+      WHERE length(regexp_replace(phone, '[^0-9]', '', 'g')) >= 8),
+  links AS (SELECT DISTINCT a.row_id AS src, b.row_id AS dst FROM keys a JOIN keys b ON a.k = b.k),
+  reach(row_id, label) AS (
+    SELECT row_id, row_id FROM stg_customers
+    UNION SELECT l.dst, r.label FROM reach r JOIN links l ON r.row_id = l.src),
+  g AS (SELECT row_id, MIN(label) AS group_id FROM reach GROUP BY row_id)
+SELECT g.row_id, g.group_id, CAST(COUNT(*) OVER (PARTITION BY g.group_id) AS BIGINT) AS group_size FROM g
+"""

@@ -62,6 +62,11 @@ def _union_find(rows):
     return {r: (min(g), len(g)) for g in groups.values() for r in g}
 
 
+def test_identity_groups_match_duckdb_twin(spark, sf001, odd):
+    assert_same(ident.customer_identity_groups(spark, sf001), sf001, ident.CUSTOMER_IDENTITY_GROUPS_SQL)
+    assert_same(ident.customer_identity_groups(spark, odd), odd, ident.CUSTOMER_IDENTITY_GROUPS_SQL)
+
+
 def test_identity_groups_match_union_find(spark, odd):
     from martkit.sources.tables import Tables
     stg = Tables(spark, odd).stg_customers.select("row_id", "customer_id", "email", "phone").collect()
