@@ -104,17 +104,18 @@ def _violation(column: str, rule: str, limit: str | None):
 
 
 def column_rule_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Violations of each declared rule, one aggregation pass per table; rules
-    without violations report 0."""
+    """Violations of each declared rule, one aggregation pass per table whose
+    single result row is unpivoted into one row per rule; rules without
+    violations report 0."""
     t = Tables(spark, data_dir)
     parts = []
     for table in dict.fromkeys(tb for tb, *_ in COLUMN_RULES):
         rules = [(c, r, lim) for tb, c, r, lim in COLUMN_RULES if tb == table]
-        counts = getattr(t, table).agg(*[_violation(c, r, lim).alias(f"v{i}") for i, (c, r, lim) in enumerate(rules)])
-        for i, (c, r, lim) in enumerate(rules):
-            parts.append(counts.select(F.lit(table).alias("table_name"), F.lit(c).alias("column_name"),
-                                       F.lit(r).alias("rule"), F.lit(lim).cast("string").alias("limit_value"),
-                                       F.col(f"v{i}").cast("long").alias("violations")))
+        findings = F.array(*[F.struct(F.lit(table).alias("table_name"), F.lit(c).alias("column_name"),
+                                      F.lit(r).alias("rule"), F.lit(lim).cast("string").alias("limit_value"),
+                                      _violation(c, r, lim).cast("long").alias("violations"))
+                             for c, r, lim in rules])
+        parts.append(getattr(t, table).agg(findings.alias("_f")).select(F.inline("_f")))
     return _union(parts)
 
 
