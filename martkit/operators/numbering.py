@@ -8,7 +8,7 @@ Beyond that bound it range-partitions the rows by (group, order), so one
 group may span many partitions, stores them once (range bounds are sampled,
 so the assignment must not be recomputed), numbers rows inside each
 partition and adds the rows of the same group in all earlier partitions. The
-offsets table has one row per (partition, group) present.
+offsets table has one row per partition, or per (partition, group) present.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from martkit.operators.joins import join_null_safe, row_count_at_most
+from martkit.operators.joins import bounded_broadcast, join_null_safe, row_count_at_most
 from martkit.session import checkpoint_dir
 
 # Rows a single task may sort and number on its own.
@@ -47,7 +47,10 @@ def number_rows(df: DataFrame, order: list[Column], name: str = "row_num", start
     counts = ranged.groupBy("_part", *group).agg(F.count(F.lit(1)).alias("_n"))
     earlier = Window.partitionBy(*group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_part", *group, F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_off"))
-    numbered = join_null_safe(ranged.withColumn("_local", local), F.broadcast(offsets), ["_part", *group])
+    # Without groups the offsets have one row per partition; with groups one per
+    # (partition, group), which can grow with the data, so its size is checked first.
+    small = F.broadcast(offsets) if not group else bounded_broadcast(offsets)
+    numbered = join_null_safe(ranged.withColumn("_local", local), small, ["_part", *group])
     return (numbered.withColumn(name, (F.col("_off") + F.col("_local") + F.lit(start - 1)).cast("long"))
             .select(*df.columns, name))
 
