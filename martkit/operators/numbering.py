@@ -63,14 +63,26 @@ def rank_rows(df: DataFrame, value: Column, tie_breakers: list[Column], descendi
     overall or within each ``group``.
 
     NULL values sort last and tie with each other. ``tie_breakers`` decide the
-    row number among equal values. Built on ``number_rows``.
+    row number among equal values. Below the single-task bound this is one
+    window pass; beyond it, it is built on the distributed ``number_rows``.
     """
     group = group or []
     key = "_rank_value"
     base = df.withColumn(key, value)
     key_order = F.col(key).desc_nulls_last() if descending else F.col(key).asc_nulls_last()
-    numbered = number_rows(base, [key_order] + tie_breakers, name="_rn", single_task_rows=single_task_rows,
-                           group=group)
+    bound = SINGLE_TASK_ROWS if single_task_rows is None else single_task_rows
+    if row_count_at_most(df, bound):
+        by_value = Window.partitionBy(*group).orderBy(key_order)
+        out = base
+        if row_number_col:
+            full = Window.partitionBy(*group).orderBy(key_order, *tie_breakers)
+            out = out.withColumn(row_number_col, F.row_number().over(full).cast("int"))
+        if rank_col:
+            out = out.withColumn(rank_col, F.rank().over(by_value).cast("int"))
+        if dense_rank_col:
+            out = out.withColumn(dense_rank_col, F.dense_rank().over(by_value).cast("int"))
+        return out.drop(key)
+    numbered = number_rows(base, [key_order] + tie_breakers, name="_rn", single_task_rows=bound, group=group)
     out = numbered
     if rank_col:
         first = numbered.groupBy(*group, key).agg(F.min("_rn").alias("_first"))
@@ -78,7 +90,7 @@ def rank_rows(df: DataFrame, value: Column, tie_breakers: list[Column], descendi
         out = out.withColumn(rank_col, F.col("_first").cast("int")).drop("_first")
     if dense_rank_col:
         distinct_values = number_rows(base.select(*group, key).distinct(), [key_order], name="_dr",
-                                      single_task_rows=single_task_rows, group=group)
+                                      single_task_rows=bound, group=group)
         out = join_null_safe(out, distinct_values, [*group, key], "left")
         out = out.withColumn(dense_rank_col, F.col("_dr").cast("int")).drop("_dr")
     if row_number_col:

@@ -42,3 +42,12 @@ def test_grouped_numbering_and_rank_match_windows(spark):
                     F.rank().over(w).alias("rk"), F.dense_rank().over(w).alias("dr"))
     expected = {r.id: (r.rn, r.rk, r.dr) for r in ref.collect()}
     assert {r.id: (r.row_num, r.rank_num, r.dense_rank_num) for r in got.collect()} == expected
+
+
+def test_single_task_and_distributed_ranks_agree(spark):
+    rows = [(f"g{i % 4}", i, None if i % 9 == 0 else (i * 13) % 30) for i in range(1500)]
+    df = spark.createDataFrame(rows, "g string, id long, v int").repartition(6)
+    small = rank_rows(df, F.col("v"), [F.col("id").asc()], group=["g"])
+    spread = rank_rows(df, F.col("v"), [F.col("id").asc()], group=["g"], single_task_rows=0)
+    cols = ["id", "row_num", "rank_num", "dense_rank_num"]
+    assert sorted(map(tuple, small.select(cols).collect())) == sorted(map(tuple, spread.select(cols).collect()))
