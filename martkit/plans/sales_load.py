@@ -13,7 +13,7 @@ Tables of the warehouse folder (each a versioned table, see
     load_report     record count and total sales after each applied batch
     load_ledger     batches already applied
 
-Order of writes: dimensions, fact, report, ledger, then staging is emptied.
+Order of writes: dimensions, report, fact, ledger, then staging is emptied.
 A run that stops part-way is repeated safely: names already keyed keep their
 keys, re-applying a batch whose effects are already in the fact sets the same
 values, and batches in the ledger are skipped.
@@ -129,11 +129,14 @@ def load_lines(wh: SalesWarehouse, lines: DataFrame,
         facts = wh.fact_table()
         touched = facts.touched(per_batch.select("sale_id"))
         before = facts.read(touched)
-        report = ld.batch_report(per_batch, before, batches, facts.totals())
-        old_report = wh.report.join(batches.select("batch_id"), "batch_id", "left_anti")
-        # The fact and the report read only the state before the load: store them side by side.
-        run_together(lambda: facts.replace(ld.merge_fact(per_batch, before), touched),
-                     lambda: publish(old_report.unionByName(report), wh.path("load_report")))
+        # The report is stored before the fact and keeps rows already stored for a
+        # batch: a run repeated after a stop between the two writes then re-publishes
+        # the rows computed from the state before the load, never from the updated fact.
+        stored_report = wh.report
+        report = ld.batch_report(per_batch, before, batches, facts.totals()) \
+            .join(stored_report.select("batch_id"), "batch_id", "left_anti")
+        publish(stored_report.unionByName(report), wh.path("load_report"))
+        facts.replace(ld.merge_fact(per_batch, before), touched)
         if before_ledger is not None:
             before_ledger(touched)
         publish(ledger.unionByName(batches).distinct(), wh.path("load_ledger"))

@@ -98,3 +98,23 @@ def test_distributed_numbering_gives_same_keys(spark, sf001, scratch_dir, monkey
     monkeypatch.setattr(numbering, "SINGLE_TASK_ROWS", 0)
     got = sorted(map(tuple, sl.loaded_customer_dimension(spark, sf001, os.path.join(scratch_dir, "b")).collect()))
     assert got == expected
+
+
+def test_report_is_exact_after_a_stop_between_report_and_fact(spark, scratch_dir, monkeypatch):
+    from martkit.sources import bucketed
+
+    rows = _batch_rows()
+    expected_wh = sl.SalesWarehouse(spark, os.path.join(scratch_dir, "ok"))
+    sl.load_lines(expected_wh, _lines(spark, rows))
+    wh = sl.SalesWarehouse(spark, os.path.join(scratch_dir, "stopped"))
+
+    def stop(self, rows, buckets):
+        raise RuntimeError("stopped before the fact was stored")
+
+    with monkeypatch.context() as m:
+        m.setattr(bucketed.BucketedTable, "replace", stop)
+        with pytest.raises(RuntimeError):
+            sl.load_lines(wh, _lines(spark, rows))
+    sl.load_lines(wh, _lines(spark, rows))
+    assert sorted(map(tuple, wh.report.collect())) == sorted(map(tuple, expected_wh.report.collect()))
+    assert sorted(map(tuple, wh.fact.collect())) == sorted(map(tuple, expected_wh.fact.collect()))
