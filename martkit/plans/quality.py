@@ -61,6 +61,7 @@ def repeated_keys(df: DataFrame, table: str, column: str) -> DataFrame:
 
 
 def duplicate_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repeated values and NULLs in the columns meant to identify rows."""
     t = Tables(spark, data_dir)
     return _union([repeated_keys(getattr(t, tb), tb, col) for tb, col in IDENTIFYING_KEYS])
 
@@ -80,6 +81,7 @@ def orphan_values(child: DataFrame, column: str, parent: DataFrame, key: str, na
 
 
 def orphan_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Non-null reference values that point to no parent row, with their row counts."""
     t = Tables(spark, data_dir)
     return _union([orphan_values(getattr(t, ct), cc, getattr(t, pt), pk, f"{ct}.{cc}")
                    for ct, cc, pt, pk in REFERENCES])
