@@ -89,9 +89,24 @@ def run_warehouse_stream(spark: SparkSession, landing: str, warehouse: str, chec
 
 
 def run_line_dedup_stream(spark: SparkSession, landing: str, output: str, checkpoint: str,
-                          files_per_trigger: int | None = 1) -> DataFrame:
-    """Write each distinct (batch_id, line_no) once to a Parquet table at ``output``."""
-    lines = staged_line_stream(spark, landing, files_per_trigger).dropDuplicates(["batch_id", "line_no"])
+                          files_per_trigger: int | None = 1, redelivery_window: str | None = None) -> DataFrame:
+    """Write each distinct (batch_id, line_no) once to a Parquet table at ``output``.
+
+    By default every key ever seen stays in the state store, so a redelivery
+    is caught however late it comes. With ``redelivery_window`` (for example
+    ``"7 days"``) keys are kept only that long past the newest ``loaded_at``
+    seen, which bounds the state; this is exact when batches arrive in
+    ``loaded_at`` order and are redelivered within the window.
+    """
+    lines = staged_line_stream(spark, landing, files_per_trigger)
+    keys = ["batch_id", "line_no"]
+    if redelivery_window:
+        # Watermarks need a zoned timestamp; the cast keeps the order of loaded_at.
+        lines = (lines.withColumn("_arrived", F.col("loaded_at").cast("timestamp"))
+                 .withWatermark("_arrived", redelivery_window)
+                 .dropDuplicatesWithinWatermark(keys).drop("_arrived"))
+    else:
+        lines = lines.dropDuplicates(keys)
     query = (lines.writeStream.format("parquet")
              .option("path", output)
              .option("checkpointLocation", checkpoint)
