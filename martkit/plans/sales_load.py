@@ -154,8 +154,10 @@ def load_staged(wh: SalesWarehouse) -> DataFrame:
     return wh.fact
 
 
-def run_incremental_load(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> SalesWarehouse:
-    wh = SalesWarehouse(spark, warehouse or new_run_dir(spark, "incremental_sales_load"))
+def run_incremental_load(spark: SparkSession, data_dir: str, warehouse: str | None = None,
+                         fact_buckets: int | None = FACT_BUCKETS) -> SalesWarehouse:
+    """Stage the delivered lines of ``data_dir``, load them, empty staging."""
+    wh = SalesWarehouse(spark, warehouse or new_run_dir(spark, "incremental_sales_load"), fact_buckets)
     delivered = read_table(spark, data_dir, "staging_sales")
     stage_lines(wh, delivered)
     load_staged(wh)

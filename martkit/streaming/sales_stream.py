@@ -72,9 +72,12 @@ def daily_totals(wh: SalesWarehouse) -> DataFrame:
 
 
 def run_warehouse_stream(spark: SparkSession, landing: str, warehouse: str, checkpoint: str,
-                         files_per_trigger: int | None = 1) -> SalesWarehouse:
-    """Apply every available delivered file to the warehouse, then stop."""
-    wh = SalesWarehouse(spark, warehouse)
+                         files_per_trigger: int | None = 1, fact_buckets: int | None = None) -> SalesWarehouse:
+    """Apply every available delivered file to the warehouse, then stop.
+
+    ``fact_buckets`` sets the bucket count of a new fact (default: shuffle parallelism).
+    """
+    wh = SalesWarehouse(spark, warehouse, fact_buckets)
 
     def apply(batch: DataFrame, epoch_id: int) -> None:
         load_lines(wh, batch, before_ledger=lambda touched: refresh_daily_partials(wh, touched))
