@@ -5,8 +5,8 @@ can be checked and, if bad, kept verbatim. A line is good when it has exactly
 as many fields as the schema (commas outside double quotes, RFC 4180
 quoting with doubled quotes) and every non-empty field converts to its
 declared type. An empty field is NULL. Types are never inferred. Lines are
-read one by one, so a field must not contain a line break; such a record
-reaches the quarantine as two lines with too few fields.
+read one by one, so a field must not contain a line break: such a record is
+read as two lines and is normally quarantined for its field counts.
 """
 
 from __future__ import annotations
