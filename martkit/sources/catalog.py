@@ -57,7 +57,9 @@ def create_table(spark: SparkSession, spec: TableSpec, table_dir: str) -> DataFr
 
 
 def _current(spark: SparkSession, spec: TableSpec, table_dir: str) -> DataFrame:
-    return create_table(spark, spec, table_dir).select(*spec.conform(spark.createDataFrame([], spec.schema)).columns)
+    """The table's rows in its stored column order (declared, then generated)."""
+    stored = spec.schema.names + [name for name, _ in spec.generated]
+    return create_table(spark, spec, table_dir).select(*stored)
 
 
 def insert_rows(spark: SparkSession, spec: TableSpec, table_dir: str, rows: Sequence[Sequence],
