@@ -17,7 +17,7 @@ def _star(edges: DataFrame) -> DataFrame:
 def connect(pairs: DataFrame) -> DataFrame:
     """(id, component) for each id in ``pairs`` (a, b); component is the least id reachable."""
     checkpoint_dir(pairs.sparkSession)
-    edges = pairs.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).where("u != v").distinct()
+    edges = pairs.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).where("u != v").distinct().checkpoint()
     state = None
     while True:
         both = edges.union(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))

@@ -17,16 +17,19 @@ from martkit.llm.components import connect
 from martkit.llm.shingles import mix, shingle_hashes, word_hashes
 from martkit.session import checkpoint_dir, join_path
 
-BINS, BANDS = 128, 32
-_ORDER = np.argsort(np.random.default_rng(11).random((BINS, BINS)), axis=1)
+# Eight rows a band keep unlike texts apart; 64 bands miss a similarity of 0.8 once in 100,000 times.
+BINS, BANDS = 512, 64
+_ORDER = np.argsort(np.random.default_rng(11).random((BINS, BINS)), axis=1).astype(np.int16)
 
 
 def band_keys(shingles: np.ndarray) -> np.ndarray:
     """Band hashes of a sorted, non-empty shingle set; an empty bin borrows from a random full one."""
-    bins = (shingles >> np.uint64(57)).astype(np.int64)
+    bins = (shingles >> np.uint64(55)).astype(np.int64)
     full, first = np.unique(bins, return_index=True)
-    donor = np.argmin(_ORDER[:, full], axis=1)
+    donor = np.full(BINS, -1)
     donor[full] = np.arange(len(full))
+    empty = np.flatnonzero(donor < 0)
+    donor[empty] = np.argmin(_ORDER[empty[:, None], full], axis=1)
     rows = shingles[first][donor].reshape(BANDS, -1)
     key = np.arange(BANDS, dtype=np.uint64)
     for i in range(rows.shape[1]):
@@ -77,20 +80,23 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
         _sets(width, True), "id long, n_shingles long, f1 long, f2 long, bands array<long>").checkpoint()
     classes = (sketches.where("n_shingles > 0 and id is not null").groupBy("n_shingles", "f1", "f2")
                .agg(F.min("id").alias("rep"), F.min_by("bands", "id").alias("bands")).checkpoint())
-    members = classes.select("rep", F.explode("bands").alias("key"))
-    shared = members.groupBy("key").agg(F.min("rep").alias("a"), F.max("rep").alias("z")).where("a < z").drop("z")
+    members = classes.select("rep", "n_shingles", F.explode("bands").alias("key"))
+    shared = members.groupBy("key").agg(
+        F.min("rep").alias("a"), F.max("rep").alias("z"), F.min_by("n_shingles", "rep").alias("n")).where("a < z").drop("z")
     members = members.join(shared, "key").checkpoint()
-    stars = members.where("rep != a").select("a", F.col("rep").alias("b")).distinct()
+    alike = f"100 * least(n, n_shingles) >= {percent} * greatest(n, n_shingles)"
+    stars = members.where("rep != a").where(alike).select("a", F.col("rep").alias("b")).distinct()
     links = _confirmed(stars, texts, width, percent).checkpoint()
     found = connect(links)
     placed = (members.join(found.withColumnRenamed("id", "rep"), "rep", "left")
-              .select("key", "rep", F.coalesce("component", "rep").alias("component")))
+              .select("key", "rep", "n_shingles", F.coalesce("component", "rep").alias("component")))
     mixed = placed.groupBy("key").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).where("lo < hi")
     rest = placed.join(mixed.select("key"), "key", "left_semi")
-    other = rest.select("key", F.col("rep").alias("b"), F.col("component").alias("other"))
-    pairs = (rest.withColumnRenamed("rep", "a").join(other, "key").where("a < b and component != other")
-             .select("a", "b").distinct().join(stars, ["a", "b"], "left_anti"))
-    links = links.union(_confirmed(pairs.checkpoint(), texts, width, percent))
+    other = rest.select("key", F.col("rep").alias("b"), F.col("n_shingles").alias("n"), F.col("component").alias("other"))
+    pairs = (rest.withColumnRenamed("rep", "a").join(other, "key").where("a < b and component != other").where(alike)
+             .select("a", "b").distinct().join(stars, ["a", "b"], "left_anti").checkpoint())
+    if not pairs.isEmpty():
+        links = links.union(_confirmed(pairs, texts, width, percent))
     same = sketches.join(classes.drop("bands"), ["n_shingles", "f1", "f2"]).where("id != rep")
     found = connect(links.union(same.select(F.col("rep").alias("a"), F.col("id").alias("b"))))
     return (sketches.join(found, "id", "left")
