@@ -19,6 +19,7 @@ from martkit.session import checkpoint_dir, join_path
 
 # Eight rows a band keep unlike texts apart; 64 bands miss a similarity of 0.8 once in 100,000 times.
 BINS, BANDS = 512, 64
+FIRST_BANDS = 4
 _ORDER = np.argsort(np.random.default_rng(11).random((BINS, BINS)), axis=1).astype(np.int16)
 
 
@@ -80,14 +81,22 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
         _sets(width, True), "id long, n_shingles long, f1 long, f2 long, bands array<long>").checkpoint()
     classes = (sketches.where("n_shingles > 0 and id is not null").groupBy("n_shingles", "f1", "f2")
                .agg(F.min("id").alias("rep"), F.min_by("bands", "id").alias("bands")).checkpoint())
-    members = classes.select("rep", "n_shingles", F.explode("bands").alias("key"))
+    members = classes.select("rep", "n_shingles", F.posexplode("bands").alias("band", "key"))
     shared = members.groupBy("key").agg(
         F.min("rep").alias("a"), F.max("rep").alias("z"), F.min_by("n_shingles", "rep").alias("n")).where("a < z").drop("z")
     members = members.join(shared, "key").checkpoint()
     alike = f"100 * least(n, n_shingles) >= {percent} * greatest(n, n_shingles)"
-    stars = members.where("rep != a").where(alike).select("a", F.col("rep").alias("b")).distinct()
+    # A few bands link most near copies; the other bands then only compare what is still apart.
+    stars = members.where(F.col("band") < FIRST_BANDS).where("rep != a").where(alike)
+    stars = stars.select("a", F.col("rep").alias("b")).distinct().checkpoint()
     links = _confirmed(stars, texts, width, percent).checkpoint()
-    found = connect(links)
+    found = connect(links).checkpoint()
+    part = lambda name: found.select(F.col("id").alias(name), F.col("component").alias("c" + name))
+    later = (members.where(F.col("band") >= FIRST_BANDS).where("rep != a").where(alike)
+             .select("a", F.col("rep").alias("b")).distinct().join(part("a"), "a", "left").join(part("b"), "b", "left")
+             .where(F.coalesce("ca", "a") != F.coalesce("cb", "b")).select("a", "b").checkpoint())
+    links = links.union(_confirmed(later, texts, width, percent).checkpoint())
+    stars, found = stars.union(later), connect(links).checkpoint()
     placed = (members.join(found.withColumnRenamed("id", "rep"), "rep", "left")
               .select("key", "rep", "n_shingles", F.coalesce("component", "rep").alias("component")))
     mixed = placed.groupBy("key").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).where("lo < hi")
