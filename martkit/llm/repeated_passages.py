@@ -88,9 +88,9 @@ def repeated_passages(docs: DataFrame, min_words: int = 8, percent: int = 80, mi
     texts = docs.select("doc_id", "text").where("doc_id is not null and text is not null")
     found = texts.mapInArrow(_rows(min_words, False),
                              "doc_id long, start long, words long, id long, bands array<long>").checkpoint()
-    classes = found.select("id", F.posexplode("bands").alias("band", "key")).distinct()
-    shared = classes.groupBy("band", "key").agg(F.min("id").alias("a"), F.max("id").alias("z")).where("a < z").drop("z")
-    pairs = (classes.join(shared, ["band", "key"]).where("id != a").select("a", F.col("id").alias("b")).distinct().checkpoint())
+    classes = found.select("id", F.explode("bands").alias("key"))
+    shared = classes.groupBy("key").agg(F.min("id").alias("a"), F.max("id").alias("z")).where("a < z").drop("z")
+    pairs = (classes.join(shared, "key").where("id != a").select("a", F.col("id").alias("b")).distinct().checkpoint())
     ids = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
     wanted = found.join(ids, "id", "left_semi").select("doc_id").distinct()
     sets = (texts.join(wanted, "doc_id", "left_semi").mapInArrow(_rows(min_words, True), "id long, shingles array<long>")

@@ -41,15 +41,14 @@ class FactorizationMachine:
         return float(1 / (1 + np.exp(-np.clip(z, -30, 30))))
 
 
-def fit(terms: list[set[int]], labels: list[int], features: int = 1500, factors: int = 6,
+def fit(flat: np.ndarray, counts: np.ndarray, labels: list[int], features: int = 1500, factors: int = 6,
         steps: int = 250) -> FactorizationMachine:
-    """Fit on documents given as term buckets, over the ``features`` buckets that tell the labels apart best."""
+    """Fit on the term buckets of all documents end to end, ``counts`` of them each, over the ``features`` buckets that tell the labels apart best."""
     y = np.asarray(labels, np.float32)
     if not len(y) or y.min() == y.max():
         prior = float(y.mean()) if len(y) else 0.0
         return FactorizationMachine({}, 8 * prior - 4, np.zeros(0), np.zeros((0, factors)))
-    flat = np.concatenate([np.fromiter(t, np.int64, len(t)) for t in terms])
-    owner = np.repeat(np.arange(len(terms)), [len(t) for t in terms])
+    owner = np.repeat(np.arange(len(counts), dtype=np.int32), counts)
     all_, toxic = np.bincount(flat, minlength=BUCKETS), np.bincount(flat, y[owner], BUCKETS)
     expected = all_ * y.mean()
     gain = np.where(all_ >= 3, (toxic - expected) ** 2 / (expected + 1), 0)
@@ -57,7 +56,7 @@ def fit(terms: list[set[int]], labels: list[int], features: int = 1500, factors:
     chosen = chosen[gain[chosen] >= min(CLEAR_GAIN, gain[chosen[0]])]
     column = np.full(BUCKETS, -1)
     column[chosen] = np.arange(len(chosen))
-    x = np.zeros((len(terms), len(chosen)), np.float32)
+    x = np.zeros((len(counts), len(chosen)), np.float32)
     used = column[flat] >= 0
     x[owner[used], column[flat[used]]] = 1
     rng = np.random.default_rng(5)
@@ -97,7 +96,8 @@ def train(docs: DataFrame, labels: DataFrame, sample: int = 6000, max_chars: int
 
     got = (rows.orderBy(F.xxhash64("doc_id"), "text").limit(sample).mapInArrow(buckets, "toxic int, terms array<int>")
            .toArrow())
-    return fit([set(t) for t in got["terms"].to_pylist()], got["toxic"].to_pylist())
+    terms = got["terms"].combine_chunks()
+    return fit(terms.flatten().to_numpy(), np.diff(terms.offsets.to_numpy()), got["toxic"].to_pylist())
 
 
 def score_toxicity(docs: DataFrame, model: FactorizationMachine) -> DataFrame:
