@@ -85,8 +85,9 @@ def held_out():
 def train(docs: DataFrame, labels: DataFrame, sample: int = 6000, max_chars: int = 20000) -> FactorizationMachine:
     """Fit on at most ``sample`` labelled documents of at most ``max_chars``, chosen by hashed id and never held out."""
     chosen = (labels.where(~held_out()).where("toxic is not null and doc_id is not null")
-              .groupBy("doc_id").agg(F.max("toxic").alias("toxic")))
-    rows = (docs.select("doc_id", "text").where(F.length("text") <= max_chars).join(chosen, "doc_id"))
+              .groupBy("doc_id").agg(F.max("toxic").alias("toxic")).orderBy(F.xxhash64("doc_id")).limit(sample))
+    rows = (docs.select("doc_id", "text").where(F.length("text") <= max_chars).join(F.broadcast(chosen), "doc_id")
+            .dropDuplicates(["doc_id"]))
 
     def buckets(batches):
         for batch in batches:
@@ -94,7 +95,7 @@ def train(docs: DataFrame, labels: DataFrame, sample: int = 6000, max_chars: int
                 [batch["toxic"].cast(pa.int32()), pa.array([sorted(hashed_terms(t)) for t in batch["text"].to_pylist()],
                                                            pa.list_(pa.int32()))], ["toxic", "terms"])
 
-    got = (rows.orderBy(F.xxhash64("doc_id"), "text").limit(sample).mapInArrow(buckets, "toxic int, terms array<int>")
+    got = (rows.mapInArrow(buckets, "toxic int, terms array<int>")
            .toArrow())
     terms = got["terms"].combine_chunks()
     return fit(terms.flatten().to_numpy(), np.diff(terms.offsets.to_numpy()), got["toxic"].to_pylist())
