@@ -12,18 +12,18 @@ from pyspark.sql import functions as F
 
 # Lenient layouts tried in order: (whole-text pattern, Spark datetime format).
 LENIENT_LAYOUTS = [
-    (r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$", "yyyy-M-d"),
-    (r"^[0-9]{4}/[0-9]{1,2}/[0-9]{1,2}$", "yyyy/M/d"),
-    (r"^[0-9]{1,2}-[0-9]{1,2}-[0-9]{4}$", "M-d-yyyy"),
+    (r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\z", "yyyy-M-d"),
+    (r"^[0-9]{4}/[0-9]{1,2}/[0-9]{1,2}\z", "yyyy/M/d"),
+    (r"^[0-9]{1,2}-[0-9]{1,2}-[0-9]{4}\z", "M-d-yyyy"),
 ]
 
 _MM = "(0[1-9]|1[0-2])"
 _DD = "(0[1-9]|[12][0-9]|3[01])"
 # Strict layouts: two-digit month 01-12 and day 01-31, four-digit year.
 STRICT_LAYOUTS = [
-    (rf"^[0-9]{{4}}-{_MM}-{_DD}$", "yyyy-MM-dd"),
-    (rf"^[0-9]{{4}}/{_MM}/{_DD}$", "yyyy/MM/dd"),
-    (rf"^{_MM}-{_DD}-[0-9]{{4}}$", "MM-dd-yyyy"),
+    (rf"^[0-9]{{4}}-{_MM}-{_DD}\z", "yyyy-MM-dd"),
+    (rf"^[0-9]{{4}}/{_MM}/{_DD}\z", "yyyy/MM/dd"),
+    (rf"^{_MM}-{_DD}-[0-9]{{4}}\z", "MM-dd-yyyy"),
 ]
 
 
