@@ -22,11 +22,14 @@ def test_round_trip_equals_table(spark, odd, scratch_dir):
 
 def test_bad_lines_are_quarantined(spark, scratch_dir):
     header = ",".join(STAGING_SALES_SCHEMA.names)
-    # Made-up delivery lines for the test: one good, one short, one with a bad number, one quoted comma.
+    # Made-up delivery lines for the test: one good, one short, one with a bad number, one with
+    # an unclosed quote, one very long, one quoted comma.
     body = [
         '1,Ann,Lamp,2,3.50,2025-01-02,7,1,2025-01-03 02:00:00.000000',
         '2,Bob,Desk,1,2.00,2025-01-02,7,2',
         '3,Cy,Desk,x,2.00,2025-01-02,7,3,2025-01-03 02:00:00.000000',
+        '5,"Eve,Desk,1,2.00,2025-01-02,7,5,2025-01-03 02:00:00.000000',
+        f'6,"{"long " * 20000}",Desk,1,2.00,2025-01-02,7,6,2025-01-03 02:00:00.000000',
         '4,"Dee, ""D""",Desk,,2.00,,7,4,2025-01-03 02:00:00.000000',
     ]
     folder = os.path.join(scratch_dir, "in")
@@ -35,9 +38,9 @@ def test_bad_lines_are_quarantined(spark, scratch_dir):
         f.write("\n".join([header] + body) + "\n")
     got = read_csv_lines(spark, folder, STAGING_SALES_SCHEMA)
     rows = {r.sale_id: r for r in got.rows.collect()}
-    assert set(rows) == {1, 4}
+    assert set(rows) == {1, 4, 6} and len(rows[6].customer_name) == 100000
     assert rows[1].price == Decimal("3.50") and rows[1].loaded_at == dt.datetime(2025, 1, 3, 2, 0)
     assert rows[4].customer_name == 'Dee, "D"' and rows[4].quantity is None and rows[4].sale_date is None
     bad = {r.line: r.reason for r in got.quarantine.collect()}
-    assert bad == {body[1]: "field_count", body[2]: "bad_value"}
-    assert [(os.path.basename(r.file_name), r.quarantined_lines) for r in got.per_file.collect()] == [("batch7.csv", 2)]
+    assert bad == {body[1]: "field_count", body[2]: "bad_value", body[3]: "unclosed_quote"}
+    assert [(os.path.basename(r.file_name), r.quarantined_lines) for r in got.per_file.collect()] == [("batch7.csv", 3)]

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import random
 import re
 
 import pytest
 
+from martkit.operators.graph import components
 from martkit.plans import hierarchy as hy
 from martkit.plans import identity as ident
 from tests.oracle import assert_same
@@ -73,3 +75,10 @@ def test_identity_groups_match_union_find(spark, odd):
     expected = _union_find([tuple(r) for r in stg])
     got = {r.row_id: (r.group_id, r.group_size) for r in ident.customer_identity_groups(spark, odd).collect()}
     assert got == expected
+
+
+def test_long_chain_in_random_order_is_one_group(spark):
+    order = random.Random(3).sample(range(1000), 1000)
+    links = [(r, str(k)) for i, r in enumerate(order) for k in (i, i + 1)]
+    got = components(spark.range(1000), "id", spark.createDataFrame(links, "id long, key string")).collect()
+    assert len(got) == 1000 and {r.component for r in got} == {0}
