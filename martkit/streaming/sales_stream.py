@@ -4,7 +4,10 @@ Delivered batch files land in a folder and are read as a file stream with
 the declared staging schema. Progress lives in the query's checkpoint
 location, so a restarted query resumes after the last committed micro-batch.
 
-``run_warehouse_stream`` applies every micro-batch with ``foreachBatch`` by
+``run_warehouse_stream`` first keeps the lines of every micro-batch in an
+``arrived`` table. A batch may come in any number of files, so a list of
+deliveries says how many lines each batch has. Batches are applied once they
+and all earlier ones are complete, by
 exactly the rules of the batch load (``martkit.plans.sales_load``): the
 dimensions are written before the fact, and the load ledger skips batches
 already applied, so a micro-batch that is replayed after a failure, or a
@@ -71,16 +74,37 @@ def daily_totals(wh: SalesWarehouse) -> DataFrame:
                  F.when(F.sum("priced") > 0, F.sum("total_sum")).cast(TOTAL).alias("total_sales")))
 
 
-def run_warehouse_stream(spark: SparkSession, landing: str, warehouse: str, checkpoint: str,
+def complete_lines(arrived: DataFrame, deliveries: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Lines of the batches not yet applied that are complete, as are all batches before them.
+
+    ``deliveries`` holds (batch_id, loaded_at, n_lines). Lines that arrived twice count once."""
+    due = deliveries.join(ledger.select("batch_id"), "batch_id", "left_anti")
+    lines = arrived.join(due.select("batch_id"), "batch_id", "left_semi").dropDuplicates(["batch_id", "line_no"])
+    here = lines.groupBy("batch_id").agg(F.count(F.lit(1)).alias("_here"))
+    place = F.struct("loaded_at", "batch_id")
+    gap = (due.join(here, "batch_id", "left").where(F.coalesce("_here", F.lit(0)) < F.col("n_lines"))
+           .agg(F.min(place).alias("_gap")))
+    ready = due.join(F.broadcast(gap)).where(F.col("_gap").isNull() | (place < F.col("_gap"))).select("batch_id")
+    return lines.join(ready, "batch_id", "left_semi").select(*STAGING_SALES_SCHEMA.names)
+
+
+def run_warehouse_stream(spark: SparkSession, landing: str, deliveries: str, warehouse: str, checkpoint: str,
                          files_per_trigger: int | None = 1, fact_buckets: int | None = None) -> SalesWarehouse:
-    """Apply every available delivered file to the warehouse, then stop.
+    """Apply every complete batch among the delivered files to the warehouse, then stop.
 
+    ``deliveries`` is a Parquet table of (batch_id, loaded_at, n_lines); a batch missing from it waits.
     ``fact_buckets`` sets the bucket count of a new fact (default: shuffle parallelism).
     """
     wh = SalesWarehouse(spark, warehouse, fact_buckets)
 
+    def apply_complete() -> None:
+        arrived = spark.read.schema(STAGING_SALES_SCHEMA).parquet(wh.path("arrived"))
+        lines = complete_lines(arrived, spark.read.parquet(deliveries), wh.ledger)
+        load_lines(wh, lines, before_ledger=lambda touched: refresh_daily_partials(wh, touched))
+
     def apply(batch: DataFrame, epoch_id: int) -> None:
-        load_lines(wh, batch, before_ledger=lambda touched: refresh_daily_partials(wh, touched))
+        batch.write.mode("append").partitionBy("batch_id").parquet(wh.path("arrived"))
+        apply_complete()
 
     query = (staged_line_stream(spark, landing, files_per_trigger).writeStream
              .foreachBatch(apply)
@@ -122,5 +146,5 @@ def run_line_dedup_stream(spark: SparkSession, landing: str, output: str, checkp
 
 def stream_paths(root: str) -> dict[str, str]:
     """Standard layout of one streaming deployment under ``root``."""
-    return {name: join_path(root, name) for name in ("landing", "warehouse", "checkpoint", "dedup_out",
+    return {name: join_path(root, name) for name in ("landing", "deliveries", "warehouse", "checkpoint", "dedup_out",
                                                      "dedup_checkpoint")}
