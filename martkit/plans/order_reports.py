@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martkit.functions.money import cents, exact_mean_double, money_sum
+from martkit.operators.joins import bounded_broadcast
 from martkit.plans.sql_fragments import mean6
 from martkit.sources.tables import Tables
 
@@ -112,15 +113,15 @@ LEFT JOIN shippers s ON o.shipper_id = s.shipper_id
 def shippers_with_orders_right(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every shipper with each of its orders, and shippers without orders once.
 
-    Written as orders-with-names right-joined to shippers; Spark plans it as a
-    left outer join with shippers as the preserved side.
+    Shippers are broadcast to the orders, which a right join cannot do: it would
+    gather all orders of a shipper in one task. Shippers without orders are added.
     """
     t = Tables(spark, data_dir)
-    named = t.store_orders.join(t.store_customers, "customer_id", "left") \
-        .select("order_id", "shipper_id", "total_amount", "customer_name")
-    s = t.shippers
-    return (named.join(s, named["shipper_id"] == s["shipper_id"], "right")
-            .select(s["shipper_id"], "order_id", "total_amount", "shipper_name", "customer_name"))
+    columns = ["shipper_id", "order_id", "total_amount", "shipper_name", "customer_name"]
+    shipped = (t.store_orders.join(bounded_broadcast(t.shippers), "shipper_id")
+               .join(t.store_customers, "customer_id", "left").select(columns))
+    used = t.store_orders.select("shipper_id").distinct()
+    return shipped.unionByName(t.shippers.join(used, "shipper_id", "left_anti"), allowMissingColumns=True).select(columns)
 
 
 SHIPPERS_WITH_ORDERS_RIGHT_SQL = """
