@@ -14,19 +14,27 @@ from martkit.session import checkpoint_dir
 _MARKS = r"^(?:> ?)*"
 
 
-def _level(line: Column) -> Column:
-    marks = F.regexp_extract(line, _MARKS, 0)
-    return F.length(marks) - F.length(F.replace(marks, F.lit(">"), F.lit("")))
+def _count(text: Column, mark: str) -> Column:
+    return F.length(text) - F.length(F.replace(text, F.lit(mark), F.lit("")))
+
+
+def quote_levels(text: Column) -> Column:
+    """Array of (level, body) for the lines of a text; level counts the quote marks, which the body lacks."""
+    marked = F.transform(F.split(F.coalesce(text, F.lit("")), "\n"),
+                         lambda x: F.struct(x.alias("line"), F.regexp_extract(x, _MARKS, 0).alias("marks")))
+    return F.transform(marked, lambda x: F.struct(
+        _count(x["marks"], ">").alias("level"), F.substr(x["line"], F.length(x["marks"]) + 1).alias("body")))
 
 
 def passage(lines: Column, level: Column) -> Column:
-    """The text at one quote level, without its marks."""
-    own = F.filter(lines, lambda x: _level(x) == level)
-    return F.btrim(F.array_join(F.transform(own, lambda x: F.regexp_replace(x, _MARKS, "")), "\n"), F.lit(" \n"))
+    """The text at one quote level of ``quote_levels``."""
+    own = F.filter(lines, lambda x: x["level"] == level)
+    return F.btrim(F.array_join(F.transform(own, lambda x: x["body"]), "\n"), F.lit(" \n"))
 
 
 def _digest(text: Column) -> Column:
-    return F.sha2(F.lower(F.trim(F.regexp_replace(text, r"\s+", " "))), 256)
+    """Hash of a passage without regard to case and white space, null for an empty one."""
+    return F.when(text != "", F.xxhash64(F.lower(F.trim(F.regexp_replace(text, r"\s+", " ")))))
 
 
 def reply_threads(messages: DataFrame) -> DataFrame:
@@ -37,31 +45,27 @@ def reply_threads(messages: DataFrame) -> DataFrame:
     without text are nobody's parent. Repeated rows are one message.
     """
     checkpoint_dir(messages.sparkSession)
-    lines = F.split(F.coalesce("text", F.lit("")), "\n")
-    deepest = F.coalesce(F.array_max(F.transform(lines, _level)), F.lit(0))
-    parsed = (messages.select("conv_id", "turn", "role", "text").distinct()
-              .withColumn("lines", lines).withColumn("deepest", deepest)
-              .withColumn("reply", passage(F.col("lines"), F.lit(0))))
-    originals = (parsed.where("reply != ''").groupBy("conv_id", _digest(F.col("reply")).alias("digest"))
+    lines = F.col("lines")
+    levels = F.filter(F.array_distinct(F.transform(lines, lambda x: x["level"])), lambda n: n > 0)
+    quotes = F.transform(levels, lambda n: F.struct(n.alias("level"), _digest(passage(lines, n)).alias("digest")))
+    posts = (messages.select("conv_id", "turn", "role", quote_levels(F.col("text")).alias("lines"))
+             .select("conv_id", "turn", "role", passage(lines, F.lit(0)).alias("text"), quotes.alias("quotes"))
+             .distinct().checkpoint())
+    originals = (posts.where("text != ''").groupBy("conv_id", _digest(F.col("text")).alias("digest"))
                  .agg(F.min("turn").alias("source")))
-    quotes = (parsed.where("deepest > 0")
-              .select("conv_id", "turn", "lines", F.explode(F.sequence(F.lit(1), "deepest")).alias("level"))
-              .withColumn("quoted", passage(F.col("lines"), F.col("level"))).where("quoted != ''")
-              .select("conv_id", "turn", "level", _digest(F.col("quoted")).alias("digest")))
-    parents = (quotes.join(originals, ["conv_id", "digest"]).where("source < turn")
-               .groupBy("conv_id", "turn").agg(F.min_by("source", "level").alias("reply_to")))
-    posts = parsed.join(parents, ["conv_id", "turn"], "left")
-    steps = (posts.select("conv_id", "turn", F.coalesce("reply_to", "turn").alias("root_turn"),
-                          F.col("reply_to").isNotNull().cast("long").alias("depth")).distinct().checkpoint())
+    parents = (posts.select("conv_id", "turn", F.inline("quotes")).join(originals, ["conv_id", "digest"])
+               .where("source < turn").groupBy("conv_id", "turn").agg(F.min_by("source", "level").alias("reply_to")))
+    steps = (posts.select("conv_id", "turn").distinct().join(parents, ["conv_id", "turn"], "left")
+             .select("conv_id", "turn", "reply_to", F.coalesce("reply_to", "turn").alias("root_turn"),
+                     F.col("reply_to").isNotNull().cast("long").alias("depth")).checkpoint())
     while True:
-        above = steps.select("conv_id", F.col("turn").alias("root_turn"), F.col("root_turn").alias("next"), F.col("depth").alias("more"))
-        steps = (steps.join(above, ["conv_id", "root_turn"], "left")
-                 .select("conv_id", "turn", F.coalesce("next", "root_turn").alias("root_turn"),
-                         (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"),
-                         (F.coalesce("more", F.lit(0)) > 0).alias("moved")).checkpoint())
-        moved, steps = steps.where("moved").limit(1).count(), steps.drop("moved")
-        if not moved:
+        above = steps.where("depth > 0").select(
+            "conv_id", F.col("turn").alias("root_turn"), F.col("root_turn").alias("next"), F.col("depth").alias("more"))
+        moved = steps.join(above, ["conv_id", "root_turn"], "left").checkpoint()
+        if moved.where("more > 0").isEmpty():
             break
-    placed = steps.select(F.col("conv_id").alias("_c"), F.col("turn").alias("_t"), "root_turn", "depth")
+        steps = moved.select("conv_id", "turn", "reply_to", F.coalesce("next", "root_turn").alias("root_turn"),
+                             (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"))
+    placed = steps.withColumnsRenamed({"conv_id": "_c", "turn": "_t"})
     return (posts.join(placed, F.col("conv_id").eqNullSafe(F.col("_c")) & F.col("turn").eqNullSafe(F.col("_t")), "left")
-            .select("conv_id", "turn", "reply_to", "root_turn", "depth", "role", F.col("reply").alias("text")))
+            .select("conv_id", "turn", "reply_to", "root_turn", "depth", "role", "text"))

@@ -77,3 +77,14 @@ def test_quotes_name_the_message_they_repeat(spark):
     got = quotations.reply_threads(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")).collect()
     assert {(r.turn, r.reply_to, r.root_turn, r.depth, r.text) for r in got} == {
         (0, None, 0, 0, "First words"), (1, 0, 0, 1, "A reply"), (2, 1, 0, 2, "Thanks"), (3, None, 3, 0, "")}
+
+
+def test_odd_messages_keep_their_rows(spark):
+    # Made-up turns: repeated, without ids or text, and quotes of quotes only.
+    rows = [(1, 0, "a", "Hello"), (1, 0, "a", "Hello"), (None, 2, "a", "> Hello"), (1, None, "b", "> Hello\nYes"),
+            (1, 3, "b", "> > > HELLO \n"), (2, 0, None, "Hello")]
+    got = quotations.reply_threads(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")).collect()
+    assert {(r.conv_id, r.turn, r.reply_to, r.root_turn, r.depth, r.text) for r in got} == {
+        (1, 0, None, 0, 0, "Hello"), (None, 2, None, 2, 0, ""), (1, None, None, None, 0, "Yes"), (1, 3, 0, 0, 1, ""),
+        (2, 0, None, 0, 0, "Hello")}
+    assert len(got) == 5
