@@ -55,17 +55,19 @@ def reply_threads(messages: DataFrame) -> DataFrame:
                  .agg(F.min("turn").alias("source")))
     parents = (posts.select("conv_id", "turn", F.inline("quotes")).join(originals, ["conv_id", "digest"])
                .where("source < turn").groupBy("conv_id", "turn").agg(F.min_by("source", "level").alias("reply_to")))
-    steps = (posts.select("conv_id", "turn").distinct().join(parents, ["conv_id", "turn"], "left")
-             .select("conv_id", "turn", "reply_to", F.coalesce("reply_to", "turn").alias("root_turn"),
-                     F.col("reply_to").isNotNull().cast("long").alias("depth")).checkpoint())
-    while True:
-        above = steps.where("depth > 0").select(
-            "conv_id", F.col("turn").alias("root_turn"), F.col("root_turn").alias("next"), F.col("depth").alias("more"))
-        moved = steps.join(above, ["conv_id", "root_turn"], "left").checkpoint()
-        if moved.where("more > 0").isEmpty():
-            break
-        steps = moved.select("conv_id", "turn", "reply_to", F.coalesce("next", "root_turn").alias("root_turn"),
-                             (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"))
-    placed = steps.withColumnsRenamed({"conv_id": "_c", "turn": "_t"})
-    return (posts.join(placed, F.col("conv_id").eqNullSafe(F.col("_c")) & F.col("turn").eqNullSafe(F.col("_t")), "left")
-            .select("conv_id", "turn", "reply_to", "root_turn", "depth", "role", "text"))
+    parents = parents.checkpoint()
+    answered = parents.select("conv_id", F.col("turn").alias("reply_to"), F.lit(True).alias("open"))
+    steps = (parents.join(answered, ["conv_id", "reply_to"], "left")
+             .select("conv_id", "turn", "reply_to", F.col("reply_to").alias("root_turn"), F.lit(1).cast("long").alias("depth"),
+                     F.coalesce("open", F.lit(False)).alias("open")).checkpoint())
+    # A reply is open while the message it points at is a reply too; it then takes over that one's pointer.
+    while not steps.where("open").isEmpty():
+        above = steps.select("conv_id", F.col("turn").alias("root_turn"), F.col("root_turn").alias("next"),
+                             F.col("depth").alias("more"), F.col("open").alias("still"))
+        moved = steps.where("open").join(above, ["conv_id", "root_turn"]).select(
+            "conv_id", "turn", "reply_to", F.col("next").alias("root_turn"), (F.col("depth") + F.col("more")).alias("depth"),
+            F.col("still").alias("open"))
+        steps = steps.where("not open").union(moved).checkpoint()
+    return (posts.join(steps, ["conv_id", "turn"], "left")
+            .select("conv_id", "turn", "reply_to", F.coalesce("root_turn", "turn").alias("root_turn"),
+                    F.coalesce("depth", F.lit(0).cast("long")).alias("depth"), "role", "text"))
