@@ -61,12 +61,9 @@ def percent_change(current, previous, places: int = 2) -> Column:
     return (k.cast(_INT) / F.lit(scale)).cast(T.DecimalType(18, places))
 
 
-def exact_mean_double(total_hundredths, count, places: int = 6) -> Column:
-    """Mean of amounts given their sum in hundredths and their count, rounded
-    to ``places`` and returned as a double, NULL when count is 0.
-
-    This equals Spark's own ``avg`` of a two-place decimal cast to double, and
-    lets a mean be assembled from partial sums and counts.
-    """
-    k = div_round_half_away(_col(total_hundredths) * F.lit(10 ** (places - 2)), count)
-    return k.cast("double") / F.lit(float(10 ** places))
+def exact_mean_double(total_hundredths, count) -> Column:
+    """Mean of amounts, as a double, given their sum in hundredths and their
+    count; NULL when count is 0. It lets a mean be assembled from partial sums
+    and counts."""
+    n = _col(count)
+    return F.when(n > 0, _col(total_hundredths).cast("double") / (n * 100).cast("double"))

@@ -22,7 +22,6 @@ changes nothing because every rule above is insensitive to identical copies.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -57,18 +56,6 @@ REPORT_SCHEMA = T.StructType([
 FACT_COLUMNS = [f.name for f in FACT_SALES_SCHEMA.fields]
 
 
-@dataclass
-class LoadResult:
-    """Next state of every table touched by a load."""
-    new_customers: DataFrame
-    new_products: DataFrame
-    dim_customer: DataFrame
-    dim_product: DataFrame
-    fact: DataFrame
-    report: DataFrame
-    applied: DataFrame
-
-
 def _line_order() -> F.Column:
     return F.struct("loaded_at", "batch_id", "line_no")
 
@@ -141,27 +128,6 @@ def merge_fact(per_batch: DataFrame, fact: DataFrame) -> DataFrame:
     return next_fact
 
 
-def apply_batches(lines: DataFrame, dim_customer: DataFrame, dim_product: DataFrame,
-                  fact: DataFrame, ledger: DataFrame) -> LoadResult:
-    """Apply every pending batch in ``lines`` to the current tables (all lazy)."""
-    pending = pending_lines(lines, ledger)
-    kept = clean_staging_sales(pending)
-    new_customers = new_members(kept, dim_customer, "customer_name", "customer_id")
-    new_products = new_members(kept, dim_product, "product_name", "product_id")
-    all_customers = dim_customer.unionByName(new_customers)
-    all_products = dim_product.unionByName(new_products)
-    batches = pending.select("batch_id", "loaded_at").distinct()
-    per_batch = sale_batch_changes(kept, all_customers, all_products)
-    next_fact = merge_fact(per_batch, fact)
-    report = batch_report(per_batch, fact, batches, fact_totals(fact))
-    return LoadResult(new_customers, new_products, all_customers, all_products, next_fact, report, batches)
-
-
-def fact_totals(fact: DataFrame) -> DataFrame:
-    """One row: records and total_sales of a fact."""
-    return fact.agg(F.count(F.lit(1)).alias("records"), F.sum("total_amount").alias("total_sales"))
-
-
 def batch_report(per_batch: DataFrame, before: DataFrame, batches: DataFrame, totals: DataFrame) -> DataFrame:
     """Record count and total sales of the fact after each pending batch.
 

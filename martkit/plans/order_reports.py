@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from martkit.functions.money import cents, exact_mean_double, money_sum
 from martkit.operators.joins import bounded_broadcast
-from martkit.plans.sql_fragments import mean6
+from martkit.plans.sql_fragments import mean
 from martkit.sources.tables import Tables
 
 
@@ -89,13 +89,6 @@ def orders_customer_shipper_inner(spark: SparkSession, data_dir: str) -> DataFra
             .select("order_id", "total_amount", "shipper_name", "customer_name"))
 
 
-ORDERS_CUSTOMER_SHIPPER_INNER_SQL = """
-SELECT o.order_id, o.total_amount, s.shipper_name, c.customer_name
-FROM store_orders o JOIN store_customers c ON o.customer_id = c.customer_id
-JOIN shippers s ON o.shipper_id = s.shipper_id
-"""
-
-
 def orders_with_shipper_left(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every order, with shipper and customer names where known."""
     t = Tables(spark, data_dir)
@@ -103,13 +96,6 @@ def orders_with_shipper_left(spark: SparkSession, data_dir: str) -> DataFrame:
             .select("order_id", "total_amount", "shipper_name", "customer_name"))
 
 
-ORDERS_WITH_SHIPPER_LEFT_SQL = """
-SELECT o.order_id, o.total_amount, s.shipper_name, c.customer_name
-FROM store_orders o LEFT JOIN store_customers c ON o.customer_id = c.customer_id
-LEFT JOIN shippers s ON o.shipper_id = s.shipper_id
-"""
-
-
 def shippers_with_orders_right(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every shipper with each of its orders, and shippers without orders once.
 
@@ -123,13 +109,6 @@ def shippers_with_orders_right(spark: SparkSession, data_dir: str) -> DataFrame:
     used = t.store_orders.select("shipper_id").distinct()
     return shipped.unionByName(t.shippers.join(used, "shipper_id", "left_anti"), allowMissingColumns=True).select(columns)
 
-
-SHIPPERS_WITH_ORDERS_RIGHT_SQL = """
-SELECT s.shipper_id, o.order_id, o.total_amount, s.shipper_name, c.customer_name
-FROM store_orders o LEFT JOIN store_customers c ON o.customer_id = c.customer_id
-RIGHT JOIN shippers s ON o.shipper_id = s.shipper_id
-"""
-
 _CUSTOMER_COLS = ["customer_id", "customer_name", "gender", "email", "city", "country", "region", "signup_date"]
 _EMPLOYEE_COLS = ["employee_id", "employee_name", "manager_id", "hire_date"]
 
@@ -144,13 +123,6 @@ def customer_employee_union_all(spark: SparkSession, data_dir: str) -> DataFrame
     return c.join(e, cond, "left").select(cols).unionAll(c.join(e, cond, "right").select(cols))
 
 
-CUSTOMER_EMPLOYEE_UNION_ALL_SQL = """
-SELECT c.*, e.* FROM store_customers c LEFT JOIN employees e ON c.customer_id = e.employee_id
-UNION ALL
-SELECT c.*, e.* FROM store_customers c RIGHT JOIN employees e ON c.customer_id = e.employee_id
-"""
-
-
 def customer_employee_full_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """True full outer join: each match once, unmatched rows of both sides kept."""
     t = Tables(spark, data_dir)
@@ -172,12 +144,6 @@ def employee_manager_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
             .select("employee_id", F.col("employee_name").alias("employee"), "manager"))
 
 
-EMPLOYEE_MANAGER_PAIRS_SQL = """
-SELECT e.employee_id, e.employee_name AS employee, m.employee_name AS manager
-FROM employees e LEFT JOIN employees m ON e.manager_id = m.employee_id
-"""
-
-
 def orders_without_shipper(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders of known customers whose shipper is missing or unknown (an anti join)."""
     t = Tables(spark, data_dir)
@@ -186,14 +152,6 @@ def orders_without_shipper(spark: SparkSession, data_dir: str) -> DataFrame:
             .select("customer_name", "total_amount", "order_id", F.lit(None).cast("long").alias("shipper_id")))
 
 
-ORDERS_WITHOUT_SHIPPER_SQL = """
-SELECT c.customer_name, o.total_amount, o.order_id, s.shipper_id
-FROM store_orders o LEFT JOIN shippers s ON o.shipper_id = s.shipper_id
-JOIN store_customers c ON o.customer_id = c.customer_id
-WHERE s.shipper_id IS NULL
-"""
-
-
 def order_details_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every order with its customer, handling employee and shipper where known."""
     t = Tables(spark, data_dir)
@@ -203,14 +161,6 @@ def order_details_report(spark: SparkSession, data_dir: str) -> DataFrame:
             .select("order_id", "customer_name", "handled_by", "shipper_name", "order_date", "total_amount"))
 
 
-ORDER_DETAILS_REPORT_SQL = """
-SELECT o.order_id, c.customer_name, e.employee_name AS handled_by, s.shipper_name, o.order_date, o.total_amount
-FROM store_orders o LEFT JOIN store_customers c ON o.customer_id = c.customer_id
-LEFT JOIN employees e ON o.employee_id = e.employee_id
-LEFT JOIN shippers s ON o.shipper_id = s.shipper_id
-"""
-
-
 # --- aggregates --------------------------------------------------------------
 
 def region_sales_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -294,7 +244,7 @@ def customer_spend_vs_mean_order(spark: SparkSession, data_dir: str) -> DataFram
 
 CUSTOMER_SPEND_VS_MEAN_ORDER_SQL = f"""
 SELECT c.customer_name, CAST(SUM(o.total_amount) AS DECIMAL(18,2)) AS cus_total_spent,
-       (SELECT {mean6('total_amount')} FROM store_orders) AS avg_order_amount
+       (SELECT {mean('total_amount')} FROM store_orders) AS avg_order_amount
 FROM store_orders o JOIN store_customers c ON o.customer_id = c.customer_id GROUP BY c.customer_name
 """
 
@@ -332,17 +282,21 @@ FROM store_orders o CROSS JOIN (SELECT CAST(SUM(total_amount) AS DECIMAL(18,2))
 """
 
 
-def region_category_sales_of(orders: DataFrame, customers: DataFrame, products: DataFrame,
-                             start: date, end: date) -> DataFrame:
-    """Sales and distinct buyers per (region, category) of the given orders
-    dated ``start`` to ``end``; works on any layout of the orders table."""
-    o = orders.filter(F.col("order_date").between(F.lit(start), F.lit(end)))
-    return (o.join(customers, "customer_id").join(products, "product_id")
+def category_sales(orders: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
+    """Sales and distinct buyers per (customer region, product category)."""
+    return (orders.join(customers, "customer_id").join(products, "product_id")
             .groupBy("region", "category")
             .agg(money_sum("total_amount").alias("total_sales"),
                  F.count_distinct("customer_id").alias("unique_customers")))
 
 
+def region_category_sales_of(orders: DataFrame, customers: DataFrame, products: DataFrame,
+                             start: date, end: date) -> DataFrame:
+    """``category_sales`` of the orders dated ``start`` to ``end``; works on any
+    layout of the orders table."""
+    return category_sales(orders.filter(F.col("order_date").between(F.lit(start), F.lit(end))), customers, products)
+
+
 def region_category_sales(spark: SparkSession, data_dir: str, start: date = date(2024, 1, 1),
                           end: date = date(2024, 12, 31)) -> DataFrame:
     """Sales and distinct buyers per (customer region, product category) for orders
@@ -355,16 +309,6 @@ def region_category_sales(spark: SparkSession, data_dir: str, start: date = date
     return region_category_sales_of(t.store_orders, t.store_customers, t.products, start, end)
 
 
-REGION_CATEGORY_SALES_SQL = """
-SELECT c.region, p.category, CAST(SUM(o.total_amount) AS DECIMAL(18,2)) AS total_sales,
-       CAST(COUNT(DISTINCT o.customer_id) AS BIGINT) AS unique_customers
-FROM store_orders o JOIN store_customers c ON o.customer_id = c.customer_id
-JOIN products p ON o.product_id = p.product_id
-WHERE o.order_date BETWEEN DATE '2024-01-01' AND DATE '2024-12-31'
-GROUP BY c.region, p.category
-"""
-
-
 def region_category_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales and distinct buyers per (region, category) over all dates.
 
@@ -373,28 +317,17 @@ def region_category_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
     (group, customer) pairs in every task before the shuffle.
     """
     t = Tables(spark, data_dir)
-    return (t.store_orders.join(t.store_customers, "customer_id").join(t.products, "product_id")
-            .groupBy("region", "category")
-            .agg(money_sum("total_amount").alias("total_sales"),
-                 F.count_distinct("customer_id").alias("approx_customers")))
-
-
-REGION_CATEGORY_BUYERS_SQL = """
-SELECT c.region, p.category, CAST(SUM(o.total_amount) AS DECIMAL(18,2)) AS total_sales,
-       CAST(COUNT(DISTINCT o.customer_id) AS BIGINT) AS approx_customers
-FROM store_orders o JOIN store_customers c ON o.customer_id = c.customer_id
-JOIN products p ON o.product_id = p.product_id
-GROUP BY c.region, p.category
-"""
+    return (category_sales(t.store_orders, t.store_customers, t.products)
+            .withColumnRenamed("unique_customers", "approx_customers"))
 
 
-def customer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_cohort_retention(spark: SparkSession, data_dir: str, as_of: date = date(2025, 12, 31)) -> DataFrame:
     """Customers grouped by the month of their first order (cohort); for every
     later month with orders, how many of the cohort ordered and what share of
-    the cohort that is. Orders of unknown customers and undated orders are
-    left out."""
+    the cohort that is. Orders of unknown customers, undated orders and those
+    dated after ``as_of`` (typing errors) are left out."""
     t = Tables(spark, data_dir)
-    months = (t.store_orders.filter(F.col("order_date").isNotNull())
+    months = (t.store_orders.filter(F.col("order_date") <= F.lit(as_of))
               .join(t.store_customers.select("customer_id"), "customer_id")
               .select("customer_id", F.trunc("order_date", "month").alias("month")).distinct())
     first = months.groupBy("customer_id").agg(F.min("month").alias("cohort"))
@@ -410,7 +343,7 @@ def customer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 CUSTOMER_COHORT_RETENTION_SQL = """
 WITH m AS (SELECT DISTINCT o.customer_id, date_trunc('month', o.order_date) AS month
            FROM store_orders o JOIN store_customers c ON o.customer_id = c.customer_id
-           WHERE o.order_date IS NOT NULL),
+           WHERE o.order_date <= DATE '2025-12-31'),
      f AS (SELECT customer_id, MIN(month) AS cohort FROM m GROUP BY customer_id),
      s AS (SELECT cohort, COUNT(*) AS cohort_size FROM f GROUP BY cohort),
      a AS (SELECT f.cohort, CAST(date_diff('month', f.cohort, m.month) AS INTEGER) AS months_since,

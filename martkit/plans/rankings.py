@@ -17,7 +17,7 @@ from martkit.functions.money import line_total, money_sum, percent_change
 from martkit.operators.numbering import number_rows, rank_rows
 from martkit.operators.ranking import top_k, top_n_per_group
 from martkit.operators.windows import moving_average, previous_value, running_total
-from martkit.plans.sql_fragments import mean6_window, percent_change2
+from martkit.plans.sql_fragments import mean_window, percent_change2
 from martkit.sources.tables import Tables
 
 
@@ -179,7 +179,7 @@ WITH m AS (SELECT p.product_name, strftime(o.order_date, '%Y-%m-01') AS month,
            FROM store_orders o JOIN products p ON o.product_id = p.product_id
            WHERE o.order_date IS NOT NULL GROUP BY p.product_name, 2)
 SELECT product_name, month, monthly_revenue,
-       {mean6_window('monthly_revenue', 'PARTITION BY product_name ORDER BY month ROWS BETWEEN 2 PRECEDING AND CURRENT ROW')} AS moving_avg_3m
+       {mean_window('monthly_revenue', 'PARTITION BY product_name ORDER BY month ROWS BETWEEN 2 PRECEDING AND CURRENT ROW')} AS moving_avg_3m
 FROM m
 """
 

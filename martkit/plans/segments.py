@@ -4,6 +4,8 @@ whose category is missing."""
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.clustering import KMeans
@@ -14,24 +16,23 @@ from pyspark.sql import functions as F
 from martkit.sources.tables import Tables
 
 
-def rfm_features(t: Tables) -> DataFrame:
-    """Per customer: days since the last order (to the newest order date of the
-    data), number of orders and total amount; customers without orders are left out."""
-    o = t.store_orders.filter(F.col("order_date").isNotNull())
-    asof = o.agg(F.max("order_date").alias("_asof"))
-    per = (o.join(t.store_customers.select("customer_id"), "customer_id")
-           .groupBy("customer_id")
-           .agg(F.max("order_date").alias("_last"), F.count(F.lit(1)).alias("frequency"),
-                F.coalesce(F.sum("total_amount"), F.lit(0)).cast("double").alias("monetary")))
-    return (per.crossJoin(F.broadcast(asof))
-            .select("customer_id", F.datediff("_asof", "_last").alias("recency_days"), "frequency", "monetary"))
+def rfm_features(t: Tables, as_of: date) -> DataFrame:
+    """Per customer: days from the last order to ``as_of``, number of orders and total
+    amount. Orders dated later (typing errors) or undated do not count, and
+    customers without orders are left out."""
+    o = t.store_orders.filter(F.col("order_date") <= F.lit(as_of))
+    return (o.join(t.store_customers.select("customer_id"), "customer_id")
+            .groupBy("customer_id")
+            .agg(F.datediff(F.lit(as_of), F.max("order_date")).alias("recency_days"), F.count(F.lit(1)).alias("frequency"),
+                 F.coalesce(F.sum("total_amount"), F.lit(0)).cast("double").alias("monetary")))
 
 
-def customer_value_segments(spark: SparkSession, data_dir: str, k: int = 4, seed: int = 7) -> DataFrame:
+def customer_value_segments(spark: SparkSession, data_dir: str, k: int = 4, seed: int = 7,
+                            as_of: date = date(2025, 12, 31)) -> DataFrame:
     """Cluster customers into ``k`` value segments with k-means on standardised
     log recency, log frequency and log amount. Segment 1 has the highest mean
     amount, k the lowest."""
-    rfm = rfm_features(Tables(spark, data_dir))
+    rfm = rfm_features(Tables(spark, data_dir), as_of)
     feats = rfm.select("*", F.log1p("recency_days").alias("_r"), F.log1p("frequency").alias("_f"),
                        F.log1p(F.greatest("monetary", F.lit(0.0))).alias("_m"))
     model = Pipeline(stages=[

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martkit.functions.money import cents, exact_mean_double, line_total, money_sum
-from martkit.plans.sql_fragments import mean6
+from martkit.plans.sql_fragments import mean
 from martkit.sources.tables import Tables
 
 
@@ -31,7 +31,7 @@ def sales_overall_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 SALES_OVERALL_SUMMARY_SQL = f"""
 SELECT CAST(SUM(quantity * price) AS DECIMAL(18,2)) AS total_sales,
-       {mean6('price')} AS avg_price,
+       {mean('price')} AS avg_price,
        MAX(price) AS max_price, MIN(price) AS min_price,
        CAST(COUNT(*) AS BIGINT) AS row_count,
        CAST(COUNT(DISTINCT product_name) AS BIGINT) AS unique_products
@@ -47,7 +47,7 @@ def product_average_price(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 PRODUCT_AVERAGE_PRICE_SQL = f"""
-SELECT product_name, {mean6('price')} AS avg_price FROM stg_orders GROUP BY product_name
+SELECT product_name, {mean('price')} AS avg_price FROM stg_orders GROUP BY product_name
 """
 
 
@@ -60,7 +60,7 @@ def daily_average_line_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 DAILY_AVERAGE_LINE_REVENUE_SQL = f"""
-SELECT order_date, {mean6('quantity * price')} AS avg_revenue FROM stg_orders GROUP BY order_date
+SELECT order_date, {mean('quantity * price')} AS avg_revenue FROM stg_orders GROUP BY order_date
 """
 
 

@@ -6,20 +6,15 @@ zero, exactly as the Spark side does.
 """
 
 
-def mean6(expr: str) -> str:
-    """Exact mean of a two-place decimal expression, rounded to 6 places, as DOUBLE."""
-    s = f"SUM(CAST(({expr}) * 100 AS HUGEINT))"
-    c = f"COUNT({expr})"
-    return (f"(CASE WHEN {c} = 0 THEN NULL ELSE CAST(sign({s}) * ((2 * abs({s}) * 10000 + {c}) "
-            f"// (2 * {c})) AS DOUBLE) / 1000000 END)")
+def mean(expr: str) -> str:
+    """Mean of a two-place decimal expression, from its exact sum, as DOUBLE."""
+    return f"(CAST(SUM(CAST(({expr}) * 100 AS HUGEINT)) AS DOUBLE) / NULLIF(COUNT({expr}) * 100, 0))"
 
 
-def mean6_window(expr: str, window: str) -> str:
-    """``mean6`` over a window: ``window`` is the text inside OVER (...)."""
+def mean_window(expr: str, window: str) -> str:
+    """``mean`` over a window: ``window`` is the text inside OVER (...)."""
     s = f"SUM(CAST(({expr}) * 100 AS HUGEINT)) OVER ({window})"
-    c = f"COUNT({expr}) OVER ({window})"
-    return (f"(CASE WHEN {c} = 0 THEN NULL ELSE CAST(sign({s}) * ((2 * abs({s}) * 10000 + {c}) "
-            f"// (2 * {c})) AS DOUBLE) / 1000000 END)")
+    return f"(CAST({s} AS DOUBLE) / NULLIF(COUNT({expr}) OVER ({window}) * 100, 0))"
 
 
 def percent_change2(cur: str, prev: str) -> str:

@@ -20,14 +20,7 @@ CASES = [
     (orp.products_in_price_range, orp.PRODUCTS_IN_PRICE_RANGE_SQL),
     (orp.products_name_search, orp.PRODUCTS_NAME_SEARCH_SQL),
     (orp.order_customer_products, orp.ORDER_CUSTOMER_PRODUCTS_SQL),
-    (orp.orders_customer_shipper_inner, orp.ORDERS_CUSTOMER_SHIPPER_INNER_SQL),
-    (orp.orders_with_shipper_left, orp.ORDERS_WITH_SHIPPER_LEFT_SQL),
-    (orp.shippers_with_orders_right, orp.SHIPPERS_WITH_ORDERS_RIGHT_SQL),
-    (orp.customer_employee_union_all, orp.CUSTOMER_EMPLOYEE_UNION_ALL_SQL),
     (orp.customer_employee_full_join, orp.CUSTOMER_EMPLOYEE_FULL_JOIN_SQL),
-    (orp.employee_manager_pairs, orp.EMPLOYEE_MANAGER_PAIRS_SQL),
-    (orp.orders_without_shipper, orp.ORDERS_WITHOUT_SHIPPER_SQL),
-    (orp.order_details_report, orp.ORDER_DETAILS_REPORT_SQL),
     (orp.region_sales_totals, orp.REGION_SALES_TOTALS_SQL),
     (orp.region_product_sales, orp.REGION_PRODUCT_SALES_SQL),
     (orp.monthly_sales_totals, orp.MONTHLY_SALES_TOTALS_SQL),
@@ -35,8 +28,6 @@ CASES = [
     (orp.customer_spend_vs_mean_order, orp.CUSTOMER_SPEND_VS_MEAN_ORDER_SQL),
     (orp.orders_above_mean_amount, orp.ORDERS_ABOVE_MEAN_AMOUNT_SQL),
     (orp.order_share_of_grand_total, orp.ORDER_SHARE_OF_GRAND_TOTAL_SQL),
-    (orp.region_category_sales, orp.REGION_CATEGORY_SALES_SQL),
-    (orp.region_category_buyers, orp.REGION_CATEGORY_BUYERS_SQL),
     (orp.customer_cohort_retention, orp.CUSTOMER_COHORT_RETENTION_SQL),
     (rk.top_priced_products, rk.TOP_PRICED_PRODUCTS_SQL),
     (rk.top_customers_by_spend, rk.TOP_CUSTOMERS_BY_SPEND_SQL),

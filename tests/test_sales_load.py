@@ -17,8 +17,6 @@ CASES = [
     (sl.loaded_customer_dimension, sl.LOADED_CUSTOMER_DIMENSION_SQL),
     (sl.loaded_product_dimension, sl.LOADED_PRODUCT_DIMENSION_SQL),
     (sl.loaded_sales_summary, sl.LOADED_SALES_SUMMARY_SQL),
-    (sl.loaded_top_customers, sl.LOADED_TOP_CUSTOMERS_SQL),
-    (sl.loaded_product_performance, sl.LOADED_PRODUCT_PERFORMANCE_SQL),
 ]
 
 

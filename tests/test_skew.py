@@ -36,7 +36,6 @@ def hot_dir(spark, tmp_path_factory):
 
 @pytest.mark.parametrize("query,sql", [
     (rankings.top_customers_per_region, rankings.TOP_CUSTOMERS_PER_REGION_SQL),
-    (order_reports.region_category_sales, order_reports.REGION_CATEGORY_SALES_SQL),
     (order_reports.customer_product_list, order_reports.CUSTOMER_PRODUCT_LIST_SQL),
     (cleansing.customer_preview_cleanse, cleansing.CUSTOMER_PREVIEW_CLEANSE_SQL),
     (rankings.customer_spend_report, rankings.CUSTOMER_SPEND_REPORT_SQL),

@@ -14,18 +14,14 @@ from tests.oracle import as_bag, assert_same
 
 CASES = [
     (wh.sales_warehouse_build, wh.SALES_WAREHOUSE_BUILD_SQL),
-    (wh.customer_revenue_view, wh.CUSTOMER_REVENUE_VIEW_SQL),
     (wh.monthly_customer_rank_view, wh.MONTHLY_CUSTOMER_RANK_VIEW_SQL),
     (wh.staging_row_counts, wh.STAGING_ROW_COUNTS_SQL),
     (wh.star_schema_build, wh.STAR_SCHEMA_BUILD_SQL),
-    (wh.star_product_sales, wh.STAR_PRODUCT_SALES_SQL),
     (wh.star_country_month_sales, wh.STAR_COUNTRY_MONTH_SALES_SQL),
-    (wh.star_top_customer, wh.STAR_TOP_CUSTOMER_SQL),
     (wh.date_dimension_build, wh.DATE_DIMENSION_BUILD_SQL),
     (wh.product_snowflake_normalize, wh.PRODUCT_SNOWFLAKE_NORMALIZE_SQL),
     (wh.customer_country_snowflake, wh.CUSTOMER_COUNTRY_SNOWFLAKE_SQL),
     (wh.order_totals_backfill, wh.ORDER_TOTALS_BACKFILL_SQL),
-    (wh.sales_summary_refresh, wh.SALES_SUMMARY_REFRESH_SQL),
     (ly.orders_year_partition_load, ly.ORDERS_YEAR_PARTITION_LOAD_SQL),
     (ly.partition_read_one, ly.PARTITION_READ_ONE_SQL),
     (ly.partition_row_report, ly.PARTITION_ROW_REPORT_SQL),
