@@ -1,23 +1,30 @@
-"""Passages repeated across documents: MinHash bands over paragraphs, exact Jaccard, components.
+"""Passages repeated across documents: near copies of paragraphs.
 
 A paragraph here is a run of words from one sentence start to the next, so that a passage pasted
-into the middle of another text is still cut at the same places. One MinHash value is a band:
-at a similarity of 0.8, four bands meet with a chance of 99.8 percent. Equal paragraphs are one
-class before candidates are drawn, and each colliding class is compared with the least of its bucket.
+into the middle of another text is still cut at the same places.
+
+Four single MinHash values tell which paragraphs may have a near copy; at a similarity of 0.8 they
+miss one in 600. These paragraphs are then put in buckets by bands of four values, which keep apart
+what merely shares common wording. In each bucket, all are compared with the least, then those that
+are still in different components with each other.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martkit.llm.components import connect
 from martkit.llm.shingles import mix, shingle_hashes, word_hashes
-from martkit.session import checkpoint_dir, join_path
+from martkit.session import checkpoint_dir, join_path, new_run_dir
 
-BANDS, WIDTH = 4, 5
+SINGLES, WIDTH = 4, 5
+# At a similarity of 0.8, 16 bands of four values miss one pair in 5,000.
+BANDS, ROWS = 16, 4
+BLOCK_CHARS = 500_000
+_NONE = np.uint64(2**64 - 1)
 
 
 def paragraph_starts(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
@@ -29,85 +36,165 @@ def paragraph_starts(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
     return np.flatnonzero(capital | stop)
 
 
-def _paragraphs(text: str | None, min_words: int):
-    """(word hashes, first word, byte offset) of each paragraph long enough."""
-    words, at = word_hashes(text)
-    if len(words) < min_words:
-        return
-    cuts = paragraph_starts(np.frombuffer(text.encode(), np.uint8), at)
-    ends = np.append(cuts[1:], len(words))
-    for a, b in zip(cuts[ends - cuts >= min_words].tolist(), ends[ends - cuts >= min_words].tolist()):
-        yield a, b, int(at[a])
+def _blocks(batches, *names: str):
+    """Columns of a few rows at a time, by length of text (the first column)."""
+    for batch in batches:
+        rows, size = [], 0
+        for row in zip(*(batch[c].to_pylist() for c in names)):
+            rows.append(row)
+            size += len(row[0])
+            if size >= BLOCK_CHARS:
+                yield list(zip(*rows))
+                rows, size = [], 0
+        if rows:
+            yield list(zip(*rows))
+
+
+class _Cut:
+    """Words, shingles and paragraphs of several texts, joined by line breaks."""
+
+    def __init__(self, texts, min_words: int):
+        joined = "\n".join(texts)
+        self.min_words = min_words
+        self.words, self.at = word_hashes(joined)
+        self.bytes = np.cumsum([0, *(len(t.encode()) + 1 for t in texts[:-1])])
+        self.first = np.searchsorted(self.at, self.bytes)
+        self.enough = len(self.words) >= max(min_words, WIDTH)
+        if self.enough:
+            self.shingles = shingle_hashes(self.words, WIDTH)
+            self.sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(mix(self.shingles + np.uint64(9)))))
+            self.starts = paragraph_starts(np.frombuffer(joined.encode(), np.uint8), self.at)
+
+    def spans(self, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """First and last word (exclusive) from each start to the next, where long enough."""
+        ends = np.append(starts[1:], len(self.words))
+        long = ends - starts >= self.min_words
+        return starts[long], ends[long]
+
+    def ids(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        return (self.sums[b - WIDTH + 1] - self.sums[a]).view(np.int64)
+
+
+def _passages(min_words: int):
+    def run(batches):
+        for texts, docs in _blocks(batches, "text", "doc_id"):
+            cut = _Cut(texts, min_words)
+            if not cut.enough:
+                continue
+            a, b = cut.spans(cut.starts)
+            keys = np.empty(0, np.uint64)
+            if len(a):
+                bounds = np.column_stack([a, b - WIDTH + 1]).ravel()
+                keys = np.column_stack([np.minimum.reduceat(np.append(mix(cut.shingles + np.uint64(k)), _NONE), bounds)[::2]
+                                        for k in range(1, SINGLES + 1)]).ravel()
+            ends = np.arange(len(a) + 1) * SINGLES
+            text = np.searchsorted(cut.bytes, cut.at[a], "right") - 1
+            yield pa.RecordBatch.from_arrays(
+                [*map(pa.array, (np.array(docs)[text], a - cut.first[text], cut.at[a] - cut.bytes[text], b - a, cut.ids(a, b))),
+                 pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(keys.view(np.int64)))],
+                ["doc_id", "first", "start", "words", "id", "keys"])
+    return run
 
 
-def _rows(min_words: int, sets: bool):
+def _sets(min_words: int):
+    """Shingle sets of the paragraphs whose ids are wanted, with their band keys."""
     def run(batches):
-        for batch in batches:
-            for at in range(0, batch.num_rows, 256):
-                cols = [[], [], [], [], []]
-                for doc, text in zip(*(batch.slice(at, 256)[c].to_pylist() for c in ("doc_id", "text"))):
-                    spans = list(_paragraphs(text, min_words))
-                    if not spans:
-                        continue
-                    words = word_hashes(text)[0]
-                    shingles = shingle_hashes(words, WIDTH)
-                    a, b, start = np.array(spans).T
-                    bounds = np.column_stack([a, b - WIDTH + 1]).ravel()
-                    padded = np.append(shingles, np.uint64(0))
-                    ids = np.add.reduceat(mix(padded + np.uint64(9)), bounds)[::2]
-                    if sets:
-                        cols[0].append(ids)
-                        cols[1].extend(np.unique(shingles[x:y - WIDTH + 1]).view(np.int64) for x, y in zip(a, b))
-                        continue
-                    keys = [np.minimum.reduceat(np.append(mix(shingles + np.uint64(k)), np.uint64(2**64 - 1)), bounds)[::2]
-                            for k in range(1, BANDS + 1)]
-                    for c, v in zip(cols, (np.full(len(a), doc), start, b - a, ids, np.column_stack(keys).ravel())):
-                        c.append(v)
-                join = lambda c: np.concatenate(c).view(np.int64) if c else np.empty(0, np.int64)
-                if sets:
-                    yield pa.RecordBatch.from_arrays([pa.array(join(cols[0])), pa.array(cols[1], pa.list_(pa.int64()))],
-                                                     ["id", "shingles"])
-                else:
-                    keys = pa.array(join(cols[4]))
-                    yield pa.RecordBatch.from_arrays(
-                        [*(pa.array(join(c)) for c in cols[:4]),
-                         pa.ListArray.from_arrays(pa.array(range(0, len(keys) + 1, BANDS), pa.int32()), keys)],
-                        ["doc_id", "start", "words", "id", "bands"])
+        for texts, wanted in _blocks(batches, "text", "wanted"):
+            cut = _Cut(texts, min_words)
+            if not cut.enough:
+                continue
+            a, b = cut.spans(cut.starts)
+            ids, at = np.unique(cut.ids(a, b), return_index=True)
+            here = np.isin(ids, np.concatenate([np.array(w, np.int64) for w in wanted]))
+            ids, at = ids[here], at[here]
+            if not len(ids):
+                continue
+            sets = [np.unique(cut.shingles[x:y - WIDTH + 1]) for x, y in zip(a[at], b[at])]
+            sizes = np.array([len(s) for s in sets])
+            every, begin = np.concatenate(sets), np.cumsum(sizes) - sizes
+            bands = []
+            for band in range(BANDS):
+                key = np.full(len(sets), band, np.uint64)
+                for row in range(ROWS):
+                    salt = np.uint64(100 + band * ROWS + row)
+                    key = mix(key * np.uint64(31) + np.minimum.reduceat(mix(every + salt), begin))
+                bands.append(key.view(np.int64))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(ids), pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64())),
+                 pa.array(list(np.column_stack(bands)), pa.list_(pa.int64()))], ["id", "shingles", "bands"])
     return run
 
 
+def _near_links(sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) that join all paragraphs which are near copies, directly or through others."""
+    members = sets.select("id", F.size("shingles").alias("n"), F.explode("bands").alias("key"))
+    shared = (members.groupBy("key").agg(F.min("id").alias("a"), F.max("id").alias("z"), F.min_by("n", "id").alias("m"))
+              .where("a < z").drop("z"))
+    members = members.join(shared, "key").checkpoint()
+    alike = f"100 * least(m, n) >= {percent} * greatest(m, n)"
+
+    def confirmed(pairs: DataFrame) -> DataFrame:
+        both = (pairs.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("x")), "a")
+                .join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("y")), "b"))
+        common = F.size(F.array_intersect("x", "y"))
+        return both.where(100 * common >= percent * (F.size("x") + F.size("y") - common)).select("a", "b").checkpoint()
+
+    stars = members.where("id != a").where(alike).select("a", F.col("id").alias("b")).distinct().checkpoint()
+    links = confirmed(stars)
+    placed = (members.select("key", "id", "n").join(connect(links), "id", "left")
+              .withColumn("component", F.coalesce("component", "id")))
+    mixed = placed.groupBy("key").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).where("lo < hi")
+    rest = placed.join(mixed.select("key"), "key", "left_semi").checkpoint()
+    other = rest.select("key", F.col("id").alias("b"), F.col("n").alias("m"), F.col("component").alias("other"))
+    apart = (rest.withColumnRenamed("id", "a").join(other, "key").where("a < b and component != other").where(alike)
+             .select("a", "b").distinct().join(stars, ["a", "b"], "left_anti"))
+    return links.union(confirmed(apart))
+
+
+def _covered(passages: Column) -> Column:
+    """Number of words in passages sorted by place, which may overlap."""
+    zero = F.lit(0).cast("long")
+    end = lambda x: x["first"] + x["words"]
+    return F.aggregate(passages, F.struct(zero.alias("reach"), zero.alias("total")), lambda s, x: F.struct(
+        F.greatest(s["reach"], end(x)).alias("reach"),
+        (s["total"] + F.greatest(zero, end(x) - F.greatest(s["reach"], x["first"]))).alias("total")), lambda s: s["total"])
+
+
 def repeated_passages(docs: DataFrame, min_words: int = 8, percent: int = 80, min_total: int = 20) -> DataFrame:
     """(doc_id, repeated_words, removable_words, passages) for documents that share passages.
 
     Paragraphs of ``min_words`` or more whose five-word shingles have a Jaccard similarity of
-    ``percent`` or more are linked; a cluster over several documents stays in its least doc_id.
-    Documents with fewer than ``min_total`` repeated words are left out, as are rows without id.
-    ``passages`` lists byte offset, word count, cluster and whether the copy is to be removed.
+    ``percent`` or more are linked; a cluster over several documents stays in its least doc_id. Documents with fewer
+    than ``min_total`` repeated words are left out, as are rows without id. ``passages`` lists byte
+    offset, word count, cluster and whether the copy is to be removed.
     """
-    checkpoint_dir(docs.sparkSession)
+    spark = docs.sparkSession
+    checkpoint_dir(spark)
     texts = docs.select("doc_id", "text").where("doc_id is not null and text is not null")
-    found = texts.mapInArrow(_rows(min_words, False),
-                             "doc_id long, start long, words long, id long, bands array<long>").checkpoint()
-    classes = found.select("id", F.explode("bands").alias("key"))
-    shared = classes.groupBy("key").agg(F.min("id").alias("a"), F.max("id").alias("z")).where("a < z").drop("z")
-    pairs = (classes.join(shared, "key").where("id != a").select("a", F.col("id").alias("b")).distinct().checkpoint())
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    wanted = found.join(ids, "id", "left_semi").select("doc_id").distinct()
-    sets = (texts.join(wanted, "doc_id", "left_semi").mapInArrow(_rows(min_words, True), "id long, shingles array<long>")
-            .join(ids, "id", "left_semi").groupBy("id").agg(F.first("shingles").alias("shingles")).checkpoint())
-    both = (pairs.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("x")), "a")
-            .join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("y")), "b"))
-    common = F.size(F.array_intersect("x", "y"))
-    links = both.where(100 * common >= percent * (F.size("x") + F.size("y") - common)).select("a", "b")
-    placed = (found.drop("bands").join(connect(links), "id", "left")
-              .withColumn("cluster", F.coalesce("component", "id")).drop("id", "component"))
-    clusters = (placed.groupBy("cluster").agg(F.min("doc_id").alias("keeper"), F.max("doc_id").alias("last"))
+    # Parquet takes a third of the space of a checkpoint here.
+    store = new_run_dir(spark, "repeated_passages")
+    texts.mapInArrow(_passages(min_words), "doc_id long, first long, start long, words long, id long, keys array<long>").write.parquet(store)
+    found = spark.read.schema("doc_id long, first long, start long, words long, id long, keys array<long>").parquet(store)
+    classes = found.select("id", F.explode("keys").alias("key"))
+    shared = classes.groupBy("key").agg(F.min("id").alias("a"), F.max("id").alias("z")).where("a < z").select("key")
+    ids = classes.join(shared, "key", "left_semi").select("id").distinct()
+    wanted = (found.where(F.size("keys") > 0).join(ids, "id", "left_semi").groupBy("id").agg(F.min("doc_id").alias("doc_id"))
+              .groupBy("doc_id").agg(F.collect_list("id").alias("wanted")))
+    sets = (texts.join(wanted, "doc_id").select("text", "wanted")
+            .mapInArrow(_sets(min_words), "id long, shingles array<long>, bands array<long>").dropDuplicates(["id"]).checkpoint())
+    known = (found.groupBy("id").agg(F.min("doc_id").alias("lo"), F.max("doc_id").alias("hi"))
+             .join(connect(_near_links(sets, percent)), "id", "left")
+             .where("lo < hi or component is not null").withColumn("cluster", F.coalesce("component", "id")).checkpoint())
+    clusters = (known.groupBy("cluster").agg(F.min("lo").alias("keeper"), F.max("hi").alias("last"))
                 .where("keeper < last").drop("last"))
-    hits = placed.join(clusters, "cluster").withColumn("removable", F.col("doc_id") != F.col("keeper"))
-    return (hits.groupBy("doc_id")
-            .agg(F.sum("words").alias("repeated_words"), F.sum(F.when(F.col("removable"), F.col("words")).otherwise(0))
-                 .alias("removable_words"), F.sort_array(F.collect_list(F.struct("start", "words", "cluster", "removable")))
-                 .alias("passages")).where(F.col("repeated_words") >= min_total))
+    hits = (found.drop("keys").join(known.join(clusters, "cluster").select("id", "cluster", "keeper"), "id")
+            .withColumn("removable", F.col("doc_id") != F.col("keeper")))
+    places = F.sort_array(F.collect_list(F.struct("start", "words", "cluster", "removable", "first")))
+    shown = F.transform("places", lambda x: F.struct(*(x[c].alias(c) for c in ("start", "words", "cluster", "removable"))))
+    return (hits.groupBy("doc_id").agg(places.alias("places"))
+            .select("doc_id", _covered(F.col("places")).alias("repeated_words"),
+                    _covered(F.filter("places", lambda x: x["removable"])).alias("removable_words"), shown.alias("passages"))
+            .where(F.col("repeated_words") >= min_total))
 
 
 def document_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:

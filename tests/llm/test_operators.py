@@ -8,7 +8,7 @@ import os
 import numpy as np
 import tiktoken
 
-from martkit.llm import byte_pairs, decontamination, near_duplicates, quotations, repeated_lines, vector_search, web_archive
+from martkit.llm import byte_pairs, decontamination, near_duplicates, quotations, repeated_lines, repeated_passages, vector_search, web_archive
 
 DOCS = "doc_id long, text string, keep string"
 WORDS = " ".join(f"w{i}" for i in range(60))
@@ -88,3 +88,13 @@ def test_odd_messages_keep_their_rows(spark):
         (1, 0, None, 0, 0, "Hello"), (None, 2, None, 2, 0, ""), (1, None, None, None, 0, "Yes"), (1, 3, 0, 0, 1, ""),
         (2, 0, None, 0, 0, "Hello")}
     assert len(got) == 5
+
+
+def test_near_copies_are_linked_behind_common_wording(spark):
+    common = " ".join(f"c{i}" for i in range(20))
+    rows = [(2 * n + k, f"{common} " + " ".join(f"p{n}w{i}" for i in range(19)) + f" end{k}", None) for n in range(60) for k in (0, 1)]
+    got = repeated_passages.repeated_passages(spark.createDataFrame(rows, DOCS)).collect()
+    whole = {r.doc_id: {p.cluster for p in r.passages if p.words == 40} for r in got}
+    assert all(whole.get(2 * n) and whole[2 * n] == whole.get(2 * n + 1) for n in range(60))
+    assert len(set().union(*whole.values())) == 60
+    assert all(r.repeated_words == 40 for r in got)
