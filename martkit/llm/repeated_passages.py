@@ -1,7 +1,9 @@
-"""Passages repeated across documents: near copies of paragraphs.
+"""Passages repeated across documents: near copies of paragraphs, and equal pieces of any text.
 
 A paragraph here is a run of words from one sentence start to the next, so that a passage pasted
-into the middle of another text is still cut at the same places.
+into the middle of another text is still cut at the same places. Besides, each text is cut whole
+into short pieces at places chosen by the hashes of its words, so that text without sentences, in
+capitals or full of names is searched too; pieces count only when they are equal.
 
 Four single MinHash values tell which paragraphs may have a near copy; at a similarity of 0.8 they
 miss one in 600. These paragraphs are then put in buckets by bands of four values, which keep apart
@@ -36,6 +38,35 @@ def paragraph_starts(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
     return np.flatnonzero(capital | stop)
 
 
+def _least_around(values: np.ndarray, reach: int) -> np.ndarray:
+    """Least value within ``reach`` places of each place."""
+    edge = np.full(reach, _NONE)
+    out, span = np.concatenate((edge, values, edge)), 1
+    while 2 * span <= 2 * reach + 1:
+        out, span = np.minimum(out[:-span], out[span:]), 2 * span
+    rest = 2 * reach + 1 - span
+    return np.minimum(out[:-rest], out[rest:]) if rest else out
+
+
+def piece_starts(words: np.ndarray, paragraphs: np.ndarray, texts: np.ndarray, least: int) -> np.ndarray:
+    """Cuts at least ``least`` and under twice as many words apart, the same wherever a passage stands.
+
+    The start of each text is a cut. Of the other words, the one with the least hash goes first and
+    rules out its neighbours; starts of paragraphs go before all others.
+    """
+    rank = mix(words * np.uint64(3) + np.append(words[1:], np.uint64(0))) >> np.uint64(17) << np.uint64(16)
+    rank |= mix(np.arange(len(words), dtype=np.uint64)) >> np.uint64(48)  # for equal word pairs
+    rank |= np.uint64(1 << 63)
+    rank[paragraphs] &= np.uint64((1 << 63) - 1)
+    around, chosen, picked = np.arange(1 - least, least), np.zeros(len(words), bool), texts
+    rank[-least + 1:] = _NONE
+    while len(picked):
+        chosen[picked] = True
+        rank[np.clip(picked[:, None] + around, 0, len(words) - 1)] = _NONE
+        picked = np.flatnonzero((rank == _least_around(rank, least - 1)) & (rank != _NONE))
+    return np.flatnonzero(chosen)
+
+
 def _blocks(batches, *names: str):
     """Columns of a few rows at a time, by length of text (the first column)."""
     for batch in batches:
@@ -82,12 +113,16 @@ def _passages(min_words: int):
             if not cut.enough:
                 continue
             a, b = cut.spans(cut.starts)
+            begins = np.unique(cut.first[cut.first < len(cut.words)])
+            c, d = cut.spans(piece_starts(cut.words, cut.starts, begins, min_words))
+            new = ~np.isin(c * len(cut.words) + d, a * len(cut.words) + b)
             keys = np.empty(0, np.uint64)
             if len(a):
                 bounds = np.column_stack([a, b - WIDTH + 1]).ravel()
                 keys = np.column_stack([np.minimum.reduceat(np.append(mix(cut.shingles + np.uint64(k)), _NONE), bounds)[::2]
                                         for k in range(1, SINGLES + 1)]).ravel()
-            ends = np.arange(len(a) + 1) * SINGLES
+            ends = np.concatenate((np.arange(len(a) + 1) * SINGLES, np.full(new.sum(), len(keys))))
+            a, b = np.concatenate((a, c[new])), np.concatenate((b, d[new]))
             text = np.searchsorted(cut.bytes, cut.at[a], "right") - 1
             yield pa.RecordBatch.from_arrays(
                 [*map(pa.array, (np.array(docs)[text], a - cut.first[text], cut.at[a] - cut.bytes[text], b - a, cut.ids(a, b))),
@@ -164,9 +199,11 @@ def repeated_passages(docs: DataFrame, min_words: int = 8, percent: int = 80, mi
     """(doc_id, repeated_words, removable_words, passages) for documents that share passages.
 
     Paragraphs of ``min_words`` or more whose five-word shingles have a Jaccard similarity of
-    ``percent`` or more are linked; a cluster over several documents stays in its least doc_id. Documents with fewer
+    ``percent`` or more are linked, and so are equal pieces of any text, of ``min_words`` to twice
+    as many words; a cluster over several documents stays in its least doc_id. Documents with fewer
     than ``min_total`` repeated words are left out, as are rows without id. ``passages`` lists byte
-    offset, word count, cluster and whether the copy is to be removed.
+    offset, word count, cluster and whether the copy is to be removed; pieces may overlap paragraphs,
+    and their words count once.
     """
     spark = docs.sparkSession
     checkpoint_dir(spark)

@@ -98,3 +98,11 @@ def test_near_copies_are_linked_behind_common_wording(spark):
     assert all(whole.get(2 * n) and whole[2 * n] == whole.get(2 * n + 1) for n in range(60))
     assert len(set().union(*whole.values())) == 60
     assert all(r.repeated_words == 40 for r in got)
+
+
+def test_passages_in_capitals_are_found(spark):
+    passage = " ".join(f"WORD{i * i}" for i in range(50))
+    rows = [(n, " ".join(f"Own{n}x{i}" for i in range(9 + n)) + f" {passage} " + " ".join(f"Last{n}x{i}" for i in range(9)), None) for n in (1, 2)]
+    got = {r.doc_id: r for r in repeated_passages.repeated_passages(spark.createDataFrame(rows, DOCS)).collect()}
+    assert set(got) == {1, 2}
+    assert 20 <= got[2].repeated_words == got[2].removable_words <= 50 and got[1].removable_words == 0
