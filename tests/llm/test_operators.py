@@ -8,7 +8,7 @@ import os
 import numpy as np
 import tiktoken
 
-from martkit.llm import byte_pairs, decontamination, near_duplicates, quotations, repeated_lines, repeated_passages, vector_search, web_archive
+from martkit.llm import byte_pairs, decontamination, licences, near_duplicates, quotations, repeated_lines, repeated_passages, vector_search, web_archive
 
 DOCS = "doc_id long, text string, keep string"
 WORDS = " ".join(f"w{i}" for i in range(60))
@@ -106,3 +106,19 @@ def test_passages_in_capitals_are_found(spark):
     got = {r.doc_id: r for r in repeated_passages.repeated_passages(spark.createDataFrame(rows, DOCS)).collect()}
     assert set(got) == {1, 2}
     assert 20 <= got[2].repeated_words == got[2].removable_words <= 50 and got[1].removable_words == 0
+
+
+def test_full_notices_name_their_family(spark):
+    # Made-up copyright lines before the usual notices, each in one paragraph.
+    notices = [
+        ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation "
+                "files (the \"Software\"), to deal in the Software without restriction, including without limitation the rights to use, copy, "
+                "modify, merge, publish, distribute, sublicense, and/or sell copies of the Software."),
+        ("Apache-2.0", "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with "
+                       "the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0"),
+        ("GPL", "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License as "
+                "published by the Free Software Foundation; either version 2 of the License, or (at your option) any later version.")]
+    rows = [(i, f"Copyright 2020 Example Authors. {text}", None) for i, (_, text) in enumerate(notices)]
+    rows += [(i, " ".join(f"plain{i * j % 97}" for j in range(1, 30)), None) for i in range(10, 210)]
+    got = licences.licence_scan(spark.createDataFrame(rows, DOCS)).collect()
+    assert {r.doc_id: r.family for r in got} == {i: family for i, (family, _) in enumerate(notices)}
