@@ -1,7 +1,8 @@
 """Reply threads from quoted mail: quotes are linked to the messages they repeat, then removed.
 
-The lines of each quote level are joined, normalised and hashed. The nearest level that another
-message of the conversation wrote names its parent.
+The lines and paragraphs of each quote level are normalised and hashed, so that a quote may leave
+out parts of a message. The nearest level with words of another message of the conversation names
+the parent: the message that wrote most of them.
 """
 
 from __future__ import annotations
@@ -32,29 +33,43 @@ def passage(lines: Column, level: Column) -> Column:
     return F.btrim(F.array_join(F.transform(own, lambda x: x["body"]), "\n"), F.lit(" \n"))
 
 
-def _digest(text: Column) -> Column:
-    """Hash of a passage without regard to case and white space, null for an empty one."""
-    return F.when(text != "", F.xxhash64(F.lower(F.trim(F.regexp_replace(text, r"\s+", " ")))))
+def _parts(text: Column) -> Column:
+    """Array of (digest, size) of a passage, its paragraphs, lines and pairs of lines, without regard to case and white space."""
+    def tidy(pieces: Column) -> Column:
+        return F.filter(F.transform(pieces, lambda x: F.lower(F.trim(F.regexp_replace(x, r"\s+", " ")))), lambda x: x != "")
+
+    def joined(lines: Column) -> Column:
+        last = F.greatest(F.size(lines) - 1, F.lit(0))
+        pairs = F.zip_with(F.slice(lines, 1, last), F.slice(lines, 2, last), lambda a, b: F.concat(a, F.lit(" "), b))
+        return F.concat(lines, pairs, F.array(F.array_join(lines, " ")))
+
+    # One-element arrays give a name to what is used twice, so that it is computed once.
+    found = F.flatten(F.transform(F.array(text), lambda t: F.concat(
+        F.flatten(F.transform(F.array(tidy(F.split(t, "\n"))), joined)), tidy(F.split(t, r"\n\s*\n")))))
+    return F.transform(F.filter(F.array_distinct(found), lambda x: x != ""),
+                       lambda x: F.struct(F.xxhash64(x).alias("digest"), F.length(x).alias("size")))
 
 
 def reply_threads(messages: DataFrame) -> DataFrame:
     """(conv_id, turn, reply_to, root_turn, depth, role, text) for ``messages`` (conv_id, turn, role, text).
 
-    ``reply_to`` is the turn of the earliest message whose own words are quoted, null if there is
-    none before. Sorting by root_turn, depth and turn gives reply order. Messages of quotes only or
+    ``reply_to`` is the turn of the message of which most is quoted, null if there is none before;
+    what several messages wrote counts for the earliest. Sorting by root_turn, depth and turn gives reply order. Messages of quotes only or
     without text are nobody's parent. Repeated rows are one message.
     """
     checkpoint_dir(messages.sparkSession)
     lines = F.col("lines")
     levels = F.filter(F.array_distinct(F.transform(lines, lambda x: x["level"])), lambda n: n > 0)
-    quotes = F.transform(levels, lambda n: F.struct(n.alias("level"), _digest(passage(lines, n)).alias("digest")))
+    quotes = F.flatten(F.transform(levels, lambda n: F.transform(_parts(passage(lines, n)), lambda x: F.struct(
+        n.alias("level"), x["digest"].alias("digest"), x["size"].alias("size")))))
     posts = (messages.select("conv_id", "turn", "role", quote_levels(F.col("text")).alias("lines"))
              .select("conv_id", "turn", "role", passage(lines, F.lit(0)).alias("text"), quotes.alias("quotes"))
              .distinct().checkpoint())
-    originals = (posts.where("text != ''").groupBy("conv_id", _digest(F.col("text")).alias("digest"))
+    originals = (posts.select("conv_id", "turn", F.inline(_parts(F.col("text")))).groupBy("conv_id", "digest")
                  .agg(F.min("turn").alias("source")))
     parents = (posts.select("conv_id", "turn", F.inline("quotes")).join(originals, ["conv_id", "digest"])
-               .where("source < turn").groupBy("conv_id", "turn").agg(F.min_by("source", "level").alias("reply_to")))
+               .where("source < turn").groupBy("conv_id", "turn", "level", "source").agg(F.sum("size").alias("size"))
+               .groupBy("conv_id", "turn").agg(F.min_by("source", F.struct("level", -F.col("size"), "source")).alias("reply_to")))
     parents = parents.checkpoint()
     answered = parents.select("conv_id", F.col("turn").alias("reply_to"), F.lit(True).alias("open"))
     steps = (parents.join(answered, ["conv_id", "reply_to"], "left")

@@ -122,3 +122,11 @@ def test_full_notices_name_their_family(spark):
     rows += [(i, " ".join(f"plain{i * j % 97}" for j in range(1, 30)), None) for i in range(10, 210)]
     got = licences.licence_scan(spark.createDataFrame(rows, DOCS)).collect()
     assert {r.doc_id: r.family for r in got} == {i: family for i, (family, _) in enumerate(notices)}
+
+
+def test_partial_quotes_name_their_message(spark):
+    # Made-up turns that quote one paragraph, or trim the quote.
+    rows = [(1, 0, "a", "Hello\n\nShall we meet on Monday?\n\nBring the plans."), (1, 1, "b", "Hello\nI am away.\nAsk Kim."),
+            (1, 2, "a", "> Shall we meet\n> on Monday?\nYes"), (1, 3, "b", "> Hello\n> I am away.\nA pity")]
+    got = quotations.reply_threads(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")).collect()
+    assert {r.turn: r.reply_to for r in got} == {0: None, 1: None, 2: 0, 3: 1}
