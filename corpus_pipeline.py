@@ -26,16 +26,27 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     return marked.withColumn("text", text).withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
+def _keyed(docs: DataFrame) -> DataFrame:
+    """Documents with a key of id and text, as ids may be missing or repeated."""
+    return docs.withColumn("row_key", F.xxhash64(F.col("doc_id").isNull(), "doc_id", F.col("text").isNull(), "text"))
+
+
+def _by_key(keyed: DataFrame) -> DataFrame:
+    return keyed.select(F.col("row_key").alias("doc_id"), "text")
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each group of near copies."""
-    extra = near_duplicates.near_duplicates(docs).where("not kept").select("doc_id").distinct()
-    return docs.join(extra, "doc_id", "left_anti").select(docs.columns)
+    """One document of each group of near copies, and one of rows with equal id and text."""
+    keyed = _keyed(docs)
+    extra = near_duplicates.near_duplicates(_by_key(keyed)).where("not kept").select(F.col("doc_id").alias("row_key")).distinct()
+    return keyed.join(extra, "row_key", "left_anti").dropDuplicates(["row_key"]).select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that hold no benchmark passage."""
-    found = decontamination.contaminated(docs, spark.read.parquet(join_path(data_dir, "benchmark.parquet")))
-    return docs.join(found.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    keyed = _keyed(docs)
+    found = decontamination.contaminated(_by_key(keyed), spark.read.parquet(join_path(data_dir, "benchmark.parquet")))
+    return keyed.join(found.select(F.col("doc_id").alias("row_key")).distinct(), "row_key", "left_anti").select(docs.columns)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

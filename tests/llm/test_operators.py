@@ -8,6 +8,7 @@ import os
 import numpy as np
 import tiktoken
 
+import corpus_pipeline
 from martkit.llm import byte_pairs, decontamination, licences, near_duplicates, quotations, repeated_lines, repeated_passages, vector_search, web_archive
 
 DOCS = "doc_id long, text string, keep string"
@@ -130,3 +131,14 @@ def test_partial_quotes_name_their_message(spark):
             (1, 2, "a", "> Shall we meet\n> on Monday?\nYes"), (1, 3, "b", "> Hello\n> I am away.\nA pity")]
     got = quotations.reply_threads(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")).collect()
     assert {r.turn: r.reply_to for r in got} == {0: None, 1: None, 2: 0, 3: 1}
+
+
+def test_documents_without_own_id_are_removed_too(spark, scratch_dir):
+    item = "the quick brown fox jumps over the lazy dog while seven wizards watch"
+    spark.createDataFrame([(9, item)], "item_id long, text string").write.parquet(os.path.join(scratch_dir, "benchmark.parquet"))
+    rows = [(None, WORDS, None), (None, WORDS + " end", None), (7, "one text", None), (7, "one text", None), (7, "another", None),
+            (None, f"x {item} y", None)]
+    left = corpus_pipeline.drop_near_duplicates(spark, spark.createDataFrame(rows, DOCS), scratch_dir)
+    assert sorted(r.text[:8] for r in left.collect()) == ["another", "one text", "w0 w1 w2", "x the qu"]
+    clean = corpus_pipeline.drop_contaminated(spark, spark.createDataFrame(rows, DOCS), scratch_dir)
+    assert sorted(r.text[:8] for r in clean.collect()) == ["another", "one text", "one text", "w0 w1 w2", "w0 w1 w2"]
