@@ -1,35 +1,10 @@
-"""Joins with a size-checked broadcast.
-
-A side is broadcast only after a bounded count proves it has at most
-``max_rows`` rows; ``limit(max_rows + 1).count()`` stops reading as soon as the
-bound is exceeded. Beyond the bound the join is left to Spark, which shuffles
-both sides (and with adaptive execution splits skewed partitions).
-"""
+"""Joins that Spark's DataFrame API does not offer in one call."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Rows up to which a lookup side may be broadcast to every task.
-DEFAULT_BROADCAST_ROWS = 1_000_000
-
-
-def row_count_at_most(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows (reads at most max_rows + 1)."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """``df`` marked for broadcast if its size is proven small, else unchanged."""
-    return F.broadcast(df) if row_count_at_most(df, max_rows) else df
-
-
-def lookup_join(fact: DataFrame, lookup: DataFrame, on, how: str = "inner",
-                max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Join a large table to a lookup table, broadcasting the lookup when it is small."""
-    return fact.join(bounded_broadcast(lookup, max_rows), on, how)
-
 
 def join_null_safe(left: DataFrame, right: DataFrame, on: list[str], how: str = "inner") -> DataFrame:
     """Equi-join on ``on`` where NULL matches NULL; the key columns appear once."""

@@ -6,13 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martkit.functions.dates import date_key
-from martkit.operators.joins import bounded_broadcast
 from martkit.operators.numbering import number_rows
 
-# Distinct members of a snowflake child (category, country, region pair) are
-# few; they are broadcast back once this bound is proven.
-CHILD_DIMENSION_ROWS = 1_000_000
-
 
 def calendar_dimension(dates: DataFrame, date_col: str) -> DataFrame:
     """One row per distinct non-null date: date_key (yyyymmdd), full_date, year,
@@ -37,10 +32,9 @@ def split_out(rows: DataFrame, columns: list[str], key: str) -> tuple[DataFrame,
     restores the columns."""
     members = rows.select(*columns).distinct()
     child = keyed_dimension(members, key, [F.col(c).asc_nulls_first() for c in columns])
-    small = bounded_broadcast(child, CHILD_DIMENSION_ROWS)
     cond = None
     for c in columns:
-        eq = rows[c].eqNullSafe(small[c])
+        eq = rows[c].eqNullSafe(child[c])
         cond = eq if cond is None else (cond & eq)
-    parent = rows.join(small, cond, "left").select(*[rows[c] for c in rows.columns if c not in columns], small[key])
+    parent = rows.join(child, cond, "left").select(*[rows[c] for c in rows.columns if c not in columns], child[key])
     return child, parent

@@ -16,7 +16,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martkit.functions.money import cents, exact_mean_double, money_sum
-from martkit.operators.joins import bounded_broadcast
 from martkit.plans.sql_fragments import mean
 from martkit.sources.tables import Tables
 
@@ -104,7 +103,7 @@ def shippers_with_orders_right(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     t = Tables(spark, data_dir)
     columns = ["shipper_id", "order_id", "total_amount", "shipper_name", "customer_name"]
-    shipped = (t.store_orders.join(bounded_broadcast(t.shippers), "shipper_id")
+    shipped = (t.store_orders.join(t.shippers, "shipper_id")
                .join(t.store_customers, "customer_id", "left").select(columns))
     used = t.store_orders.select("shipper_id").distinct()
     return shipped.unionByName(t.shippers.join(used, "shipper_id", "left_anti"), allowMissingColumns=True).select(columns)

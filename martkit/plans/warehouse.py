@@ -16,16 +16,17 @@ from pyspark.sql import functions as F
 
 from martkit.functions.dates import date_key, month_label
 from martkit.functions.money import line_total, money_sum
-from martkit.operators.joins import bounded_broadcast
-from martkit.operators.numbering import rank_rows
-from martkit.operators.modeling import CHILD_DIMENSION_ROWS, calendar_dimension, keyed_dimension, split_out
-from martkit.operators.ranking import top_k
+from martkit.operators.modeling import calendar_dimension, keyed_dimension, split_out
+from martkit.operators.ranking import rank_in_bands, top_k
 from martkit.plans.cleansing import categorized_products
 from martkit.plans.order_reports import category_sales
 from martkit.session import join_path, new_run_dir, run_together
 from martkit.sources.storage import publish, publish_and_read
 from martkit.sources.tables import Tables
 
+# Monthly revenues within 500 of each other are ranked by one task.
+REVENUE_BAND = 500
+
 # --- capstone: staged customers and orders to a small warehouse -------------
 
 
@@ -48,13 +49,11 @@ def monthly_customer_rank(fact: DataFrame) -> DataFrame:
     """Customers ranked by revenue within each 'yyyy-MM' month (NULL last).
 
     A month holds every customer active in it, which grows with the data, so
-    the rank is computed with ``rank_rows`` rather than one window task per month.
+    it is ranked in bands of revenue rather than in one task per month.
     """
     m = (fact.groupBy(month_label("order_date").alias("month"), "customer_id")
          .agg(money_sum("total_amount").alias("monthly_revenue")))
-    ranked = rank_rows(m, F.col("monthly_revenue"), [F.col("customer_id").asc_nulls_first()],
-                       row_number_col=None, rank_col="rank_in_month", dense_rank_col=None, group=["month"])
-    return ranked.select("month", "customer_id", "monthly_revenue", "rank_in_month")
+    return rank_in_bands(m, ["month"], "monthly_revenue", REVENUE_BAND, "rank_in_month")
 
 
 def row_counts(named: list[tuple[str, DataFrame]]) -> DataFrame:
@@ -207,8 +206,8 @@ def star_product_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 def star_country_month_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue per customer country and month number (years merged) from the star."""
     s = star_tables(Tables(spark, data_dir))
-    dates = bounded_broadcast(s["dim_date"].select("date_key", "month"), CHILD_DIMENSION_ROWS)
-    regions = bounded_broadcast(s["dim_region"].select("region_key", "country"), CHILD_DIMENSION_ROWS)
+    dates = s["dim_date"].select("date_key", "month")
+    regions = s["dim_region"].select("region_key", "country")
     return (s["fact_sales"].join(regions, "region_key").join(dates, "date_key")
             .groupBy("country", "month").agg(money_sum("total_amount").alias("total_sales")))
 

@@ -17,15 +17,15 @@ def _table(spark):
 def test_number_rows_distributed_matches_window(spark):
     df = _table(spark)
     order = [F.col("total").desc_nulls_last(), F.col("id").asc()]
-    single = {r.id: r.n for r in number_rows(df, order, "n", start=5).collect()}
-    spread = {r.id: r.n for r in number_rows(df, order, "n", start=5, single_task_rows=0, partitions=5).collect()}
+    single = {r.id: r.n for r in df.select("id", (F.row_number().over(Window.orderBy(*order)) + 4).alias("n")).collect()}
+    spread = {r.id: r.n for r in number_rows(df, order, "n", start=5, partitions=5).collect()}
     assert single == spread
     assert sorted(single.values()) == list(range(5, 2005))
 
 
 def test_rank_rows_matches_window_functions(spark):
     df = _table(spark)
-    got = rank_rows(df, F.col("total"), [F.col("id").asc()], single_task_rows=0)
+    got = rank_rows(df, F.col("total"), [F.col("id").asc()])
     w = Window.orderBy(F.col("total").desc_nulls_last())
     ref = df.select("id", F.row_number().over(Window.orderBy(F.col("total").desc_nulls_last(), "id")).alias("rn"),
                     F.rank().over(w).alias("rk"), F.dense_rank().over(w).alias("dr"))
@@ -36,7 +36,7 @@ def test_rank_rows_matches_window_functions(spark):
 def test_grouped_numbering_and_rank_match_windows(spark):
     rows = [(None if i % 13 == 0 else f"m{i % 3}", i, None if i % 17 == 0 else (i * 31) % 20) for i in range(3000)]
     df = spark.createDataFrame(rows, "month string, id long, total int").repartition(5)
-    got = rank_rows(df, F.col("total"), [F.col("id").asc()], group=["month"], single_task_rows=0)
+    got = rank_rows(df, F.col("total"), [F.col("id").asc()], group=["month"])
     w = Window.partitionBy("month").orderBy(F.col("total").desc_nulls_last())
     ref = df.select("id", F.row_number().over(Window.partitionBy("month").orderBy(F.col("total").desc_nulls_last(), "id")).alias("rn"),
                     F.rank().over(w).alias("rk"), F.dense_rank().over(w).alias("dr"))
@@ -44,10 +44,12 @@ def test_grouped_numbering_and_rank_match_windows(spark):
     assert {r.id: (r.row_num, r.rank_num, r.dense_rank_num) for r in got.collect()} == expected
 
 
-def test_single_task_and_distributed_ranks_agree(spark):
-    rows = [(f"g{i % 4}", i, None if i % 9 == 0 else (i * 13) % 30) for i in range(1500)]
-    df = spark.createDataFrame(rows, "g string, id long, v int").repartition(6)
-    small = rank_rows(df, F.col("v"), [F.col("id").asc()], group=["g"])
-    spread = rank_rows(df, F.col("v"), [F.col("id").asc()], group=["g"], single_task_rows=0)
-    cols = ["id", "row_num", "rank_num", "dense_rank_num"]
-    assert sorted(map(tuple, small.select(cols).collect())) == sorted(map(tuple, spread.select(cols).collect()))
+def test_ranks_of_values_that_span_many_partitions(spark):
+    # One value holds most rows, so its ties run over several partitions, between values that fill none.
+    values = [1] * 40 + [5] * 900 + [7, 8] + [None] * 500
+    df = spark.createDataFrame(list(enumerate(values)), "id long, v int").repartition(6)
+    for descending in (True, False):
+        got = rank_rows(df, F.col("v"), [F.col("id").asc()], descending=descending, partitions=9)
+        w = Window.orderBy(F.col("v").desc_nulls_last() if descending else F.col("v").asc_nulls_last())
+        ref = df.select("id", F.rank().over(w).alias("rk"), F.dense_rank().over(w).alias("dr"))
+        assert {(r.id, r.rank_num, r.dense_rank_num) for r in got.collect()} == {tuple(r) for r in ref.collect()}

@@ -90,11 +90,14 @@ def test_rerun_resumes(spark, sf001, scratch_dir):
     assert wh.ledger.count() == wh.ledger.select("batch_id").distinct().count()
 
 
-def test_distributed_numbering_gives_same_keys(spark, sf001, scratch_dir, monkeypatch):
-    from martkit.operators import numbering
+def test_keys_do_not_depend_on_the_number_of_partitions(spark, sf001, scratch_dir):
     expected = sorted(map(tuple, sl.loaded_customer_dimension(spark, sf001, os.path.join(scratch_dir, "a")).collect()))
-    monkeypatch.setattr(numbering, "SINGLE_TASK_ROWS", 0)
-    got = sorted(map(tuple, sl.loaded_customer_dimension(spark, sf001, os.path.join(scratch_dir, "b")).collect()))
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", "3")
+        got = sorted(map(tuple, sl.loaded_customer_dimension(spark, sf001, os.path.join(scratch_dir, "b")).collect()))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
     assert got == expected
 
 
