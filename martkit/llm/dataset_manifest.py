@@ -82,7 +82,7 @@ def _roots(levels: list[DataFrame]) -> DataFrame:
 def _ways(levels: list[DataFrame], fanout: int) -> DataFrame:
     """(tree, place, way): for each leaf, the siblings on its way up to its tree's root."""
     way = None
-    for level in reversed(levels):
+    for height, level in reversed(list(enumerate(levels))):
         own = level.withColumn("_up", F.floor(F.col("place") / fanout))
         if way is None:
             way = own.select("tree", "place", F.array().cast(f"array<{_STEP}>").alias("way"))
@@ -91,6 +91,8 @@ def _ways(levels: list[DataFrame], fanout: int) -> DataFrame:
         way = (own.join(upper, (F.col("tree") == F.col("_tree")) & (F.col("_up") == F.col("_place")), "left")
                .select("tree", "place", F.when(F.col("size") > 1, F.concat(F.array(F.struct("before", "after")), "_rest"))
                        .otherwise(F.array().cast(f"array<{_STEP}>")).alias("way")))
+        # Short plans keep the driver small, however high the trees are.
+        way = way.checkpoint() if height % 3 == 1 else way
     return way
 
 
