@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 from martkit.operators.numbering import number_rows
 from martkit.session import checkpoint_dir, join_path
 
+# Levels that a node looks up at once on the way down.
+STRIDE = 6
 _STEP = "struct<before:binary,after:binary>"
 
 
@@ -80,19 +82,30 @@ def _roots(levels: list[DataFrame]) -> DataFrame:
 
 
 def _ways(levels: list[DataFrame], fanout: int) -> DataFrame:
-    """(tree, place, way): for each leaf, the siblings on its way up to its tree's root."""
+    """(tree, place, way): for each leaf, the siblings on its way up to its tree's root.
+
+    A node looks up its ancestors over a stride of levels at once, then takes on the way of the
+    last one. Few leaves share an ancestor within a stride, so no node is asked for too often."""
     way = None
-    for height, level in reversed(list(enumerate(levels))):
-        own = level.withColumn("_up", F.floor(F.col("place") / fanout))
-        if way is None:
-            way = own.select("tree", "place", F.array().cast(f"array<{_STEP}>").alias("way"))
-            continue
-        upper = way.select(F.col("tree").alias("_tree"), F.col("place").alias("_place"), F.col("way").alias("_rest"))
-        way = (own.join(upper, (F.col("tree") == F.col("_tree")) & (F.col("_up") == F.col("_place")), "left")
-               .select("tree", "place", F.when(F.col("size") > 1, F.concat(F.array(F.struct("before", "after")), "_rest"))
-                       .otherwise(F.array().cast(f"array<{_STEP}>")).alias("way")))
-        # Short plans keep the driver small, however high the trees are.
-        way = way.checkpoint() if height % 3 == 1 else way
+    for base in reversed(range(0, len(levels), STRIDE)):
+        part = levels[base:base + STRIDE]
+        steps = [level.where("size > 1").select(F.col("tree").alias("_tree"), F.lit(height).alias("_height"),
+                                                F.col("place").alias("_place"), "before", "after") for height, level in enumerate(part)]
+        known = steps[0]
+        for step in steps[1:]:
+            known = known.union(step)
+        up = F.element_at(F.array(*[F.floor(F.col("place") / fanout ** h) for h in range(len(part))]), F.col("height") + 1)
+        asked = (part[0].select("tree", "place", F.explode(F.sequence(F.lit(0), F.lit(len(part) - 1))).alias("height")).withColumn("up", up))
+        step = F.when(F.col("before").isNotNull(), F.struct("height", "before", "after"))
+        own = (asked.join(known, F.expr("tree = _tree and height = _height and up = _place"), "left")
+               .groupBy("tree", "place").agg(F.array_sort(F.collect_list(step)).alias("steps"))
+               .select("tree", "place", F.transform("steps", lambda s: F.struct(s["before"].alias("before"), s["after"].alias("after"))).alias("way")))
+        if way is not None:
+            upper = way.select(F.col("tree").alias("_tree"), F.col("place").alias("_place"), F.col("way").alias("_rest"))
+            above = F.floor(F.col("place") / fanout ** STRIDE)
+            own = (own.join(upper, (F.col("tree") == F.col("_tree")) & (above == F.col("_place")), "left")
+                   .select("tree", "place", F.concat("way", F.coalesce("_rest", F.array().cast(f"array<{_STEP}>"))).alias("way")))
+        way = own
     return way
 
 
