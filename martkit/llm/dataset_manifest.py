@@ -6,6 +6,8 @@ tree. Each level is a table of nodes. An equi-join with the computed places of a
 first node of each run then emits the parent. Going down again hands every node the siblings on
 its way to the root, so a row can be proven with them alone.
 
+Both sides of these joins grow with the data, so they are merged and never sent to the driver.
+
 A digest is the lower-case hex SHA-256 of its inputs joined together; it is kept as 32 bytes.
 """
 
@@ -44,7 +46,7 @@ def _beside_siblings(nodes: DataFrame, fanout: int) -> DataFrame:
         place = F.col("place").bitwiseXOR(F.lit(1)) if fanout == 2 else F.col("place") - slot + (slot + offset) % fanout
         sibling = nodes.select(F.col("tree").alias("_tree"), F.col("place").alias("_place"), F.col("digest").alias(f"_{offset}"))
         out = (out.withColumn("_at", place)
-               .join(sibling, (F.col("tree") == F.col("_tree")) & (F.col("_at") == F.col("_place")), "left")
+               .join(sibling.hint("merge"), (F.col("tree") == F.col("_tree")) & (F.col("_at") == F.col("_place")), "left")
                .drop("_at", "_tree", "_place"))
     # The sibling at offset o sits after the node unless its slot wrapped around.
     found = lambda offsets, keep: F.concat(*[F.when(keep(o), F.coalesce(f"_{o}", F.lit(b""))).otherwise(F.lit(b"")) for o in offsets])
@@ -97,13 +99,13 @@ def _ways(levels: list[DataFrame], fanout: int) -> DataFrame:
         up = F.element_at(F.array(*[F.floor(F.col("place") / fanout ** h) for h in range(len(part))]), F.col("height") + 1)
         asked = (part[0].select("tree", "place", F.explode(F.sequence(F.lit(0), F.lit(len(part) - 1))).alias("height")).withColumn("up", up))
         step = F.when(F.col("before").isNotNull(), F.struct("height", "before", "after"))
-        own = (asked.join(known, F.expr("tree = _tree and height = _height and up = _place"), "left")
+        own = (asked.join(known.hint("merge"), F.expr("tree = _tree and height = _height and up = _place"), "left")
                .groupBy("tree", "place").agg(F.array_sort(F.collect_list(step)).alias("steps"))
                .select("tree", "place", F.transform("steps", lambda s: F.struct(s["before"].alias("before"), s["after"].alias("after"))).alias("way")))
         if way is not None:
             upper = way.select(F.col("tree").alias("_tree"), F.col("place").alias("_place"), F.col("way").alias("_rest"))
             above = F.floor(F.col("place") / fanout ** STRIDE)
-            own = (own.join(upper, (F.col("tree") == F.col("_tree")) & (above == F.col("_place")), "left")
+            own = (own.join(upper.hint("merge"), (F.col("tree") == F.col("_tree")) & (above == F.col("_place")), "left")
                    .select("tree", "place", F.concat("way", F.coalesce("_rest", F.array().cast(f"array<{_STEP}>"))).alias("way")))
         way = own
     return way
@@ -143,7 +145,7 @@ def manifest(rows: DataFrame, group: str, key: str, digest: str, fanout: int = 2
            .crossJoin(F.broadcast(_roots(upper).select(F.col("digest").alias("root"))))
            .select(F.col("tree").alias("_group"), F.col("digest").alias("subroot"), "root", "_upper"))
     ways = _ways(levels, fanout).select(F.col("tree").alias("_group"), F.col("place").alias("_at"), F.col("way").alias("_way"))
-    return (held.join(ways, ["_group", "_at"]).join(top, "_group")
+    return (held.join(ways.hint("merge"), ["_group", "_at"]).join(top, "_group")
             .select(*rows.columns, "subroot", "root", F.concat("_way", "_upper").alias("way")))
 
 
