@@ -48,9 +48,11 @@ FACT_SALES_SCHEMA = T.StructType([
 LEDGER_SCHEMA = T.StructType([
     T.StructField("batch_id", T.LongType()), T.StructField("loaded_at", T.TimestampNTZType()),
 ])
-REPORT_SCHEMA = T.StructType([
+# Figures of the fact after each batch; load_no counts the loads, each of one or more batches.
+FIGURES_SCHEMA = T.StructType([
     T.StructField("batch_id", T.LongType()), T.StructField("loaded_at", T.TimestampNTZType()),
-    T.StructField("total_records", T.LongType()), T.StructField("total_sales", TOTAL),
+    T.StructField("records", T.LongType()), T.StructField("priced", T.LongType()), T.StructField("sales", TOTAL),
+    T.StructField("load_no", T.LongType()),
 ])
 
 FACT_COLUMNS = [f.name for f in FACT_SALES_SCHEMA.fields]
@@ -128,34 +130,29 @@ def merge_fact(per_batch: DataFrame, fact: DataFrame) -> DataFrame:
     return next_fact
 
 
-def batch_report(per_batch: DataFrame, before: DataFrame, batches: DataFrame, totals: DataFrame) -> DataFrame:
-    """Record count and total sales of the fact after each pending batch.
+def batch_figures(per_batch: DataFrame, before: DataFrame, batches: DataFrame, last: DataFrame) -> DataFrame:
+    """Records, priced records and their sales in the fact after each pending batch.
 
     ``per_batch`` comes from ``sale_batch_changes``; ``before`` holds (at
-    least) the fact rows of its sales before the load and ``totals`` the
-    fact's records and total_sales before the load (one row). Each batch adds
-    the change it makes to each sale's total.
+    least) the fact rows of its sales before the load and ``last`` the same
+    figures before the load (one row). Each batch adds the change it makes to
+    each sale.
     """
-    per_sale_batch = per_batch.select(
+    steps = per_batch.select(
         "sale_id", "batch_id", "loaded_at", line_total(F.col("_last.quantity"), F.col("_last.price")).alias("_t"))
-    prior = before.select("sale_id", F.col("total_amount").alias("_before"), F.lit(True).alias("_known"))
+    prior = before.select("sale_id", F.col("total_amount").alias("_before"), F.lit(1).alias("_known"))
     w = Window.partitionBy("sale_id").orderBy("loaded_at", "batch_id")
-    steps = (per_sale_batch.join(prior, "sale_id", "left")
-             .withColumn("_prev", F.lag("_t").over(w))
-             .withColumn("_step", F.row_number().over(w)))
-    first_step = F.col("_step") == 1
-    prev_total = F.when(first_step, F.col("_before")).otherwise(F.col("_prev"))
-    deltas = steps.select(
-        "batch_id", "loaded_at",
-        F.when(first_step & F.col("_known").isNull(), 1).otherwise(0).alias("_dn"),
-        (F.coalesce(F.col("_t"), F.lit(0)) - F.coalesce(prev_total, F.lit(0))).alias("_ds"),
-    )
-    per_batch = deltas.groupBy("batch_id", "loaded_at").agg(F.sum("_dn").alias("_dn"), F.sum("_ds").alias("_ds"))
-    base = totals.select(F.coalesce(F.col("records"), F.lit(0)).alias("_n0"),
-                         F.coalesce(F.col("total_sales"), F.lit(0)).alias("_s0"))
-    # One row per batch: the running sum runs over the batch list, which is small.
+    steps = steps.join(prior, "sale_id", "left").withColumns({"_prev": F.lag("_t").over(w), "_step": F.row_number().over(w)})
+    first = F.col("_step") == 1
+    old = F.when(first, F.col("_before")).otherwise(F.col("_prev"))
+    added = steps.groupBy("batch_id", "loaded_at").agg(
+        F.sum(F.when(first & F.col("_known").isNull(), 1).otherwise(0)).alias("records"),
+        F.sum(F.col("_t").isNotNull().cast("int") - old.isNotNull().cast("int")).alias("priced"),
+        F.sum(F.coalesce("_t", F.lit(0)) - F.coalesce(old, F.lit(0))).alias("sales"))
+    # One row per batch: the running sums run over the batch list, which is small.
     run = Window.orderBy("loaded_at", "batch_id").rowsBetween(Window.unboundedPreceding, 0)
-    return (batches.join(per_batch, ["batch_id", "loaded_at"], "left").crossJoin(F.broadcast(base))
-            .select("batch_id", "loaded_at",
-                    (F.col("_n0") + F.sum(F.coalesce("_dn", F.lit(0))).over(run)).cast("long").alias("total_records"),
-                    (F.col("_s0") + F.sum(F.coalesce("_ds", F.lit(0))).over(run)).cast(TOTAL).alias("total_sales")))
+    so_far = lambda c: F.sum(F.coalesce(added[c], F.lit(0))).over(run) + F.coalesce(F.col(f"_{c}"), F.lit(0))
+    base = last.select(*[F.col(c).alias(f"_{c}") for c in ("records", "priced", "sales")])
+    return (batches.join(added, ["batch_id", "loaded_at"], "left").crossJoin(F.broadcast(base))
+            .select("batch_id", "loaded_at", so_far("records").cast("long").alias("records"),
+                    so_far("priced").cast("long").alias("priced"), so_far("sales").cast(TOTAL).alias("sales")))

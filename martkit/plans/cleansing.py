@@ -21,9 +21,10 @@ from martkit.sources.tables import Tables
 _OUT = ["row_id", "customer_id", "customer_name", "email", "phone", "country_code", "signup_date"]
 
 
-def _cleansed(stg: DataFrame, name_rule, date_rule) -> DataFrame:
+def cleansed_records(stg: DataFrame, name_rule, date_rule, *kept: str) -> DataFrame:
+    """Every staged record with its details cleaned, and the columns ``kept`` as they are."""
     return stg.select(
-        "row_id", "customer_id",
+        "row_id", "customer_id", *kept,
         name_rule("full_name").alias("customer_name"),
         text.clean_email("email").alias("email"),
         text.clean_phone("phone").alias("phone"),
@@ -43,16 +44,16 @@ def customer_preview_cleanse(spark: SparkSession, data_dir: str) -> DataFrame:
     All records without an email form one group, so at most one of them is kept.
     """
     stg = Tables(spark, data_dir).stg_customers
-    return _newest_dated_per_email(_cleansed(stg, text.preview_name, lenient_date))
+    return _newest_dated_per_email(cleansed_records(stg, text.preview_name, lenient_date))
 
 
-_TITLE_WORDS = ("array_to_string(list_transform(string_split(trim(regexp_replace(full_name, '(?i)mr\\.\\s*', '', 'g')), ' '), "
+TITLE_WORDS_SQL = ("array_to_string(list_transform(string_split(trim(regexp_replace(full_name, '(?i)mr\\.\\s*', '', 'g')), ' '), "
                 "lambda w: upper(substring(w, 1, 1)) || lower(substring(w, 2))), ' ')")
-_PHONE = "CASE WHEN lower(trim(phone)) = 'null' THEN NULL ELSE trim(phone) END"
-_CODE = ("CASE WHEN lower(trim(country_code)) IN ('us', 'usa') THEN 'USA' "
+PHONE_SQL = "CASE WHEN lower(trim(phone)) = 'null' THEN NULL ELSE trim(phone) END"
+CODE_SQL = ("CASE WHEN lower(trim(country_code)) IN ('us', 'usa') THEN 'USA' "
          "WHEN lower(trim(country_code)) IN ('sg', 'sgp') THEN 'SGP' "
          "WHEN lower(trim(country_code)) IN ('mm', 'mmr') THEN 'MMR' ELSE 'UNKNOWN' END")
-_LENIENT = ("COALESCE("
+LENIENT_DATE_SQL = ("COALESCE("
             "CASE WHEN regexp_full_match(signup_date, '[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}') THEN CAST(try_strptime(signup_date, '%Y-%m-%d') AS DATE) END, "
             "CASE WHEN regexp_full_match(signup_date, '[0-9]{4}/[0-9]{1,2}/[0-9]{1,2}') THEN CAST(try_strptime(signup_date, '%Y/%m/%d') AS DATE) END, "
             "CASE WHEN regexp_full_match(signup_date, '[0-9]{1,2}-[0-9]{1,2}-[0-9]{4}') THEN CAST(try_strptime(signup_date, '%m-%d-%Y') AS DATE) END)")
@@ -71,7 +72,7 @@ _SENTENCE = ("upper(substring(trim(replace(full_name, 'Mr. ', '')), 1, 1)) || "
 def _dedup_sql(name_expr: str, date_expr: str) -> str:
     return f"""
 WITH c AS (SELECT row_id, customer_id, {name_expr} AS customer_name, lower(trim(email)) AS email,
-                  {_PHONE} AS phone, {_CODE} AS country_code, {date_expr} AS signup_date
+                  {PHONE_SQL} AS phone, {CODE_SQL} AS country_code, {date_expr} AS signup_date
            FROM stg_customers),
      r AS (SELECT *, ROW_NUMBER() OVER (PARTITION BY email ORDER BY signup_date DESC NULLS LAST, row_id ASC) AS rn FROM c)
 SELECT row_id, customer_id, customer_name, email, phone, country_code, signup_date
@@ -79,12 +80,12 @@ FROM r WHERE rn = 1 AND signup_date IS NOT NULL
 """
 
 
-CUSTOMER_PREVIEW_CLEANSE_SQL = _dedup_sql(_TITLE_WORDS, _LENIENT)
+CUSTOMER_PREVIEW_CLEANSE_SQL = _dedup_sql(TITLE_WORDS_SQL, LENIENT_DATE_SQL)
 
 
 def customer_dimension_rows(stg: DataFrame) -> DataFrame:
     """Sentence-case names, strictly validated dates, newest dated record per email."""
-    return _newest_dated_per_email(_cleansed(stg, text.dimension_name, strict_date))
+    return _newest_dated_per_email(cleansed_records(stg, text.dimension_name, strict_date))
 
 
 def customer_dimension_build(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:

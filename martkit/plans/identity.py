@@ -25,10 +25,14 @@ def identity_keys(stg: DataFrame) -> DataFrame:
     return by_id.unionAll(by_email).unionAll(by_phone).filter(F.col("key").isNotNull())
 
 
+def record_groups(stg: DataFrame) -> DataFrame:
+    """(row_id, group_id) of each record; group_id is the smallest row_id of its group."""
+    return components(stg.select("row_id"), "row_id", identity_keys(stg)).withColumnRenamed("component", "group_id")
+
+
 def customer_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each staged record with its group (smallest row_id of the group) and group size."""
-    stg = Tables(spark, data_dir).stg_customers
-    groups = components(stg.select("row_id"), "row_id", identity_keys(stg)).withColumnRenamed("component", "group_id")
+    groups = record_groups(Tables(spark, data_dir).stg_customers)
     sizes = groups.groupBy("group_id").agg(F.count(F.lit(1)).alias("group_size"))
     return groups.join(sizes, "group_id").select("row_id", "group_id", "group_size")
 

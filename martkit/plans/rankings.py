@@ -267,3 +267,38 @@ WITH m AS (SELECT c.region, strftime(o.order_date, '%Y-%m') AS order_month,
      k AS (SELECT *, CAST(RANK() OVER (PARTITION BY order_month ORDER BY total_revenue DESC) AS INTEGER) AS rnk FROM m)
 SELECT region, order_month, total_revenue, rnk FROM k WHERE rnk <= 3
 """
+
+
+def top_selling_products(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
+    """The ``k`` best-selling product names of the staged orders; every staged row counts."""
+    sold = (Tables(spark, data_dir).stg_orders.groupBy("product_name")
+            .agg(money_sum(line_total("quantity", "price")).alias("total_revenue")))
+    return top_k(sold, [F.col("total_revenue").desc_nulls_last(), F.col("product_name").asc_nulls_first()], k) \
+        .select("position", "product_name", "total_revenue")
+
+
+TOP_SELLING_PRODUCTS_SQL = """
+SELECT CAST(row_number() OVER w AS INTEGER) AS position, product_name, total_revenue
+FROM (SELECT product_name, CAST(SUM(quantity * price) AS DECIMAL(18,2)) AS total_revenue FROM stg_orders GROUP BY 1)
+WINDOW w AS (ORDER BY total_revenue DESC NULLS LAST, product_name NULLS FIRST) QUALIFY position <= 3
+"""
+
+
+def product_demand_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Units sold per region, product and month, with running total and the mean of the last three
+    months that had orders."""
+    t = Tables(spark, data_dir)
+    months = (t.store_orders.where("order_date is not null").join(t.store_customers.select("customer_id", "region"), "customer_id")
+              .groupBy("region", "product_id", month_start_label("order_date").alias("month")).agg(F.sum("quantity").alias("units")))
+    series = Window.partitionBy("region", "product_id").orderBy("month")
+    return months.withColumns({"running_units": F.sum("units").over(series.rowsBetween(Window.unboundedPreceding, 0)),
+                               "moving_avg_3m": F.avg("units").over(series.rowsBetween(-2, 0))})
+
+
+PRODUCT_DEMAND_BY_REGION_SQL = """
+WITH m AS (SELECT region, product_id, strftime(order_date, '%Y-%m-01') AS month, CAST(SUM(o.quantity) AS BIGINT) AS units
+           FROM store_orders o JOIN store_customers c USING (customer_id) WHERE order_date IS NOT NULL GROUP BY ALL)
+SELECT *, CAST(SUM(units) OVER (w ROWS UNBOUNDED PRECEDING) AS BIGINT) AS running_units,
+       CAST(AVG(units) OVER (w ROWS 2 PRECEDING) AS DOUBLE) AS moving_avg_3m
+FROM m WINDOW w AS (PARTITION BY region, product_id ORDER BY month)
+"""

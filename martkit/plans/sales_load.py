@@ -1,95 +1,86 @@
 """Incremental load of staged sales batches into a keyed warehouse.
 
-Tables of the warehouse folder (each a versioned table, see
-``martkit.sources.storage``):
+Tables of the warehouse folder:
 
     staging_sales   lines waiting to be loaded; emptied after a load
     dim_customer    customer_id, customer_name (+ first batch that held the name)
     dim_product     product_id, product_name (+ first batch)
-    fact_sales      one row per sale_id, hash-bucketed on sale_id
-                    (``martkit.sources.bucketed``): a load rewrites only the
-                    buckets its sales fall in, and the bucket manifest keeps
-                    record counts and totals so no load scans the whole fact
-    load_report     record count and total sales after each applied batch
+    load_figures    records and sales after each batch, stored before the fact
+    fact_sales      one row per sale_id, partitioned by ranges of sale_id: a load
+                    replaces only the ranges that its sales fall in
     load_ledger     batches already applied
 
-Order of writes: dimensions, report, fact, ledger, then staging is emptied.
-A run that stops part-way is repeated safely: names already keyed keep their
-keys, re-applying a batch whose effects are already in the fact sets the same
-values, and batches in the ledger are skipped.
+Dimensions, figures and ledger only grow: a load writes its new rows and no
+old ones. They are stored in the order above, then staging is emptied. A run
+that stops part-way is repeated safely: the batches it had begun go first,
+alone. Their figures are known, names already keyed keep their keys, and
+applying a batch to a fact that holds it already sets the same values. A batch
+counts as reported once it is in the ledger.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martkit.functions.money import TOTAL, money_sum
 from martkit.operators import loading as ld
 from martkit.operators.ranking import top_k
 from martkit.plans.cleansing import clean_staging_sales
-from martkit.session import join_path, new_run_dir, run_together
-from martkit.sources.bucketed import BucketedTable
-from martkit.sources.storage import publish, publish_and_read, read_or_empty
+from martkit.session import checkpoint_dir, join_path, new_run_dir, run_together
+from martkit.sources.storage import RangedTable, publish, publish_and_read, read_all_versions, read_or_empty
 from martkit.sources.tables import STAGING_SALES_SCHEMA, read_table
-from martkit.functions.money import money_sum
 
-
-# Hash buckets of a new sales fact; None means the session's shuffle
-# parallelism, which a cluster already sizes to its data. Each load rewrites
-# the buckets its sales touch, so more buckets mean smaller rewrites; a bucket
-# should stay within a few hundred megabytes. An existing fact keeps its count.
-FACT_BUCKETS: int | None = None
-
-FACT_STATS = {
-    "records": lambda: F.count(F.lit(1)),
-    "total_sales": lambda: F.sum("total_amount"),
-}
+# Sale ids of one partition of the fact, about 30 MB of Parquet.
+RANGE_WIDTH = 1_000_000
 
 
 class SalesWarehouse:
     """Paths and current state of the incremental sales warehouse in one folder."""
 
-    def __init__(self, spark: SparkSession, root: str, fact_buckets: int | None = FACT_BUCKETS):
+    def __init__(self, spark: SparkSession, root: str, range_width: int = RANGE_WIDTH):
         self.spark = spark
         self.root = root
-        self.fact_buckets = fact_buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-    def fact_table(self) -> BucketedTable:
-        return BucketedTable(self.spark, self.path("fact_sales"), ld.FACT_SALES_SCHEMA, "sale_id",
-                             self.fact_buckets, FACT_STATS)
+        self.facts = RangedTable(spark, self.path("fact_sales"), ld.FACT_SALES_SCHEMA, range_width)
 
     def path(self, table: str) -> str:
         return join_path(self.root, table)
 
-    def read(self, table: str, schema) -> DataFrame:
-        return read_or_empty(self.spark, self.path(table), schema)
+    def grown(self, table: str, schema) -> DataFrame:
+        return read_all_versions(self.spark, self.path(table), schema)
 
     @property
     def dim_customer(self) -> DataFrame:
-        return self.read("dim_customer", ld.DIM_CUSTOMER_SCHEMA)
+        return self.grown("dim_customer", ld.DIM_CUSTOMER_SCHEMA)
 
     @property
     def dim_product(self) -> DataFrame:
-        return self.read("dim_product", ld.DIM_PRODUCT_SCHEMA)
+        return self.grown("dim_product", ld.DIM_PRODUCT_SCHEMA)
 
     @property
     def fact(self) -> DataFrame:
-        return self.fact_table().read()
+        return self.facts.read().select(*ld.FACT_COLUMNS)
 
     @property
     def ledger(self) -> DataFrame:
-        return self.read("load_ledger", ld.LEDGER_SCHEMA)
+        return self.grown("load_ledger", ld.LEDGER_SCHEMA)
+
+    @property
+    def figures(self) -> DataFrame:
+        return self.grown("load_figures", ld.FIGURES_SCHEMA)
 
     @property
     def report(self) -> DataFrame:
-        return self.read("load_report", ld.REPORT_SCHEMA)
+        """Record count and total sales after each applied batch; NULL sales if none has an amount."""
+        sales = F.when(F.col("priced") > 0, F.col("sales")).cast(TOTAL)
+        return (self.figures.join(self.ledger.select("batch_id"), "batch_id", "left_semi")
+                .select("batch_id", "loaded_at", F.col("records").alias("total_records"), sales.alias("total_sales")))
 
     @property
     def staging(self) -> DataFrame:
-        return self.read("staging_sales", STAGING_SALES_SCHEMA)
+        return read_or_empty(self.spark, self.path("staging_sales"), STAGING_SALES_SCHEMA)
 
 
 def stage_lines(wh: SalesWarehouse, delivered: DataFrame) -> DataFrame:
@@ -98,53 +89,45 @@ def stage_lines(wh: SalesWarehouse, delivered: DataFrame) -> DataFrame:
     return publish_and_read(pending, wh.path("staging_sales"))
 
 
-def load_lines(wh: SalesWarehouse, lines: DataFrame,
-               before_ledger: Callable[[list[int]], None] | None = None) -> list[int]:
+def load_lines(wh: SalesWarehouse, lines: DataFrame, after_fact: Callable[[list[int]], None] | None = None) -> None:
     """Apply all pending batches of ``lines`` to the warehouse.
 
-    Returns the fact buckets that were rewritten. ``before_ledger`` is called
-    with them after the fact and report are stored and before the batches
-    are recorded as applied, so tables derived from the fact can be brought
-    up to date within the same restartable step.
+    ``after_fact`` is called with the fact's replaced ranges before the batches are recorded as
+    applied, so tables derived from the fact can be brought up to date within the same restartable
+    step. ``lines`` is read several times, so it should come from a stored table.
     """
-    ledger = wh.ledger
-    pending = ld.pending_lines(lines, ledger)
-    kept = clean_staging_sales(pending).persist(StorageLevel.MEMORY_AND_DISK)
-    batches = pending.select("batch_id", "loaded_at").distinct().persist(StorageLevel.MEMORY_AND_DISK)
-    per_batch = None
-    try:
-        if batches.isEmpty():
-            # Every batch is already applied (a rerun or a redelivery): nothing to write.
-            return []
-
-        def extend(dim: DataFrame, name: str, key: str, table: str) -> DataFrame:
-            fresh = ld.new_members(kept, dim, name, key)
-            return publish_and_read(dim.unionByName(fresh), wh.path(table))
-
-        # The two dimensions are independent: store them side by side, both before the fact.
-        dim_c, dim_p = run_together(
-            lambda: extend(wh.dim_customer, "customer_name", "customer_id", "dim_customer"),
-            lambda: extend(wh.dim_product, "product_name", "product_id", "dim_product"))
-        per_batch = ld.sale_batch_changes(kept, dim_c, dim_p).persist(StorageLevel.MEMORY_AND_DISK)
-        facts = wh.fact_table()
-        touched = facts.touched(per_batch.select("sale_id"))
-        before = facts.read(touched)
-        # The report is stored before the fact and keeps rows already stored for a
-        # batch: a run repeated after a stop between the two writes then re-publishes
-        # the rows computed from the state before the load, never from the updated fact.
-        stored_report = wh.report
-        report = ld.batch_report(per_batch, before, batches, facts.totals()) \
-            .join(stored_report.select("batch_id"), "batch_id", "left_anti")
-        publish(stored_report.unionByName(report), wh.path("load_report"))
-        facts.replace(ld.merge_fact(per_batch, before), touched)
-        if before_ledger is not None:
-            before_ledger(touched)
-        publish(ledger.unionByName(batches).distinct(), wh.path("load_ledger"))
-        return touched
-    finally:
-        for df in (kept, batches, per_batch):
-            if df is not None:
-                df.unpersist()
+    begun = wh.figures.join(wh.ledger.select("batch_id"), "batch_id", "left_anti").select("batch_id")
+    if not begun.isEmpty():
+        _apply(wh, lines.join(begun, "batch_id", "left_semi").select(*lines.columns), after_fact)
+    _apply(wh, lines, after_fact)
+
+
+def _apply(wh: SalesWarehouse, lines: DataFrame, after_fact: Callable[[list[int]], None] | None) -> None:
+    checkpoint_dir(wh.spark)
+    pending = ld.pending_lines(lines, wh.ledger)
+    batches = pending.select("batch_id", "loaded_at").distinct().checkpoint()
+    if batches.isEmpty():
+        # Every batch is already applied (a rerun or a redelivery): nothing to write.
+        return
+    kept = clean_staging_sales(pending)
+    # The two dimensions are independent: store their new members side by side, both before the fact.
+    run_together(
+        lambda: publish(ld.new_members(kept, wh.dim_customer, "customer_name", "customer_id"), wh.path("dim_customer")),
+        lambda: publish(ld.new_members(kept, wh.dim_product, "product_name", "product_id"), wh.path("dim_product")))
+    changes = ld.sale_batch_changes(kept, wh.dim_customer, wh.dim_product).checkpoint()
+    touched = sorted(r[0] for r in changes.select(wh.facts.range_of("sale_id")).distinct().collect())
+    before = wh.facts.read(touched)
+
+    figures = wh.figures
+    known = figures.agg(F.max_by(F.struct("records", "priced", "sales"), F.struct("load_no", "loaded_at", "batch_id")).alias("f"),
+                        F.coalesce(F.max("load_no"), F.lit(0)).alias("load_no")).select("f.*", "load_no")
+    new = batches.join(figures.select("batch_id"), "batch_id", "left_anti")
+    load_no = F.broadcast(known.select((F.col("load_no") + 1).alias("load_no")))
+    publish(ld.batch_figures(changes, before, new, known).crossJoin(load_no), wh.path("load_figures"))
+    wh.facts.replace(ld.merge_fact(changes, before).withColumn(RangedTable.RANGE, wh.facts.range_of("sale_id")))
+    if after_fact is not None:
+        after_fact(touched)
+    publish(batches, wh.path("load_ledger"))
 
 
 def load_staged(wh: SalesWarehouse) -> DataFrame:
@@ -154,16 +137,41 @@ def load_staged(wh: SalesWarehouse) -> DataFrame:
     return wh.fact
 
 
-def run_incremental_load(spark: SparkSession, data_dir: str, warehouse: str | None = None,
-                         fact_buckets: int | None = FACT_BUCKETS) -> SalesWarehouse:
+def run_incremental_load(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> SalesWarehouse:
     """Stage the delivered lines of ``data_dir``, load them, empty staging."""
-    wh = SalesWarehouse(spark, warehouse or new_run_dir(spark, "incremental_sales_load"), fact_buckets)
-    delivered = read_table(spark, data_dir, "staging_sales")
-    stage_lines(wh, delivered)
+    wh = SalesWarehouse(spark, warehouse or new_run_dir(spark, "incremental_sales_load"))
+    stage_lines(wh, read_table(spark, data_dir, "staging_sales"))
     load_staged(wh)
     return wh
 
 
+class Stopped(Exception):
+    """A load was stopped on purpose."""
+
+
+def load_report_after_restart(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Drill of a restart: the report per batch of a load that stopped half-way and was resumed.
+
+    The load stops right after the fact of the middle batch is written, before that batch is
+    reported or recorded as applied. The report must equal that of a load that never stopped.
+    """
+    wh = SalesWarehouse(spark, warehouse or new_run_dir(spark, "load_report_after_restart"))
+    staged = stage_lines(wh, read_table(spark, data_dir, "staging_sales"))
+    # One entry per batch, not per line.
+    order = [r.batch_id for r in staged.select("loaded_at", "batch_id").distinct().orderBy("loaded_at", "batch_id").collect()]
+    middle = (len(order) + 1) // 2
+
+    def stop(_: list[int]) -> None:
+        raise Stopped
+
+    load_lines(wh, staged.where(F.col("batch_id").isin(order[:middle - 1])))
+    try:
+        load_lines(wh, staged.where(F.col("batch_id").isin(order[:middle])), after_fact=stop)
+    except Stopped:
+        load_staged(wh)
+    return wh.report.select("batch_id", "total_records", "total_sales")
+
+
 def incremental_sales_load(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Load every staged sales batch in arrival order and return the sales fact."""
     wh = run_incremental_load(spark, data_dir, warehouse)
@@ -235,3 +243,41 @@ LOADED_PRODUCT_DIMENSION_SQL = LOADED_STATE_CTE + "SELECT * FROM dim_product"
 LOADED_SALES_SUMMARY_SQL = LOADED_STATE_CTE + """
 SELECT CAST(COUNT(*) AS BIGINT) AS total_records, CAST(SUM(total_amount) AS DECIMAL(18,2)) AS total_sales FROM fact_sales
 """
+LOAD_REPORT_AFTER_RESTART_SQL = LOADED_STATE_CTE + """,
+batches AS (SELECT DISTINCT batch_id, loaded_at FROM staging_sales),
+states AS (SELECT b.batch_id, l.sale_id,
+                  arg_max({'total': CAST(l.quantity * l.price AS DECIMAL(18,2))}, (l.loaded_at, l.batch_id, l.line_no)) AS s
+           FROM batches b JOIN lines l ON (l.loaded_at, l.batch_id) <= (b.loaded_at, b.batch_id) GROUP BY 1, 2)
+SELECT batch_id, COUNT(sale_id) AS total_records, CAST(SUM(s.total) AS DECIMAL(18,2)) AS total_sales
+FROM batches LEFT JOIN states USING (batch_id) GROUP BY 1
+"""
+
+
+def staged_line_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the load does with every staged line, and how often the line was delivered.
+
+    'deleted' lines are invalid and 'no_product' lines name no product. Of the others, the last one
+    of a sale is 'current', which is what the fact holds, and earlier ones are 'superseded'.
+    """
+    lines = read_table(spark, data_dir, "staging_sales")
+    invalid = F.coalesce((F.col("quantity") <= 0) | (F.col("price") <= 0) | F.col("customer_name").isNull(), F.lit(False))
+    dropped = F.when(invalid, "deleted").when(F.col("product_name").isNull(), "no_product")
+    once = lines.groupBy("batch_id", "line_no").agg(
+        F.min("sale_id").alias("sale_id"), F.min("loaded_at").alias("loaded_at"), F.min(dropped).alias("dropped"),
+        F.count(F.lit(1)).alias("deliveries"))
+    place = F.struct("loaded_at", "batch_id", "line_no")
+    last = once.where("dropped is null").groupBy("sale_id").agg(F.max(place).alias("_last"))
+    outcome = F.coalesce("dropped", F.when(place == F.col("_last"), "current").otherwise("superseded"))
+    return once.join(last, "sale_id", "left").select("batch_id", "line_no", "sale_id", "deliveries", outcome.alias("outcome"))
+
+
+STAGED_LINE_OUTCOMES_SQL = """
+WITH once AS (SELECT *, COUNT(*) AS deliveries FROM staging_sales GROUP BY ALL),
+judged AS (SELECT *, CASE WHEN quantity <= 0 OR price <= 0 OR customer_name IS NULL THEN 'deleted'
+                          WHEN product_name IS NULL THEN 'no_product' END AS dropped FROM once)
+SELECT batch_id, line_no, sale_id, deliveries,
+       CASE WHEN dropped IS NOT NULL THEN dropped
+            WHEN row_number() OVER (PARTITION BY sale_id, dropped ORDER BY loaded_at DESC, batch_id DESC, line_no DESC) = 1 THEN 'current'
+            ELSE 'superseded' END AS outcome
+FROM judged
+"""

@@ -5,14 +5,19 @@ the table's next state and writes it as a new version folder ``v000001``,
 ``v000002``, ... under the table folder. Spark writes a ``_SUCCESS`` marker
 only after all files of a write are committed, so readers take the newest
 version that has the marker: they never see a half-written table, and the
-previous version stays readable until the next one is complete.
+previous version stays readable until the next one is complete. A table that
+only grows is read as all its versions together, so each adds just new rows.
+
+A table that is updated in places is partitioned by a range of its key, and
+Spark replaces only the partitions that a write holds.
 """
 
 from __future__ import annotations
 
 import re
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from martkit.session import join_path
@@ -95,3 +100,39 @@ def publish_and_read(df: DataFrame, table_dir: str, **kwargs) -> DataFrame:
     path = publish(df, table_dir, **kwargs)
     return df.sparkSession.read.schema(df.schema).parquet(path) if not kwargs.get("partition_by") \
         else df.sparkSession.read.parquet(path)
+
+
+def read_all_versions(spark: SparkSession, table_dir: str, schema: T.StructType) -> DataFrame:
+    """Every row ever published to a table whose versions hold new rows only."""
+    paths = [join_path(table_dir, f"v{n:06d}") for n in committed_versions(spark, table_dir)]
+    return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
+
+
+class RangedTable:
+    """A Parquet table partitioned by ranges of an integer key, ``width`` keys each.
+
+    A write replaces the ranges that its rows fall in and leaves the files of all others alone.
+    Choose ``width`` so that a range stays within a few hundred megabytes.
+    """
+
+    RANGE = "key_range"
+
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType, width: int):
+        self.spark, self.path, self.schema, self.width = spark, path, schema, width
+
+    def range_of(self, key: str) -> Column:
+        return F.floor(F.col(key) / self.width)
+
+    def read(self, ranges: list[int] | None = None) -> DataFrame:
+        """All rows, or those of some ranges only, with the column ``key_range``."""
+        schema = T.StructType([*self.schema.fields, T.StructField(self.RANGE, T.LongType())])
+        if not path_exists(self.spark, self.path):
+            return self.spark.createDataFrame([], schema)
+        rows = self.spark.read.schema(schema).parquet(self.path)
+        return rows if ranges is None else rows.where(F.col(self.RANGE).isin(ranges))
+
+    def replace(self, rows: DataFrame) -> None:
+        """Store ``rows``, which carry ``key_range``, as the whole content of their ranges."""
+        # Spark gathers each range into few files, and splits ranges that are too large for one task.
+        (rows.select(*self.schema.names, self.RANGE).hint("rebalance", self.RANGE)
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(self.RANGE).parquet(self.path))

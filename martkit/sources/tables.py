@@ -56,6 +56,10 @@ SCHEMAS: dict[str, T.StructType] = {
         ("hire_date", T.DateType()),
     ),
     "shippers": _schema(("shipper_id", T.LongType()), ("shipper_name", T.StringType())),
+    "shipments": _schema(
+        ("shipment_id", T.LongType()), ("order_id", T.LongType()), ("shipped_date", T.DateType()),
+        ("delivered_date", T.DateType()),
+    ),
 }
 
 STAGING_SALES_SCHEMA = SCHEMAS["staging_sales"]

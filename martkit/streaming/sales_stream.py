@@ -4,19 +4,19 @@ Delivered batch files land in a folder and are read as a file stream with
 the declared staging schema. Progress lives in the query's checkpoint
 location, so a restarted query resumes after the last committed micro-batch.
 
-``run_warehouse_stream`` first keeps the lines of every micro-batch in an
-``arrived`` table. A batch may come in any number of files, so a list of
+``run_warehouse_stream`` keeps the lines that wait for the rest of their batch
+in an ``arrived`` table. A batch may come in any number of files, so a list of
 deliveries says how many lines each batch has. Batches are applied once they
 and all earlier ones are complete, by
 exactly the rules of the batch load (``martkit.plans.sales_load``): the
 dimensions are written before the fact, and the load ledger skips batches
 already applied, so a micro-batch that is replayed after a failure, or a
 batch file delivered twice, changes nothing. Daily totals are kept as
-per-bucket partial sums beside the bucketed fact: after each micro-batch the
-partials of the fact buckets it rewrote are recomputed from the stored fact,
+partial sums for each range of the fact: after each micro-batch the partials
+of the ranges it replaced are recomputed from the stored fact,
 before the batch is recorded as applied. A correction that moves a sale to
 another day, or a line that arrives long after its sale day, therefore
-updates the right days, and the work per micro-batch follows the buckets it
+updates the right days, and the work per micro-batch follows the ranges it
 touches, not the size of the fact.
 
 ``run_line_dedup_stream`` delivers each staged line once: Spark's streaming
@@ -32,9 +32,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from martkit.functions.money import TOTAL
+from martkit.operators.loading import pending_lines
 from martkit.plans.sales_load import SalesWarehouse, load_lines
-from martkit.session import join_path
-from martkit.sources.bucketed import BUCKET, BucketedTable, bucket_of
+from martkit.session import checkpoint_dir, join_path
+from martkit.sources.storage import RangedTable, publish_and_read, read_or_empty
 from martkit.sources.tables import STAGING_SALES_SCHEMA
 
 DAILY_PARTIAL_SCHEMA = T.StructType([
@@ -50,26 +51,22 @@ def staged_line_stream(spark: SparkSession, landing: str, files_per_trigger: int
     return reader.parquet(landing)
 
 
-def daily_partials(wh: SalesWarehouse) -> BucketedTable:
-    """Per fact bucket and sale_date: sales, sum and count of non-null totals."""
-    return BucketedTable(wh.spark, wh.path("daily_partials"), DAILY_PARTIAL_SCHEMA, None,
-                         wh.fact_table().buckets)
+def daily_partials(wh: SalesWarehouse) -> RangedTable:
+    """Per fact range and sale_date: sales, sum and count of non-null totals."""
+    return RangedTable(wh.spark, wh.path("daily_partials"), DAILY_PARTIAL_SCHEMA, wh.facts.width)
 
 
-def refresh_daily_partials(wh: SalesWarehouse, buckets: list[int]) -> None:
-    """Recompute the daily partial sums of the given fact buckets from the stored fact."""
-    facts = wh.fact_table()
-    parts = (facts.read(buckets).withColumn(BUCKET, bucket_of("sale_id", facts.buckets))
-             .groupBy(BUCKET, "sale_date")
-             .agg(F.count(F.lit(1)).alias("sales"), F.sum("total_amount").cast("decimal(28,2)").alias("total_sum"),
-                  F.count("total_amount").alias("priced")))
-    daily_partials(wh).replace(parts, buckets)
+def refresh_daily_partials(wh: SalesWarehouse, ranges: list[int]) -> None:
+    """Recompute the daily partial sums of the given fact ranges from the stored fact."""
+    daily_partials(wh).replace(
+        wh.facts.read(ranges).groupBy(RangedTable.RANGE, "sale_date")
+        .agg(F.count(F.lit(1)).alias("sales"), F.sum("total_amount").cast("decimal(28,2)").alias("total_sum"),
+             F.count("total_amount").alias("priced")))
 
 
 def daily_totals(wh: SalesWarehouse) -> DataFrame:
     """Sales and total per sale_date (NULL date is a day), from the partial sums."""
-    parts = daily_partials(wh).read()
-    return (parts.groupBy("sale_date")
+    return (daily_partials(wh).read().groupBy("sale_date")
             .agg(F.sum("sales").cast("long").alias("sales"),
                  F.when(F.sum("priced") > 0, F.sum("total_sum")).cast(TOTAL).alias("total_sales")))
 
@@ -89,22 +86,21 @@ def complete_lines(arrived: DataFrame, deliveries: DataFrame, ledger: DataFrame)
 
 
 def run_warehouse_stream(spark: SparkSession, landing: str, deliveries: str, warehouse: str, checkpoint: str,
-                         files_per_trigger: int | None = 1, fact_buckets: int | None = None) -> SalesWarehouse:
+                         files_per_trigger: int | None = 1) -> SalesWarehouse:
     """Apply every complete batch among the delivered files to the warehouse, then stop.
 
     ``deliveries`` is a Parquet table of (batch_id, loaded_at, n_lines); a batch missing from it waits.
-    ``fact_buckets`` sets the bucket count of a new fact (default: shuffle parallelism).
     """
-    wh = SalesWarehouse(spark, warehouse, fact_buckets)
-
-    def apply_complete() -> None:
-        arrived = spark.read.schema(STAGING_SALES_SCHEMA).parquet(wh.path("arrived"))
-        lines = complete_lines(arrived, spark.read.parquet(deliveries), wh.ledger)
-        load_lines(wh, lines, before_ledger=lambda touched: refresh_daily_partials(wh, touched))
+    wh = SalesWarehouse(spark, warehouse)
+    checkpoint_dir(spark)
 
     def apply(batch: DataFrame, epoch_id: int) -> None:
-        batch.write.mode("append").partitionBy("batch_id").parquet(wh.path("arrived"))
-        apply_complete()
+        # Lines of applied batches leave the table here; a replayed micro-batch adds nothing.
+        waiting = read_or_empty(spark, wh.path("arrived"), STAGING_SALES_SCHEMA).unionByName(batch)
+        waiting = pending_lines(waiting, wh.ledger).dropDuplicates(["batch_id", "line_no"])
+        arrived = publish_and_read(waiting, wh.path("arrived"))
+        lines = complete_lines(arrived, spark.read.parquet(deliveries), wh.ledger).checkpoint()
+        load_lines(wh, lines, after_fact=lambda ranges: refresh_daily_partials(wh, ranges))
 
     query = (staged_line_stream(spark, landing, files_per_trigger).writeStream
              .foreachBatch(apply)

@@ -41,6 +41,8 @@ CASES = [
     (rk.product_growth_rank, rk.PRODUCT_GROWTH_RANK_SQL),
     (rk.monthly_region_rank, rk.MONTHLY_REGION_RANK_SQL),
     (rk.monthly_top_regions, rk.MONTHLY_TOP_REGIONS_SQL),
+    (rk.top_selling_products, rk.TOP_SELLING_PRODUCTS_SQL),
+    (rk.product_demand_by_region, rk.PRODUCT_DEMAND_BY_REGION_SQL),
 ]
 
 

@@ -17,6 +17,8 @@ CASES = [
     (sl.loaded_customer_dimension, sl.LOADED_CUSTOMER_DIMENSION_SQL),
     (sl.loaded_product_dimension, sl.LOADED_PRODUCT_DIMENSION_SQL),
     (sl.loaded_sales_summary, sl.LOADED_SALES_SUMMARY_SQL),
+    (sl.staged_line_outcomes, sl.STAGED_LINE_OUTCOMES_SQL),
+    (sl.load_report_after_restart, sl.LOAD_REPORT_AFTER_RESTART_SQL),
 ]
 
 
@@ -62,7 +64,7 @@ def test_upsert_keys_and_measures(spark, scratch_dir):
     assert (fact[1].quantity, fact[1].price, fact[1].total_amount) == (7, None, None)
     assert fact[3].quantity is None and fact[3].total_amount is None
     report = {r.batch_id: (r.total_records, r.total_sales) for r in wh.report.collect()}
-    assert report == {10: (2, Decimal("15.00")), 11: (2, Decimal("0.00"))}
+    assert report == {10: (2, Decimal("15.00")), 11: (2, None)}
 
 
 def test_replay_and_new_member(spark, scratch_dir):
@@ -101,21 +103,37 @@ def test_keys_do_not_depend_on_the_number_of_partitions(spark, sf001, scratch_di
     assert got == expected
 
 
-def test_report_is_exact_after_a_stop_between_report_and_fact(spark, scratch_dir, monkeypatch):
-    from martkit.sources import bucketed
-
+@pytest.mark.parametrize("table", ["dim_product", "load_figures", "fact_sales", "load_ledger"])
+def test_a_load_stopped_before_any_table_is_resumed_exactly(spark, scratch_dir, monkeypatch, table):
     rows = _batch_rows()
-    expected_wh = sl.SalesWarehouse(spark, os.path.join(scratch_dir, "ok"))
-    sl.load_lines(expected_wh, _lines(spark, rows))
+    expected = sl.SalesWarehouse(spark, os.path.join(scratch_dir, "ok"))
+    sl.load_lines(expected, _lines(spark, rows))
     wh = sl.SalesWarehouse(spark, os.path.join(scratch_dir, "stopped"))
 
-    def stop(self, rows, buckets):
-        raise RuntimeError("stopped before the fact was stored")
+    def stop_at(real):
+        def write(rows, path=None):
+            if table in (path or wh.facts.path):
+                raise RuntimeError("stopped")
+            return real(rows, path) if path else real(rows)
+        return write
 
     with monkeypatch.context() as m:
-        m.setattr(bucketed.BucketedTable, "replace", stop)
+        m.setattr(sl, "publish", stop_at(sl.publish))
+        m.setattr(wh.facts, "replace", stop_at(wh.facts.replace))
         with pytest.raises(RuntimeError):
-            sl.load_lines(wh, _lines(spark, rows))
+            sl.load_lines(wh, _lines(spark, rows[:4]))
     sl.load_lines(wh, _lines(spark, rows))
-    assert sorted(map(tuple, wh.report.collect())) == sorted(map(tuple, expected_wh.report.collect()))
-    assert sorted(map(tuple, wh.fact.collect())) == sorted(map(tuple, expected_wh.fact.collect()))
+    for name in ("report", "fact"):
+        assert sorted(map(str, getattr(wh, name).collect())) == sorted(map(str, getattr(expected, name).collect()))
+
+
+def test_a_load_leaves_other_ranges_of_the_fact_alone(spark, scratch_dir):
+    d = dt.date(2025, 1, 1)
+    line = lambda sale, batch, at: (sale, "ann", "lamp", batch, Decimal("2.00"), d, batch, 1, at)
+    wh = sl.SalesWarehouse(spark, os.path.join(scratch_dir, "wh"), range_width=100)
+    files = lambda: {os.path.join(p, f) for p, _, fs in os.walk(wh.facts.path) for f in fs if f.endswith(".parquet")}
+    sl.load_lines(wh, _lines(spark, [line(5, 1, T1), line(105, 2, T1), line(205, 3, T1)]))
+    before = files()
+    sl.load_lines(wh, _lines(spark, [line(105, 4, T2), line(106, 5, T2)]))
+    assert len(before & files()) == 2 and len(files()) == 3
+    assert {r.sale_id: r.quantity for r in wh.fact.collect()} == {5: 1, 105: 4, 106: 5, 205: 3}

@@ -1,4 +1,4 @@
-"""Versioned tables and bucketed tables: commits, failed writes, partial rewrites."""
+"""Versioned and ranged tables: commits, failed writes, partial rewrites."""
 
 from __future__ import annotations
 
@@ -8,8 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from martkit.sources.bucketed import BucketedTable
-from martkit.sources.storage import committed_versions, publish, read_current
+from martkit.sources.storage import RangedTable, committed_versions, publish, read_all_versions, read_current
 
 SCHEMA = T.StructType([T.StructField("k", T.LongType()), T.StructField("v", T.LongType())])
 
@@ -27,26 +26,21 @@ def test_failed_write_keeps_previous_version(spark, scratch_dir):
     assert [tuple(r) for r in read_current(spark, table).collect()] == [(2, 20)]
 
 
-def test_bucketed_replace_rewrites_only_touched_buckets(spark, scratch_dir):
-    stats = {"n": lambda: F.count(F.lit(1)), "s": lambda: F.sum("v")}
-    t = BucketedTable(spark, os.path.join(scratch_dir, "b"), SCHEMA, "k", 8, stats)
-    rows = spark.createDataFrame([(i, i * 10) for i in range(100)], SCHEMA)
-    t.replace(rows, list(range(8)))
-    before = {r.bucket: r.path for r in t.manifest().collect()}
-    change = spark.createDataFrame([(3, 0), (1000, 5)], SCHEMA)
-    touched = t.touched(change)
-    assert 0 < len(touched) <= 2
-    current = t.read(touched)
-    merged = current.join(change.withColumnRenamed("v", "nv"), "k", "full") \
-        .select("k", F.coalesce("nv", "v").alias("v"))
-    t.replace(merged, touched)
-    after = {r.bucket: r.path for r in t.manifest().collect()}
-    assert {b for b in before if before[b] != after[b]} == set(touched)
+def test_only_ranges_of_the_written_rows_are_replaced(spark, scratch_dir):
+    t = RangedTable(spark, os.path.join(scratch_dir, "r"), SCHEMA, 10)
+    put = lambda rows: t.replace(spark.createDataFrame(rows, SCHEMA).withColumn(t.RANGE, t.range_of("k")))
+    assert t.read().count() == 0
+    put([(i, 1) for i in range(-10, 30)])
+    # The new content may be derived from the ranges that it replaces.
+    t.replace(t.read([1]).withColumn("v", F.col("v") + 1).where("k < 15"))
     got = {r.k: r.v for r in t.read().collect()}
-    expected = {i: i * 10 for i in range(100)}
-    expected.update({3: 0, 1000: 5})
-    assert got == expected
-    totals = t.totals().first()
-    assert (totals.n, totals.s) == (101, sum(expected.values()))
-    reopened = BucketedTable(spark, os.path.join(scratch_dir, "b"), SCHEMA, "k", 99, stats)
-    assert reopened.buckets == 8
+    assert got == {k: 2 if k >= 10 and k < 15 else 1 for k in range(-10, 30) if not 15 <= k < 20}
+    assert {r.k for r in t.read([-1, 7]).collect()} == set(range(-10, 0))
+
+
+def test_a_growing_table_holds_all_versions(spark, scratch_dir):
+    table = os.path.join(scratch_dir, "g")
+    assert read_all_versions(spark, table, SCHEMA).count() == 0
+    for k in (1, 2):
+        publish(spark.createDataFrame([(k, k)], SCHEMA), table)
+    assert sorted(r.k for r in read_all_versions(spark, table, SCHEMA).collect()) == [1, 2]
