@@ -1,9 +1,11 @@
 """Near-duplicate documents: one-permutation MinHash, banded buckets, star-shaped candidates.
 
 Texts with equal shingle sets are one class. In each band bucket, classes are first compared
-with the least class only. Where a bucket still spans several components, its members of
-different components are compared too, so no link found by the bands is lost. Every link is
-confirmed on the full shingle sets.
+with the least class only. Where a bucket still spans several components, members of different
+components are compared too, so no link found by the bands is lost. As long as these would be many
+pairs, each bucket compares everything with one more class, drawn by hash: the components of a large
+group of near copies soon grow together, and few pairs remain. Every link is confirmed on the full
+shingle sets.
 """
 
 from __future__ import annotations
@@ -20,6 +22,8 @@ from martkit.session import checkpoint_dir, join_path
 # Eight rows a band keep unlike texts apart; 64 bands miss a similarity of 0.8 once in 100,000 times.
 BINS, BANDS = 512, 64
 FIRST_BANDS = 4
+# Pivots are drawn while the pairs left outnumber the bucket members by this factor, up to so many times.
+PAIRS_A_MEMBER, PIVOTS = 2, 12
 _ORDER = np.argsort(np.random.default_rng(11).random((BINS, BINS)), axis=1).astype(np.int16)
 
 
@@ -68,6 +72,17 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, width: int, percent: int) ->
     return both.where(100 * shared >= percent * (F.size("x") + F.size("y") - shared)).select("a", "b")
 
 
+def _undecided(members: DataFrame, found: DataFrame):
+    """Members of buckets that span several components, and how many there are and could pair up."""
+    placed = (members.join(found.withColumnRenamed("id", "rep"), "rep", "left")
+              .select("key", "rep", "n_shingles", F.coalesce("component", "rep").alias("component")))
+    sizes = placed.groupBy("key", "component").agg(F.count("*").alias("n")).groupBy("key").agg(
+        F.sum("n").alias("members"), F.sum(F.col("n") * F.col("n")).alias("alone"))
+    mixed = sizes.withColumn("pairs", (F.col("members") * F.col("members") - F.col("alone")) / 2).where("pairs > 0")
+    left = mixed.agg(F.coalesce(F.sum("members"), F.lit(0)).alias("members"), F.coalesce(F.sum("pairs"), F.lit(0)).alias("pairs")).first()
+    return placed.join(mixed.select("key"), "key", "left_semi"), left
+
+
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """(doc_id, n_shingles, component_id, kept) for each row of ``docs``.
 
@@ -97,15 +112,23 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
              .where(F.coalesce("ca", "a") != F.coalesce("cb", "b")).select("a", "b").checkpoint())
     links = links.union(_confirmed(later, texts, width, percent).checkpoint())
     stars, found = stars.union(later), connect(links).checkpoint()
-    placed = (members.join(found.withColumnRenamed("id", "rep"), "rep", "left")
-              .select("key", "rep", "n_shingles", F.coalesce("component", "rep").alias("component")))
-    mixed = placed.groupBy("key").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).where("lo < hi")
-    rest = placed.join(mixed.select("key"), "key", "left_semi")
-    other = rest.select("key", F.col("rep").alias("b"), F.col("n_shingles").alias("n"), F.col("component").alias("other"))
-    pairs = (rest.withColumnRenamed("rep", "a").join(other, "key").where("a < b and component != other").where(alike)
-             .select("a", "b").distinct().join(stars, ["a", "b"], "left_anti").checkpoint())
-    if not pairs.isEmpty():
-        links = links.union(_confirmed(pairs, texts, width, percent))
+    for turn in range(PIVOTS + 1):
+        rest, left = _undecided(members, found)
+        if not left.pairs:
+            break
+        if left.pairs > PAIRS_A_MEMBER * left.members and turn < PIVOTS:
+            drawn = rest.groupBy("key").agg(F.min_by(F.struct("rep", "n_shingles", "component"), F.xxhash64("rep", F.lit(turn))).alias("p"))
+            met = rest.join(drawn.select("key", F.col("p.rep").alias("b"), F.col("p.n_shingles").alias("n"), F.col("p.component").alias("other")), "key")
+            # A class that met its whole bucket is done there.
+            members = members.join(drawn.select("key", F.col("p.rep").alias("rep")), ["key", "rep"], "left_anti").checkpoint()
+        else:
+            met = rest.join(rest.select("key", F.col("rep").alias("b"), F.col("n_shingles").alias("n"), F.col("component").alias("other")), "key").where("rep < b")
+        pairs = (met.where("component != other").where(alike).select(F.least("rep", "b").alias("a"), F.greatest("rep", "b").alias("b"))
+                 .distinct().join(stars, ["a", "b"], "left_anti").checkpoint())
+        links = links.union(_confirmed(pairs, texts, width, percent).checkpoint())
+        if left.pairs <= PAIRS_A_MEMBER * left.members:
+            break
+        stars, found = stars.union(pairs), connect(links).checkpoint()
     same = sketches.join(classes.drop("bands"), ["n_shingles", "f1", "f2"]).where("id != rep")
     found = connect(links.union(same.select(F.col("rep").alias("a"), F.col("id").alias("b"))))
     return (sketches.join(found, "id", "left")
