@@ -10,6 +10,8 @@ shingle sets.
 
 from __future__ import annotations
 
+import uuid
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -23,7 +25,7 @@ from martkit.session import checkpoint_dir, join_path
 BINS, BANDS = 512, 64
 FIRST_BANDS = 4
 # Pivots are drawn while the pairs left outnumber the bucket members by this factor, up to so many times.
-PAIRS_A_MEMBER, PIVOTS = 2, 12
+PAIRS_A_MEMBER, PIVOTS = 16, 12
 _ORDER = np.argsort(np.random.default_rng(11).random((BINS, BINS)), axis=1).astype(np.int16)
 
 
@@ -64,6 +66,10 @@ def _sets(width: int, sketch: bool):
 
 def _confirmed(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
     ids = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+    # Stored, their size is known: while it is small, Spark sends the ids to the texts, not texts to ids.
+    folder = join_path(checkpoint_dir(pairs.sparkSession), f"compared-{uuid.uuid4().hex}")
+    ids.write.parquet(folder)
+    ids = pairs.sparkSession.read.parquet(folder)
     sets = (texts.join(ids, "id", "left_semi").dropDuplicates(["id"])
             .mapInArrow(_sets(width, False), "id long, shingles array<long>"))
     both = (pairs.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("x")), "a")
@@ -119,8 +125,8 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
         if left.pairs > PAIRS_A_MEMBER * left.members and turn < PIVOTS:
             drawn = rest.groupBy("key").agg(F.min_by(F.struct("rep", "n_shingles", "component"), F.xxhash64("rep", F.lit(turn))).alias("p"))
             met = rest.join(drawn.select("key", F.col("p.rep").alias("b"), F.col("p.n_shingles").alias("n"), F.col("p.component").alias("other")), "key")
-            # A class that met its whole bucket is done there.
-            members = members.join(drawn.select("key", F.col("p.rep").alias("rep")), ["key", "rep"], "left_anti").checkpoint()
+            # Settled buckets stay settled, and a class that met its whole bucket is done there.
+            members = rest.drop("component").join(drawn.select("key", F.col("p.rep").alias("rep")), ["key", "rep"], "left_anti").checkpoint()
         else:
             met = rest.join(rest.select("key", F.col("rep").alias("b"), F.col("n_shingles").alias("n"), F.col("component").alias("other")), "key").where("rep < b")
         pairs = (met.where("component != other").where(alike).select(F.least("rep", "b").alias("a"), F.greatest("rep", "b").alias("b"))
