@@ -3,9 +3,9 @@
 Texts with equal shingle sets are one class. In each band bucket, classes are first compared
 with the least class only. Where a bucket still spans several components, members of different
 components are compared too, so no link found by the bands is lost. As long as these would be many
-pairs, each bucket compares everything with one more class, drawn by hash: the components of a large
-group of near copies soon grow together, and few pairs remain. Every link is confirmed on the full
-shingle sets.
+pairs, each class is compared with one more class of one of its buckets, drawn by hash: the
+components of a large group of near copies soon grow together, and few pairs remain. Every link is
+confirmed on the full shingle sets.
 """
 
 from __future__ import annotations
@@ -123,10 +123,13 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
         if not left.pairs:
             break
         if left.pairs > PAIRS_A_MEMBER * left.members and turn < PIVOTS:
+            # Settled buckets stay settled, so only the others are kept from turn to turn.
+            rest = rest.checkpoint()
+            members = rest.drop("component")
             drawn = rest.groupBy("key").agg(F.min_by(F.struct("rep", "n_shingles", "component"), F.xxhash64("rep", F.lit(turn))).alias("p"))
-            met = rest.join(drawn.select("key", F.col("p.rep").alias("b"), F.col("p.n_shingles").alias("n"), F.col("p.component").alias("other")), "key")
-            # Settled buckets stay settled, and a class that met its whole bucket is done there.
-            members = rest.drop("component").join(drawn.select("key", F.col("p.rep").alias("rep")), ["key", "rep"], "left_anti").checkpoint()
+            asked = rest.groupBy("rep").agg(F.min_by(F.struct("key", "n_shingles", "component"), F.xxhash64("key", F.lit(turn))).alias("m"))
+            met = (asked.select("rep", "m.*").join(drawn, "key")
+                   .select("rep", "n_shingles", "component", F.col("p.rep").alias("b"), F.col("p.n_shingles").alias("n"), F.col("p.component").alias("other")))
         else:
             met = rest.join(rest.select("key", F.col("rep").alias("b"), F.col("n_shingles").alias("n"), F.col("component").alias("other")), "key").where("rep < b")
         pairs = (met.where("component != other").where(alike).select(F.least("rep", "b").alias("a"), F.greatest("rep", "b").alias("b"))
