@@ -13,6 +13,8 @@ A digest is the lower-case hex SHA-256 of its inputs joined together; it is kept
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -56,6 +58,16 @@ def _beside_siblings(nodes: DataFrame, fanout: int) -> DataFrame:
                       found(offsets, lambda o: slot + o < fanout).alias("after"))
 
 
+def _stored(nodes: DataFrame) -> DataFrame:
+    """Write a level to the shared checkpoint folder and read it back.
+
+    A checkpoint would keep Spark's size estimate, which each self-join squares: after some fifteen
+    levels that number alone fills the driver."""
+    folder = join_path(checkpoint_dir(nodes.sparkSession), f"manifest-{uuid.uuid4().hex}")
+    nodes.write.parquet(folder)
+    return nodes.sparkSession.read.schema(nodes.schema).parquet(folder)
+
+
 def _parent(digest: Column, before: Column, after: Column) -> Column:
     return _digest(_text(F.concat(before, digest, after)))
 
@@ -67,12 +79,12 @@ def _levels(leaves: DataFrame, fanout: int) -> list[DataFrame]:
     largest = leaves.agg(F.max("size")).first()[0] or 0
     levels, nodes = [], leaves
     while largest > 1:
-        levels.append(_beside_siblings(nodes, fanout).checkpoint())
+        levels.append(_stored(_beside_siblings(nodes, fanout)))
         nodes = (levels[-1].where((F.col("place") % fanout == 0) & (F.col("size") > 1))
                  .select("tree", F.floor(F.col("place") / fanout).alias("place"), F.ceil(F.col("size") / fanout).alias("size"),
                          _parent(F.col("digest"), F.col("before"), F.col("after")).alias("digest")))
         largest = -(-largest // fanout)
-    levels.append(nodes.withColumns({"before": F.lit(b""), "after": F.lit(b"")}).checkpoint())
+    levels.append(_stored(nodes.withColumns({"before": F.lit(b""), "after": F.lit(b"")})))
     return levels
 
 
