@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import base64
 import hashlib
 import re
 import struct
@@ -16,7 +17,9 @@ from pyspark.sql import functions as F
 from martkit.session import checkpoint_dir, join_path, new_run_dir
 
 DICTIONARY_FRAME = 0x184D2A5D
+FRAME_START = b"\x28\xb5\x2f\xfd"
 ARCHIVE_BYTES = 32 << 20
+READ_BYTES = 1 << 20
 _ID = "urn:page:"
 
 
@@ -35,42 +38,97 @@ def record(page_id: int | None, url: str | None, payload: bytes, digest: str, re
     return "\r\n".join(head).encode() + b"\r\n\r\n" + block + b"\r\n\r\n"
 
 
-def read_archive(data: bytes):
-    """(headers, payload length, payload) of each record; raises ValueError where a record is not sound."""
-    magic, size = struct.unpack_from("<II", data)
-    if magic != DICTIONARY_FRAME:
-        raise ValueError("no dictionary frame")
-    raw = data[8:8 + size]
-    decoder = zstandard.ZstdDecompressor(dict_data=zstandard.ZstdCompressionDict(raw) if raw else None)
-    at = 8 + size
-    while at < len(data):
-        frame = decoder.decompressobj()
-        text = frame.decompress(data[at:] if len(data) - at < 1 << 16 else memoryview(data)[at:at + (1 << 16)])
-        used = min(len(data), at + (1 << 16))
-        parts = [text]
-        while not frame.eof:
-            if used >= len(data):
-                raise ValueError("cut frame")
-            parts.append(frame.decompress(memoryview(data)[used:used + (1 << 16)]))
-            used = min(len(data), used + (1 << 16))
-        at, text = used - len(frame.unused_data), b"".join(parts)
-        head, _, rest = text.partition(b"\r\n\r\n")
-        version, *lines = head.decode().split("\r\n")
-        fields = dict(line.split(": ", 1) for line in lines)
-        length = int(fields["Content-Length"])
-        if not version.startswith("WARC/1.") or rest[length:] != b"\r\n\r\n":
-            raise ValueError(f"bad header or length in {fields.get('WARC-Record-ID')}")
-        http, _, payload = rest[:length].partition(b"\r\n\r\n")
-        stated = int(re.search(rb"(?i)\r\nContent-Length: (\d+)", http)[1])
-        digest = fields["WARC-Payload-Digest"].removeprefix("sha1:")
-        if fields["WARC-Type"] == "response" and (len(payload) != stated or hashlib.sha1(payload).hexdigest() != digest):
-            raise ValueError(f"bad payload in {fields['WARC-Record-ID']}")
-        yield fields, stated, payload
+def frames(source):
+    """(contents, fault) of each frame of a readable archive; contents are None where a frame is damaged.
+
+    A dictionary frame, plain or compressed itself, applies to what follows; other skippable frames
+    are passed over. After damage, reading goes on where the next frame begins.
+    """
+    decoder, held = zstandard.ZstdDecompressor(), bytearray()
+
+    def more() -> bool:
+        data = source.read(READ_BYTES)
+        held.extend(data)
+        return bool(data)
+
+    while True:
+        while len(held) < 8 and more():
+            pass
+        if not held:
+            return
+        magic, size = struct.unpack("<II", bytes(held[:8]).ljust(8, b"\0"))
+        if magic >> 4 == DICTIONARY_FRAME >> 4:
+            while len(held) < 8 + size and more():
+                pass
+            words = bytes(held[8:8 + size])
+            del held[:8 + size]
+            if magic == DICTIONARY_FRAME and words:
+                if words.startswith(FRAME_START):
+                    words = zstandard.ZstdDecompressor().decompressobj().decompress(words)
+                decoder = zstandard.ZstdDecompressor(dict_data=zstandard.ZstdCompressionDict(words))
+            continue
+        frame, parts, used, fault = decoder.decompressobj(), [], 0, None
+        try:
+            while not frame.eof:
+                if used == len(held) and not more():
+                    raise ValueError("frame is cut off")
+                part = bytes(held[used:used + (1 << 16)])
+                used += len(part)
+                parts.append(frame.decompress(part))
+            used -= len(frame.unused_data)
+        except (zstandard.ZstdError, ValueError) as error:
+            fault, used = str(error), held.find(FRAME_START, 1)
+            while used < 0:
+                seen = max(1, len(held) - 3)
+                if not more():
+                    used = len(held)
+                    break
+                used = held.find(FRAME_START, seen)
+        del held[:used]
+        yield (None if fault else b"".join(parts)), fault
+
+
+def sha1_hex(stated: str | None) -> str | None:
+    """A stated SHA-1 digest, hexadecimal or base32, as lower-case hex; None for other algorithms."""
+    name, _, value = (stated or "").partition(":")
+    if name.lower() != "sha1":
+        return None
+    return base64.b32decode(value.upper()).hex() if len(value) == 32 else value.lower()
+
+
+def parse_record(text: bytes) -> tuple[dict[str, str], int | None, str | None, bytes]:
+    """(headers by lower-case name, payload length, SHA-1 of the payload, payload) of a record.
+
+    Raises ValueError if headers, length or a SHA-1 digest do not fit the contents. The payload is the
+    HTTP body, or all that a record without HTTP holds. Digests of chunked or truncated bodies are not compared.
+    """
+    head, _, rest = text.partition(b"\r\n\r\n")
+    version, *lines = re.sub(r"\r\n[ \t]+", " ", head.decode(errors="replace")).split("\r\n")
+    fields = {name.strip().lower(): value.strip() for name, _, value in (line.partition(":") for line in lines)}
+    if not version.startswith("WARC/") or not fields.get("content-length", "").isdecimal() or not fields.get("warc-type"):
+        raise ValueError("no sound record header")
+    length = int(fields["content-length"])
+    if rest[length:] != b"\r\n\r\n":
+        raise ValueError(f"length is not as stated in {fields.get('warc-record-id')}")
+    http, payload = b"", rest[:length]
+    if fields.get("content-type", "").lower().startswith("application/http"):
+        http, _, payload = payload.partition(b"\r\n\r\n")
+    digest = sha1_hex(fields.get("warc-payload-digest"))
+    if fields["warc-type"] == "revisit":
+        stated = re.search(rb"(?i)\r\nContent-Length: *(\d+)", http)
+        return fields, int(stated[1]) if stated else None, digest, payload
+    found = hashlib.sha1(payload).hexdigest()
+    partial = "warc-truncated" in fields or re.search(rb"(?i)\r\nTransfer-Encoding:", http)
+    if digest not in (None, found) and not partial:
+        raise ValueError(f"payload does not fit its digest in {fields.get('warc-record-id')}")
+    return fields, len(payload), found, payload
 
 
 def train_dictionary(pages: DataFrame, sample: int = 500, max_chars: int = 50_000) -> bytes:
     """A dictionary from at most ``sample`` pages of at most ``max_chars``; empty where they are too few."""
-    rows = pages.where(F.length("html").between(1, max_chars)).orderBy(F.xxhash64("page_id")).limit(sample).select("html")
+    fit = pages.where(F.length("html").between(1, max_chars))
+    chosen = fit.select("page_id").distinct().orderBy(F.xxhash64("page_id")).limit(sample)
+    rows = fit.join(F.broadcast(chosen), "page_id").select("html").limit(sample)
     try:
         return zstandard.train_dictionary(64 << 10, [r.html.encode() for r in rows.collect()]).as_bytes()
     except zstandard.ZstdError:
@@ -102,7 +160,7 @@ def write_archives(pages: DataFrame, folder: str, min_revisit: int = 1000) -> Da
             for row in zip(*(batch[c].to_pylist() for c in ("page_id", "url", "html", "digest", "refers_to"))):
                 if out is None:
                     name, size, count = f"{uuid.uuid4().hex}.warc.zst", 0, 0
-                    out = fs.open_output_stream(f"{base}/{name}")
+                    out = fs.open_output_stream(f"{base}/{name}", compression=None)
                     out.write(struct.pack("<II", DICTIONARY_FRAME, len(raw)) + raw)
                 frame = coder.compress(record(row[0], row[1], row[2].encode(), row[3], row[4]))
                 out.write(frame)
@@ -119,29 +177,46 @@ def write_archives(pages: DataFrame, folder: str, min_revisit: int = 1000) -> Da
 
 
 def read_archives(archives: DataFrame) -> DataFrame:
-    """(page_id, url, payload_bytes, payload_digest, record_type, refers_to, html) of each record; html is null for revisits."""
-    page = lambda uri: int(uri[len(_ID) + 1:-1]) if uri and len(uri) > len(_ID) + 2 else None
+    """One row for each record of the archives at ``path``, theirs or those of other tools.
+
+    ``html`` is the payload as UTF-8 text, null for revisits; ``page_id`` and ``refers_to`` are null for records that
+    ``write_archives`` did not make, which ``record_id`` and ``refers_to_id`` name. A damaged record is a row with
+    nothing but its ``path`` and ``fault``. Each archive is read in a task of its own; no archives give no rows.
+    """
+    page = lambda uri: int(uri[len(_ID) + 1:-1]) if re.fullmatch(rf"<{_ID}-?\d+>", uri or "") else None
+
+    def row(path, text, fault):
+        try:
+            if fault:
+                raise ValueError(fault)
+            h, size, digest, payload = parse_record(text)
+        except ValueError as error:
+            return {"path": path, "fault": str(error)}
+        own, other = h.get("warc-record-id"), h.get("warc-refers-to")
+        return {"page_id": page(own), "url": h.get("warc-target-uri"), "payload_bytes": size, "payload_digest": digest,
+                "record_type": h["warc-type"], "refers_to": page(other), "record_id": own, "refers_to_id": other, "path": path,
+                "html": None if h["warc-type"] == "revisit" else payload.decode(errors="replace")}
 
     def run(batches):
         for batch in batches:
             for path in batch["path"].to_pylist():
                 fs, at = pafs.FileSystem.from_uri(path)
-                with fs.open_input_stream(at) as source:
-                    data = source.read()
-                rows = []
-                for h, size, payload in read_archive(data):
-                    whole = h["WARC-Type"] == "response"
-                    rows.append((page(h["WARC-Record-ID"]), h["WARC-Target-URI"], size, h["WARC-Payload-Digest"][5:],
-                                 h["WARC-Type"], page(h.get("WARC-Refers-To")), payload.decode() if whole else None))
-                    if len(rows) == 500:
-                        yield pa.RecordBatch.from_pylist([dict(zip(schema.names, r)) for r in rows], schema)
-                        rows = []
-                yield pa.RecordBatch.from_pylist([dict(zip(schema.names, r)) for r in rows], schema)
-
-    schema = pa.schema([("page_id", pa.int64()), ("url", pa.string()), ("payload_bytes", pa.int64()), ("payload_digest", pa.string()),
-                        ("record_type", pa.string()), ("refers_to", pa.int64()), ("html", pa.string())])
-    return archives.select("path").repartition(F.col("path")).mapInArrow(
-        run, "page_id long, url string, payload_bytes long, payload_digest string, record_type string, refers_to long, html string")
+                with fs.open_input_stream(at, compression=None) as source:
+                    rows, size = [], 0
+                    for text, fault in frames(source):
+                        rows.append(row(path, text, fault))
+                        size += len(text or b"")
+                        if size > 4 << 20 or len(rows) == 500:
+                            yield pa.RecordBatch.from_pylist(rows, schema)
+                            rows, size = [], 0
+                    yield pa.RecordBatch.from_pylist(rows, schema)
+
+    numbers = ("page_id", "payload_bytes", "refers_to")
+    names = ("page_id", "url", "payload_bytes", "payload_digest", "record_type", "refers_to", "html", "record_id", "refers_to_id", "path", "fault")
+    schema = pa.schema([(n, pa.int64() if n in numbers else pa.string()) for n in names])
+    paths = archives.select("path").distinct()
+    return paths.repartitionByRange(max(1, paths.count()), "path").mapInArrow(
+        run, ", ".join(f"{n} {'long' if n in numbers else 'string'}" for n in names))
 
 
 def page_archives(spark: SparkSession, data_dir: str) -> DataFrame:
