@@ -7,7 +7,7 @@ the parent: the message that wrote most of them.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from martkit.session import checkpoint_dir
@@ -50,12 +50,31 @@ def _parts(text: Column) -> Column:
                        lambda x: F.struct(F.xxhash64(x).alias("digest"), F.length(x).alias("size")))
 
 
+def _nearest_writers(quotes: DataFrame, written: DataFrame, block: int = 1024) -> DataFrame:
+    """``quotes`` (conv_id, digest, turn, level, size) with ``source``, the latest earlier turn that wrote the same.
+
+    Turns meet in blocks, and each block hands only its latest writer on, so that words repeated
+    through a long conversation do not gather in one task.
+    """
+    keys = ["conv_id", "digest"]
+    asked = quotes.withColumn("writer", F.lit(None).cast("long"))
+    wrote = (written.join(quotes.select(*keys).distinct(), keys, "left_semi").distinct()
+             .select(*keys, "turn", F.lit(None).cast("long").alias("level"), F.lit(None).cast("int").alias("size"), F.col("turn").alias("writer")))
+    both = asked.unionByName(wrote).withColumn("block", F.floor(F.col("turn") / block))
+    within = Window.partitionBy(*keys, "block").orderBy("turn").rangeBetween(Window.unboundedPreceding, -1)
+    before = Window.partitionBy(*keys).orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    handed = both.groupBy(*keys, "block").agg(F.max("writer").alias("latest")).withColumn("handed", F.max("latest").over(before)).drop("latest")
+    return (both.withColumn("near", F.max("writer").over(within)).where("writer is null").join(handed, [*keys, "block"])
+            .select(*quotes.columns, F.coalesce("near", "handed").alias("source")))
+
+
 def reply_threads(messages: DataFrame) -> DataFrame:
     """(conv_id, turn, reply_to, root_turn, depth, role, text) for ``messages`` (conv_id, turn, role, text).
 
     ``reply_to`` is the turn of the message of which most is quoted, null if there is none before;
-    what several messages wrote counts for the earliest. Sorting by root_turn, depth and turn gives reply order. Messages of quotes only or
-    without text are nobody's parent. Repeated rows are one message.
+    what several messages wrote counts for the latest before the reply. Sorting by root_turn, depth and turn gives reply
+    order. Messages of quotes only or without text are nobody's parent. Repeated rows are one message; messages without
+    conv_id or turn are nobody's reply. No messages give no rows.
     """
     checkpoint_dir(messages.sparkSession)
     lines = F.col("lines")
@@ -65,11 +84,15 @@ def reply_threads(messages: DataFrame) -> DataFrame:
     posts = (messages.select("conv_id", "turn", "role", quote_levels(F.col("text")).alias("lines"))
              .select("conv_id", "turn", "role", passage(lines, F.lit(0)).alias("text"), quotes.alias("quotes"))
              .distinct().checkpoint())
-    originals = (posts.select("conv_id", "turn", F.inline(_parts(F.col("text")))).groupBy("conv_id", "digest")
-                 .agg(F.min("turn").alias("source")))
-    parents = (posts.select("conv_id", "turn", F.inline("quotes")).join(originals, ["conv_id", "digest"])
-               .where("source < turn").groupBy("conv_id", "turn", "level", "source").agg(F.sum("size").alias("size"))
-               .groupBy("conv_id", "turn").agg(F.min_by("source", F.struct("level", -F.col("size"), "source")).alias("reply_to")))
+    written = posts.select("conv_id", F.col("turn").cast("long").alias("turn"), F.inline(_parts(F.col("text")))).drop("size")
+    span = written.groupBy("conv_id", "digest").agg(F.min("turn").alias("first"), F.max("turn").alias("last"))
+    asked = (posts.select("conv_id", F.col("turn").cast("long").alias("turn"), F.inline("quotes")).join(span, ["conv_id", "digest"])
+             .where("first < turn").select("conv_id", "digest", "turn", F.col("level").cast("long").alias("level"), "size", "last").checkpoint())
+    # Only what was written both before and after a reply needs a search for the nearest writer.
+    found = (asked.where("last < turn").withColumnRenamed("last", "source")
+             .unionByName(_nearest_writers(asked.where("last >= turn").drop("last"), written)))
+    parents = (found.groupBy("conv_id", "turn", "level", "source").agg(F.sum("size").alias("size"))
+               .groupBy("conv_id", "turn").agg(F.min_by("source", F.struct("level", -F.col("size"), -F.col("source"))).alias("reply_to")))
     parents = parents.checkpoint()
     answered = parents.select("conv_id", F.col("turn").alias("reply_to"), F.lit(True).alias("open"))
     steps = (parents.join(answered, ["conv_id", "reply_to"], "left")
