@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StringType
 
+from martkit.llm.columns import spare_name
 from martkit.session import checkpoint_dir, join_path
 
 NO_ID = -(1 << 63)
@@ -82,20 +83,16 @@ def kept_lines(text: str | None, keep: bytes | None) -> list[str]:
     return [line for i, line in enumerate(lines) if i >= len(bits) or bits[i]]
 
 
-def with_version(docs: DataFrame) -> DataFrame:
-    """Add the hash that tells apart different texts under one doc_id."""
-    return docs.withColumn("version", F.xxhash64("text"))
-
-
 def repeated_lines(docs: DataFrame, min_chars: int = 20, min_docs: int = 3) -> DataFrame:
-    """(doc_id, version, keep) for each document that loses lines.
+    """(doc_id, version, keep) for each document that loses lines; ``version`` is the hash of its text.
 
     A line of ``min_chars`` or more code points, compared without outer white space and ASCII
     case, that ``min_docs`` documents hold stays only in the largest doc_id. Rows without a
     doc_id count as one document below all others. ``keep`` is a compressed bitmap, one bit a line.
+    Null and empty texts lose nothing, rows with equal id and text share a bitmap, and no rows give none.
     """
     checkpoint_dir(docs.sparkSession)
-    rows = with_version(docs).select("doc_id", "version", "text").mapInArrow(
+    rows = docs.select("doc_id", F.xxhash64("text").alias("version"), "text").mapInArrow(
         _line_rows(min_chars), "key binary, doc_id long, version long, line int")
     newest = F.col("doc_id").desc()
     repeats = (rows.repartitionByRange("key", newest).sortWithinPartitions("key", newest, "version", "line")
@@ -107,11 +104,16 @@ def repeated_lines(docs: DataFrame, min_chars: int = 20, min_docs: int = 3) -> D
             .select(F.nullif("doc_id", F.lit(NO_ID)).alias("doc_id"), "version", _bitmap("lines").alias("keep")))
 
 
-def with_bitmaps(docs: DataFrame, bitmaps: DataFrame) -> DataFrame:
-    """``docs`` with the ``keep`` bitmap of each row, null where every line stays."""
-    b = bitmaps.select(F.col("doc_id").alias("_d"), F.col("version").alias("_v"), "keep")
-    d = with_version(docs.drop("keep", "version"))
-    return d.join(b, F.col("doc_id").eqNullSafe(F.col("_d")) & (F.col("version") == F.col("_v")), "left").drop("_d", "_v", "version")
+def with_bitmaps(docs: DataFrame, bitmaps: DataFrame, name: str = "keep") -> DataFrame:
+    """``docs`` with the bitmap of each row as column ``name``, null where every line stays.
+
+    A column of that name is replaced; all others stay as they are.
+    """
+    docs = docs.drop(name)
+    doc, version = spare_name(docs, "_doc"), spare_name(docs, "_version")
+    b = bitmaps.select(F.col("doc_id").alias(doc), F.col("version").alias(version), F.col("keep").alias(name))
+    same = F.col("doc_id").eqNullSafe(F.col(doc)) & (F.xxhash64("text") == F.col(version))
+    return docs.join(b, same, "left").select(*docs.columns, name)
 
 
 @F.pandas_udf(StringType())

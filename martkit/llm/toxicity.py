@@ -101,18 +101,21 @@ def train(docs: DataFrame, labels: DataFrame, sample: int = 6000, max_chars: int
     return fit(terms.flatten().to_numpy(), np.diff(terms.offsets.to_numpy()), got["toxic"].to_pylist())
 
 
-def score_toxicity(docs: DataFrame, model: FactorizationMachine) -> DataFrame:
-    """``docs`` with a toxicity ``score`` from 0 to 1; null and empty texts get the score of no terms."""
+def score_toxicity(docs: DataFrame, model: FactorizationMachine, name: str = "score") -> DataFrame:
+    """``docs`` with a toxicity score from 0 to 1 as column ``name``, in place of one of that name.
+
+    Null and empty texts get the score of no terms, repeated rows the same score; no rows give none.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    docs = docs.drop("score")
+    docs = docs.drop(name)
 
     def run(batches):
         for batch in batches:
             scores = [shared.value.score(hashed_terms(t)) for t in batch["text"].to_pylist()]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(scores, pa.float64())],
-                                             [*batch.schema.names, "score"])
+                                             [*batch.schema.names, name])
 
-    return docs.mapInArrow(run, docs.withColumn("score", F.lit(0.0)).schema)
+    return docs.mapInArrow(run, docs.withColumn(name, F.lit(0.0)).schema)
 
 
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
