@@ -73,12 +73,14 @@ def linear_trend(monthly: DataFrame, months: int) -> DataFrame:
     sx = n * (n - 1) / 2
     sxx = (n - 1) * n * (2 * n - 1) / 6
     sums = monthly.groupBy("region").agg(F.sum("y").alias("sy"), F.sum(F.col("m") * F.col("y")).alias("sxy"),
-                                         F.sum(F.col("y") * F.col("y")).alias("syy"))
+                                         F.sum(F.col("y") * F.col("y")).alias("syy"),
+                                         # Compared as given: float sums of a constant need not cancel out.
+                                         ((F.min("y") == F.max("y")) & ((F.count("y") == months) | (F.max("y") == 0))).alias("constant"))
     cxx = sxx - sx * sx / n
     slope = (F.col("sxy") - F.lit(sx) * F.col("sy") / n) / F.lit(cxx)
     intercept = (F.col("sy") - slope * F.lit(sx)) / n
     sst = F.col("syy") - F.col("sy") * F.col("sy") / n
-    r2 = F.when(sst > 0, (slope * slope * F.lit(cxx)) / sst)
+    r2 = F.when(~F.col("constant") & (sst > 0), (slope * slope * F.lit(cxx)) / sst)
     return sums.select("region", slope.alias("slope"), intercept.alias("intercept"), r2.alias("r2"))
 
 

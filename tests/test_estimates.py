@@ -86,3 +86,10 @@ def test_category_model_held_out_accuracy(spark, sf001):
     assert acc > majority
     out = seg.product_category_inference(spark, sf001)
     assert out.count() == Tables(spark, sf001).products.filter(F.col("category").isNull()).count()
+
+
+def test_constant_revenue_has_no_r2(spark):
+    rows = [("even", m, 333.33) for m in range(36)] + [("gap", m, 333.33) for m in range(35)] + [(None, 3, 0.0)]
+    got = {r.region: r for r in est.linear_trend(spark.createDataFrame(rows, "region string, m int, y double"), 36).collect()}
+    assert got["even"].r2 is None and got[None].r2 is None and 0 < got["gap"].r2 < 1
+    assert abs(got["even"].slope) < 1e-9 and abs(got["even"].intercept - 333.33) < 1e-9
