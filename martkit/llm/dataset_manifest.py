@@ -59,7 +59,7 @@ def _beside_siblings(nodes: DataFrame, fanout: int) -> DataFrame:
 
 
 def _stored(nodes: DataFrame) -> DataFrame:
-    """Write a level to the shared checkpoint folder and read it back.
+    """Write nodes or rows to the shared checkpoint folder and read it back.
 
     A checkpoint would keep Spark's size estimate, which each self-join squares: after some fifteen
     levels that number alone fills the driver."""
@@ -169,7 +169,8 @@ def document_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     tampered = F.crc32(F.col("doc_id").cast("string")) % 7 == 0
     leaves = docs.select("doc_id", "lang", row_digest(*columns(F.col("n_chars"))).alias("leaf"),
                          F.when(tampered, row_digest(*columns(F.col("n_chars") + 1))).alias("seen"))
-    proven = manifest(leaves, "lang", "doc_id", "leaf")
+    # Stored first, as numbering reads its rows twice and would hash every text again.
+    proven = manifest(_stored(leaves), "lang", "doc_id", "leaf")
     folded = fold(F.coalesce("seen", "leaf"), F.col("way"))
     return proven.select("doc_id", *[_text(F.col(c)).alias(c) for c in ("leaf", "subroot", "root")],
                          _text(proof_digest(F.col("way"))).alias("proof_sha256"), _text(folded).alias("folded_root")) \
