@@ -119,6 +119,12 @@ def test_full_notices_name_their_family(spark):
                        "the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0"),
         ("GPL", "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License as "
                 "published by the Free Software Foundation; either version 2 of the License, or (at your option) any later version.")]
+    notices += [
+        ("LGPL", "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License."),
+        ("AGPL", "This program is free software: you can redistribute it under the terms of the GNU Affero General Public License, version 3."),
+        ("CC-BY-SA", "This work is licensed under the Creative Commons Attribution-ShareAlike 4.0 International License."),
+        ("CC-BY-ND", "This work is licensed under the Creative Commons Attribution-NoDerivatives 4.0 International License."),
+        ("ISC", "Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby granted.")]
     rows = [(i, f"Copyright 2020 Example Authors. {text}", None) for i, (_, text) in enumerate(notices)]
     rows += [(i, " ".join(f"plain{i * j % 97}" for j in range(1, 30)), None) for i in range(10, 210)]
     got = licences.licence_scan(spark.createDataFrame(rows, DOCS)).collect()
