@@ -56,6 +56,11 @@ FIGURES_SCHEMA = T.StructType([
 ])
 
 FACT_COLUMNS = [f.name for f in FACT_SALES_SCHEMA.fields]
+# What each batch changed in the fact: the sale's row after the batch, and what it replaced.
+CHANGES_SCHEMA = T.StructType([
+    T.StructField("batch_id", T.LongType()), T.StructField("sale_id", T.LongType()), T.StructField("change", T.StringType()),
+    *FACT_SALES_SCHEMA.fields[1:], T.StructField("old_total_amount", TOTAL), T.StructField("old_sale_date", T.DateType()),
+])
 
 
 def _line_order() -> F.Column:
@@ -156,3 +161,22 @@ def batch_figures(per_batch: DataFrame, before: DataFrame, batches: DataFrame, l
     return (batches.join(added, ["batch_id", "loaded_at"], "left").crossJoin(F.broadcast(base))
             .select("batch_id", "loaded_at", so_far("records").cast("long").alias("records"),
                     so_far("priced").cast("long").alias("priced"), so_far("sales").cast(TOTAL).alias("sales")))
+
+
+def fact_changes(per_batch: DataFrame, before: DataFrame) -> DataFrame:
+    """The sales that each pending batch adds to the fact ('insert') or alters ('update').
+
+    ``per_batch`` comes from ``sale_batch_changes``; ``before`` holds (at least) the fact rows of
+    its sales before the load. A batch that repeats what the fact holds alters nothing.
+    """
+    held = before.select("sale_id", F.struct("customer_id", "product_id").alias("_keys"),
+                         F.struct("quantity", "price", "sale_date").alias("_held"))
+    w = Window.partitionBy("sale_id").orderBy("loaded_at", "batch_id")
+    steps = (per_batch.join(held, "sale_id", "left")
+             .withColumns({"_old": F.coalesce(F.lag("_last").over(w), "_held"),
+                           "_keys": F.coalesce("_keys", F.first("_first").over(w))}))
+    total = lambda measures: line_total(F.col(f"{measures}.quantity"), F.col(f"{measures}.price"))
+    return steps.where(~F.col("_last").eqNullSafe(F.col("_old"))).select(
+        "batch_id", "sale_id", F.when(F.col("_old").isNull(), "insert").otherwise("update").alias("change"),
+        "_keys.*", "_last.quantity", "_last.price", total("_last").cast(TOTAL).alias("total_amount"), "_last.sale_date",
+        total("_old").cast(TOTAL).alias("old_total_amount"), F.col("_old.sale_date").alias("old_sale_date"))

@@ -3,12 +3,14 @@ report, reading one partition, and a clustered rewrite."""
 
 from __future__ import annotations
 
+import time
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martkit.operators.layout import RangePartition, cluster, labels_covering, range_catalog, range_label
+from martkit.plans.order_reports import region_category_sales_of
 from martkit.session import join_path, new_run_dir
 from martkit.sources.storage import current_path, publish, publish_and_read
 from martkit.sources.tables import Tables
@@ -121,3 +123,32 @@ def orders_clustered_layout(spark: SparkSession, data_dir: str, warehouse: str |
 
 
 ORDERS_CLUSTERED_LAYOUT_SQL = "SELECT * FROM store_orders"
+
+
+def region_category_sales_layouts(spark: SparkSession, data_dir: str, start: date = date(2024, 1, 1), end: date = date(2024, 12, 31),
+                                  warehouse: str | None = None) -> DataFrame:
+    """The sales report of ``start`` to ``end`` over the clustered and the year-partitioned orders.
+
+    Both copies hold the same dated orders, so the reports agree; ``layout_timings`` in the
+    warehouse folder records the seconds that each took.
+    """
+    wh = warehouse or new_run_dir(spark, "region_category_sales_layouts")
+    t = Tables(spark, data_dir)
+    orders = {"clustered": orders_clustered_layout(spark, data_dir, wh),
+              "year_partitioned": read_orders_between(spark, load_year_partitions(spark, data_dir, wh), start, end)}
+    seconds = []
+    for layout, rows in orders.items():
+        begun = time.monotonic()
+        report = region_category_sales_of(rows, t.store_customers, t.products, start, end)
+        publish(report.select(F.lit(layout).alias("layout"), "*"), join_path(wh, "region_category_sales", layout))
+        seconds.append((layout, time.monotonic() - begun))
+    publish(spark.createDataFrame(seconds, "layout string, seconds double"), join_path(wh, "layout_timings"))
+    return spark.read.parquet(*[current_path(spark, join_path(wh, "region_category_sales", layout)) for layout in orders])
+
+
+REGION_CATEGORY_SALES_LAYOUTS_SQL = """
+WITH r AS (SELECT region, category, CAST(SUM(total_amount) AS DECIMAL(18,2)) AS total_sales, COUNT(DISTINCT customer_id) AS unique_customers
+           FROM store_orders JOIN store_customers USING (customer_id) JOIN products USING (product_id)
+           WHERE order_date BETWEEN DATE '2024-01-01' AND DATE '2024-12-31' GROUP BY ALL)
+SELECT layout, r.* FROM r CROSS JOIN (VALUES ('clustered'), ('year_partitioned')) v(layout)
+"""

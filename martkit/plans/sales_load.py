@@ -6,6 +6,7 @@ Tables of the warehouse folder:
     dim_customer    customer_id, customer_name (+ first batch that held the name)
     dim_product     product_id, product_name (+ first batch)
     load_figures    records and sales after each batch, stored before the fact
+    fact_changes    what each batch changes in the fact, one version a load; kept on request
     fact_sales      one row per sale_id, partitioned by ranges of sale_id: a load
                     replaces only the ranges that its sales fall in
     load_ledger     batches already applied
@@ -22,7 +23,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from martkit.functions.money import TOTAL, money_sum
@@ -30,7 +31,7 @@ from martkit.operators import loading as ld
 from martkit.operators.ranking import top_k
 from martkit.plans.cleansing import clean_staging_sales
 from martkit.session import checkpoint_dir, join_path, new_run_dir, run_together
-from martkit.sources.storage import RangedTable, publish, publish_and_read, read_all_versions, read_or_empty
+from martkit.sources.storage import RangedTable, committed_versions, publish, publish_and_read, read_all_versions, read_or_empty
 from martkit.sources.tables import STAGING_SALES_SCHEMA, read_table
 
 # Sale ids of one partition of the fact, about 30 MB of Parquet.
@@ -40,9 +41,11 @@ RANGE_WIDTH = 1_000_000
 class SalesWarehouse:
     """Paths and current state of the incremental sales warehouse in one folder."""
 
-    def __init__(self, spark: SparkSession, root: str, range_width: int = RANGE_WIDTH):
+    def __init__(self, spark: SparkSession, root: str, range_width: int = RANGE_WIDTH, keep_changes: bool = False):
+        """``keep_changes`` stores every change of the fact; a warehouse does so from its first load or never."""
         self.spark = spark
         self.root = root
+        self.keep_changes = keep_changes
         self.facts = RangedTable(spark, self.path("fact_sales"), ld.FACT_SALES_SCHEMA, range_width)
 
     def path(self, table: str) -> str:
@@ -78,6 +81,22 @@ class SalesWarehouse:
         return (self.figures.join(self.ledger.select("batch_id"), "batch_id", "left_semi")
                 .select("batch_id", "loaded_at", F.col("records").alias("total_records"), sales.alias("total_sales")))
 
+    @property
+    def load_order(self) -> DataFrame:
+        """(batch_id, loaded_at, load_no): applied batches, numbered from 1 in the order they were applied."""
+        # One row per batch, so a plain window numbers them.
+        order = Window.orderBy("load", "loaded_at", "batch_id")
+        return (self.figures.join(self.ledger.select("batch_id"), "batch_id", "left_semi")
+                .select("batch_id", "loaded_at", F.col("load_no").alias("load"))
+                .select("batch_id", "loaded_at", F.row_number().over(order).alias("load_no")))
+
+    @property
+    def changes(self) -> DataFrame:
+        """Every change that applied batches made to the fact."""
+        stored = self.grown("fact_changes", ld.CHANGES_SCHEMA)
+        return (stored.join(self.load_order.select("batch_id", "load_no"), "batch_id")
+                .select("batch_id", "load_no", *ld.CHANGES_SCHEMA.names[1:]))
+
     @property
     def staging(self) -> DataFrame:
         return read_or_empty(self.spark, self.path("staging_sales"), STAGING_SALES_SCHEMA)
@@ -124,6 +143,11 @@ def _apply(wh: SalesWarehouse, lines: DataFrame, after_fact: Callable[[list[int]
     new = batches.join(figures.select("batch_id"), "batch_id", "left_anti")
     load_no = F.broadcast(known.select((F.col("load_no") + 1).alias("load_no")))
     publish(ld.batch_figures(changes, before, new, known).crossJoin(load_no), wh.path("load_figures"))
+    if wh.keep_changes:
+        # A resumed load whose changes are stored must not compare its lines with a fact that may hold them.
+        loads = wh.figures.agg(F.max("load_no")).first()[0]
+        if len(committed_versions(wh.spark, wh.path("fact_changes"))) < loads:
+            publish(ld.fact_changes(changes, before), wh.path("fact_changes"))
     wh.facts.replace(ld.merge_fact(changes, before).withColumn(RangedTable.RANGE, wh.facts.range_of("sale_id")))
     if after_fact is not None:
         after_fact(touched)
@@ -137,9 +161,9 @@ def load_staged(wh: SalesWarehouse) -> DataFrame:
     return wh.fact
 
 
-def run_incremental_load(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> SalesWarehouse:
+def run_incremental_load(spark: SparkSession, data_dir: str, warehouse: str | None = None, keep_changes: bool = False) -> SalesWarehouse:
     """Stage the delivered lines of ``data_dir``, load them, empty staging."""
-    wh = SalesWarehouse(spark, warehouse or new_run_dir(spark, "incremental_sales_load"))
+    wh = SalesWarehouse(spark, warehouse or new_run_dir(spark, "incremental_sales_load"), keep_changes=keep_changes)
     stage_lines(wh, read_table(spark, data_dir, "staging_sales"))
     load_staged(wh)
     return wh
@@ -281,3 +305,73 @@ SELECT batch_id, line_no, sale_id, deliveries,
             ELSE 'superseded' END AS outcome
 FROM judged
 """
+
+
+def sales_fact_change_feed(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Every change that each staged batch makes to the sales fact.
+
+    Applied in the order of ``load_no`` to an empty table, the changes give the fact, so a copy
+    elsewhere can follow without a full reload.
+    """
+    return run_incremental_load(spark, data_dir, warehouse, keep_changes=True).changes
+
+
+def monthly_sales_restatement(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    """How far each month's sales moved after they were first reported.
+
+    A month is reported after the first batch that arrives once the month is over, or after the last
+    batch if there is none. A corrected date moves a sale from one month to another. Undated sales
+    belong to no month.
+    """
+    wh = run_incremental_load(spark, data_dir, warehouse, keep_changes=True)
+    gone = F.struct(F.trunc("old_sale_date", "month").alias("start"), F.lit(-1).alias("records"), (-F.col("old_total_amount")).alias("sales"))
+    come = F.struct(F.trunc("sale_date", "month").alias("start"), F.lit(1).alias("records"), F.col("total_amount").alias("sales"))
+    moves = (wh.changes.select("load_no", F.inline(F.array(gone, come))).where("start is not null")
+             .groupBy("start", "load_no").agg(F.sum("records").alias("records"), F.coalesce(F.sum("sales"), F.lit(0)).alias("sales")))
+
+    # The first batch at or after each month's end: one row per batch and month, latest first.
+    later = Window.orderBy(F.col("at").desc()).rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    batches = wh.load_order
+    ends = moves.select("start").distinct().select("start", F.add_months("start", 1).cast("timestamp_ntz").alias("at"), F.lit(None).cast("int").alias("load_no"))
+    reports = (ends.union(batches.select(F.lit(None).cast("date"), "loaded_at", "load_no"))
+               .select("start", F.min("load_no").over(later).alias("report_no")).where("start is not null"))
+
+    reported = F.col("report_no").isNull() | (F.col("load_no") <= F.col("report_no"))
+    at_report = lambda c: F.sum(F.when(reported, F.col(c)).otherwise(0))
+    return (moves.join(reports, "start").groupBy("start")
+            .agg(at_report("records").alias("reported_records"), at_report("sales").cast(TOTAL).alias("reported_sales"),
+                 F.sum("records").alias("current_records"), F.sum("sales").cast(TOTAL).alias("current_sales"))
+            .where("reported_records > 0 or current_records > 0")
+            .select(F.date_format("start", "yyyy-MM").alias("month"), "reported_records", "reported_sales", "current_records", "current_sales",
+                    (F.col("current_sales") - F.col("reported_sales")).cast(TOTAL).alias("restated_amount")))
+
+
+_SALE_STATES_CTE = LOADED_STATE_CTE + """,
+batches AS (SELECT batch_id, loaded_at, CAST(row_number() OVER (ORDER BY loaded_at, batch_id) AS INTEGER) AS load_no
+            FROM (SELECT DISTINCT batch_id, loaded_at FROM staging_sales)),
+states AS (SELECT sale_id, load_no, batch_id, arg_max({'quantity': quantity, 'price': price, 'sale_date': sale_date}, line_no) AS s
+           FROM lines JOIN batches USING (batch_id) GROUP BY ALL)
+"""
+SALES_FACT_CHANGE_FEED_SQL = _SALE_STATES_CTE + """,
+steps AS (SELECT *, lag(s) OVER w AS old, row_number() OVER w AS step FROM states WINDOW w AS (PARTITION BY sale_id ORDER BY load_no))
+SELECT batch_id, load_no, sale_id, CASE WHEN step = 1 THEN 'insert' ELSE 'update' END AS change, f.customer_id, f.product_id,
+       s.quantity, s.price, CAST(s.quantity * s.price AS DECIMAL(18,2)) AS total_amount, s.sale_date,
+       CAST(old.quantity * old.price AS DECIMAL(18,2)) AS old_total_amount, old.sale_date AS old_sale_date
+FROM steps JOIN fact_sales f USING (sale_id) WHERE step = 1 OR s IS DISTINCT FROM old
+"""
+# The state of every sale at each month's report, found anew for every month.
+MONTHLY_SALES_RESTATEMENT_SQL = _SALE_STATES_CTE + """,
+months AS (SELECT DISTINCT date_trunc('month', s.sale_date) AS start FROM states WHERE s.sale_date IS NOT NULL),
+reports AS (SELECT start, COALESCE(min(load_no) FILTER (WHERE loaded_at >= start + INTERVAL 1 MONTH), max(load_no)) AS report_no
+            FROM months CROSS JOIN batches GROUP BY start),
+seen AS (SELECT start, sale_id, arg_max(s, load_no) FILTER (WHERE load_no <= report_no) AS then_, arg_max(s, load_no) AS now_
+         FROM reports CROSS JOIN states GROUP BY ALL),
+sums AS (SELECT start, COUNT(*) FILTER (WHERE date_trunc('month', then_.sale_date) = start) AS reported_records,
+                COALESCE(SUM(then_.quantity * then_.price) FILTER (WHERE date_trunc('month', then_.sale_date) = start), 0) AS reported_sales,
+                COUNT(*) FILTER (WHERE date_trunc('month', now_.sale_date) = start) AS current_records,
+                COALESCE(SUM(now_.quantity * now_.price) FILTER (WHERE date_trunc('month', now_.sale_date) = start), 0) AS current_sales
+         FROM seen GROUP BY start)
+SELECT strftime(start, '%Y-%m') AS month, reported_records, CAST(reported_sales AS DECIMAL(18,2)) AS reported_sales, current_records,
+       CAST(current_sales AS DECIMAL(18,2)) AS current_sales, CAST(current_sales - reported_sales AS DECIMAL(18,2)) AS restated_amount
+FROM sums WHERE reported_records > 0 OR current_records > 0
+"""
