@@ -38,6 +38,10 @@ from martkit.session import checkpoint_dir, join_path
 from martkit.sources.storage import RangedTable, publish_and_read, read_or_empty
 from martkit.sources.tables import STAGING_SALES_SCHEMA
 
+# Bytes of the files of a micro-batch, unless their number is given. A backlog of many small files is worked off in few
+# steps, each with the fixed cost of a load, and a large one in steps that Spark spreads over its tasks.
+TRIGGER_SIZE = 1 << 30
+
 DAILY_PARTIAL_SCHEMA = T.StructType([
     T.StructField("sale_date", T.DateType()), T.StructField("sales", T.LongType()),
     T.StructField("total_sum", T.DecimalType(28, 2)), T.StructField("priced", T.LongType()),
@@ -45,10 +49,9 @@ DAILY_PARTIAL_SCHEMA = T.StructType([
 
 
 def staged_line_stream(spark: SparkSession, landing: str, files_per_trigger: int | None = None) -> DataFrame:
-    reader = spark.readStream.schema(STAGING_SALES_SCHEMA)
-    if files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    return reader.parquet(landing)
+    """Lines of the files in ``landing`` and its subfolders, in micro-batches of so many files or of ``TRIGGER_SIZE`` bytes."""
+    limit = ("maxFilesPerTrigger", files_per_trigger) if files_per_trigger else ("maxBytesPerTrigger", TRIGGER_SIZE)
+    return spark.readStream.schema(STAGING_SALES_SCHEMA).option("recursiveFileLookup", True).option(*limit).parquet(landing)
 
 
 def daily_partials(wh: SalesWarehouse) -> RangedTable:
