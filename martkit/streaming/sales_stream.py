@@ -115,7 +115,7 @@ def run_warehouse_stream(spark: SparkSession, landing: str, deliveries: str, war
 
 
 def run_line_dedup_stream(spark: SparkSession, landing: str, output: str, checkpoint: str,
-                          files_per_trigger: int | None = 1, redelivery_window: str | None = None) -> DataFrame:
+                          files_per_trigger: int | None = None, redelivery_window: str | None = None) -> DataFrame:
     """Write each distinct (batch_id, line_no) once to a Parquet table at ``output``.
 
     By default every key ever seen stays in the state store, so a redelivery
