@@ -89,7 +89,7 @@ def complete_lines(arrived: DataFrame, deliveries: DataFrame, ledger: DataFrame)
 
 
 def run_warehouse_stream(spark: SparkSession, landing: str, deliveries: str, warehouse: str, checkpoint: str,
-                         files_per_trigger: int | None = 1) -> SalesWarehouse:
+                         files_per_trigger: int | None = None) -> SalesWarehouse:
     """Apply every complete batch among the delivered files to the warehouse, then stop.
 
     ``deliveries`` is a Parquet table of (batch_id, loaded_at, n_lines); a batch missing from it waits.
