@@ -66,9 +66,14 @@ def read_current(spark: SparkSession, table_dir: str, schema: T.StructType | Non
     return reader.parquet(path)
 
 
+def empty_table(spark: SparkSession, schema: T.StructType) -> DataFrame:
+    """No rows, in a form that Spark knows to be empty: a join with it moves no data."""
+    return spark.range(0).where(F.lit(False)).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema])
+
+
 def read_or_empty(spark: SparkSession, table_dir: str, schema: T.StructType) -> DataFrame:
     df = read_current(spark, table_dir, schema)
-    return df if df is not None else spark.createDataFrame([], schema)
+    return df if df is not None else empty_table(spark, schema)
 
 
 def publish(df: DataFrame, table_dir: str, partition_by: list[str] | None = None,
@@ -105,7 +110,7 @@ def publish_and_read(df: DataFrame, table_dir: str, **kwargs) -> DataFrame:
 def read_all_versions(spark: SparkSession, table_dir: str, schema: T.StructType) -> DataFrame:
     """Every row ever published to a table whose versions hold new rows only."""
     paths = [join_path(table_dir, f"v{n:06d}") for n in committed_versions(spark, table_dir)]
-    return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*paths) if paths else empty_table(spark, schema)
 
 
 class RangedTable:
@@ -127,7 +132,7 @@ class RangedTable:
         """All rows, or those of some ranges only, with the column ``key_range``."""
         schema = T.StructType([*self.schema.fields, T.StructField(self.RANGE, T.LongType())])
         if not path_exists(self.spark, self.path):
-            return self.spark.createDataFrame([], schema)
+            return empty_table(self.spark, schema)
         rows = self.spark.read.schema(schema).parquet(self.path)
         return rows if ranges is None else rows.where(F.col(self.RANGE).isin(ranges))
 

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from martkit.sources.storage import RangedTable, committed_versions, publish, read_all_versions, read_current
+from martkit.sources.storage import RangedTable, committed_versions, publish, read_all_versions, read_current, read_or_empty
 
 SCHEMA = T.StructType([T.StructField("k", T.LongType()), T.StructField("v", T.LongType())])
 
@@ -44,3 +44,14 @@ def test_a_growing_table_holds_all_versions(spark, scratch_dir):
     for k in (1, 2):
         publish(spark.createDataFrame([(k, k)], SCHEMA), table)
     assert sorted(r.k for r in read_all_versions(spark, table, SCHEMA).collect()) == [1, 2]
+
+
+def test_join_with_a_table_not_yet_written_moves_no_rows(spark, scratch_dir):
+    table = os.path.join(scratch_dir, "none")
+    publish(spark.range(5).select(F.col("id").alias("k"), F.col("id").alias("v")), os.path.join(scratch_dir, "rows"))
+    rows = read_current(spark, os.path.join(scratch_dir, "rows"), SCHEMA)
+    for none in (read_or_empty(spark, table, SCHEMA), read_all_versions(spark, table, SCHEMA), RangedTable(spark, table, SCHEMA, 10).read()):
+        assert none.schema.names[:2] == SCHEMA.names and none.count() == 0
+        left = rows.join(none.select("k"), "k", "left_anti")
+        assert "Exchange" not in left._jdf.queryExecution().executedPlan().toString()
+        assert left.count() == 5
