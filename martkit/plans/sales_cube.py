@@ -29,15 +29,18 @@ def sales_cube(orders: DataFrame, customers: DataFrame, products: DataFrame) ->
     A buyer lives in one place, so buyers add up over places, though not over periods or categories.
     Rows are therefore reduced to one per buyer for the six period and category levels only; the
     place levels then count those rows, and no distinct count has to carry all 24 combinations.
+    Places join the reduced rows, so that tasks hold short keys while they count buyers.
     """
     bought = (orders.join(products.select("product_id", "category"), "product_id")
               .groupBy("customer_id", F.year("order_date").alias("year"), F.month("order_date").alias("month"), "category")
-              .agg(F.count("*").alias("orders"), F.sum("total_amount").alias("sales"))
-              .join(customers.select(*_BUYER), "customer_id"))
+              .agg(F.count("*").alias("orders"), F.sum("total_amount").alias("sales")))
     times = [period + category for period in _PERIODS for category in ([], ["category"])]
-    buyers = (bought.groupingSets([[F.col(c) for c in _BUYER + levels] for levels in times], *_BUYER, "year", "month", "category")
+    levels = (bought.groupingSets([[F.col(c) for c in ["customer_id"] + level] for level in times], "customer_id", "year", "month", "category")
               .agg(_level("year", "month").alias("period_level"), _level("category").alias("category_level"),
                    F.sum("orders").alias("orders"), F.sum("sales").alias("sales")))
+    # A customer listed twice counts once as a buyer, though each entry matches the orders.
+    homes = customers.groupBy(*_BUYER).agg(F.count("*").cast("int").alias("entries"))
+    buyers = levels.join(homes, "customer_id").withColumns({c: F.col(c) * F.col("entries") for c in ("orders", "sales")})
     time = ["period_level", "category_level", "year", "month", "category"]
     return (buyers.groupingSets([[F.col(c) for c in time + place] for place in _PLACES], *time, "region", "country", "city")
             .agg(_level("region", "country", "city").alias("place_level"), F.sum("orders").alias("orders"),

@@ -10,7 +10,7 @@ import pytest
 
 from martkit.plans import layout, sales_cube
 from martkit.plans import sales_load as sl
-from martkit.sources.tables import STAGING_SALES_SCHEMA
+from martkit.sources.tables import STAGING_SALES_SCHEMA, Tables
 from tests.oracle import assert_same
 
 CASES = [
@@ -92,3 +92,11 @@ def test_restated_months_by_hand(spark, scratch_dir):
     got = sorted(map(tuple, sl.monthly_sales_restatement(spark, scratch_dir, scratch_dir + "/wh").collect()))
     # January is reported after batch 2; then one sale moves to February and another loses its amount.
     assert got == [("2025-01", 3, Decimal(12), 2, Decimal(2), Decimal(-10)), ("2025-02", 1, Decimal(4), 1, Decimal(4), Decimal(0))]
+
+
+def test_cube_counts_buyers_by_short_keys(spark, odd):
+    t = Tables(spark, odd)
+    cube = sales_cube.sales_cube(t.store_orders, t.store_customers, t.products)
+    expansions = [line for line in cube._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Expand [" in line]
+    # The plan lists the later step, which adds the places, first.
+    assert len(expansions) == 2 and "city" in expansions[0] and "city" not in expansions[1]
