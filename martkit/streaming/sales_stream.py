@@ -64,7 +64,7 @@ def refresh_daily_partials(wh: SalesWarehouse, ranges: list[int]) -> None:
     daily_partials(wh).replace(
         wh.facts.read(ranges).groupBy(RangedTable.RANGE, "sale_date")
         .agg(F.count(F.lit(1)).alias("sales"), F.sum("total_amount").cast("decimal(28,2)").alias("total_sum"),
-             F.count("total_amount").alias("priced")))
+             F.count("total_amount").alias("priced")).hint("rebalance", RangedTable.RANGE))
 
 
 def daily_totals(wh: SalesWarehouse) -> DataFrame:
@@ -77,15 +77,15 @@ def daily_totals(wh: SalesWarehouse) -> DataFrame:
 def complete_lines(arrived: DataFrame, deliveries: DataFrame, ledger: DataFrame) -> DataFrame:
     """Lines of the batches not yet applied that are complete, as are all batches before them.
 
-    ``deliveries`` holds (batch_id, loaded_at, n_lines). Lines that arrived twice count once."""
+    ``deliveries`` holds (batch_id, loaded_at, n_lines). Lines that arrived twice count once, but both are returned."""
     due = deliveries.join(ledger.select("batch_id"), "batch_id", "left_anti")
-    lines = arrived.join(due.select("batch_id"), "batch_id", "left_semi").dropDuplicates(["batch_id", "line_no"])
-    here = lines.groupBy("batch_id").agg(F.count(F.lit(1)).alias("_here"))
+    here = arrived.groupBy("batch_id").agg(F.countDistinct("line_no").alias("_here"))
     place = F.struct("loaded_at", "batch_id")
     gap = (due.join(here, "batch_id", "left").where(F.coalesce("_here", F.lit(0)) < F.col("n_lines"))
            .agg(F.min(place).alias("_gap")))
-    ready = due.join(F.broadcast(gap)).where(F.col("_gap").isNull() | (place < F.col("_gap"))).select("batch_id")
-    return lines.join(ready, "batch_id", "left_semi").select(*STAGING_SALES_SCHEMA.names)
+    # Stored, as every reader of the lines asks for it; it has one row per batch.
+    ready = due.join(F.broadcast(gap)).where(F.col("_gap").isNull() | (place < F.col("_gap"))).select("batch_id").checkpoint()
+    return arrived.join(F.broadcast(ready), "batch_id", "left_semi").select(*STAGING_SALES_SCHEMA.names)
 
 
 def run_warehouse_stream(spark: SparkSession, landing: str, deliveries: str, warehouse: str, checkpoint: str,
@@ -98,11 +98,10 @@ def run_warehouse_stream(spark: SparkSession, landing: str, deliveries: str, war
     checkpoint_dir(spark)
 
     def apply(batch: DataFrame, epoch_id: int) -> None:
-        # Lines of applied batches leave the table here; a replayed micro-batch adds nothing.
+        # Lines of applied batches leave the table here. Copies stay until then: to the load they are as one.
         waiting = read_or_empty(spark, wh.path("arrived"), STAGING_SALES_SCHEMA).unionByName(batch)
-        waiting = pending_lines(waiting, wh.ledger).dropDuplicates(["batch_id", "line_no"])
-        arrived = publish_and_read(waiting, wh.path("arrived"))
-        lines = complete_lines(arrived, spark.read.parquet(deliveries), wh.ledger).checkpoint()
+        arrived = publish_and_read(pending_lines(waiting, wh.ledger), wh.path("arrived"))
+        lines = complete_lines(arrived, spark.read.parquet(deliveries), wh.ledger)
         load_lines(wh, lines, after_fact=lambda ranges: refresh_daily_partials(wh, ranges))
 
     query = (staged_line_stream(spark, landing, files_per_trigger).writeStream
