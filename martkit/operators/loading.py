@@ -9,9 +9,8 @@ applying them one at a time in order of (loaded_at, batch_id):
   name, so new names are keyed by (first batch, name);
 * a sale's customer and product keys come from its first line and its
   quantity, price and date from its last line, in (loaded_at, batch_id,
-  line_no) order. ``min_by``/``max_by`` find both in one aggregation, which is
-  reduced per task before the shuffle, so a hot sale or customer never
-  gathers in one task;
+  line_no) order. Lines move once, into ranges of sale_id, where each sale is
+  followed from batch to batch, starting with what the fact holds of it;
 * running record counts and totals after each batch follow from per-batch
   changes and a running sum over the (few) batches.
 
@@ -63,19 +62,23 @@ CHANGES_SCHEMA = T.StructType([
 ])
 
 
-def _line_order() -> F.Column:
-    return F.struct("loaded_at", "batch_id", "line_no")
+def numbered_batches(lines: DataFrame) -> DataFrame:
+    """(batch_id, loaded_at, place) of each batch in ``lines``; ``place`` counts from 1 in the order of application."""
+    # One row per batch, so a plain window numbers them.
+    order = Window.orderBy("loaded_at", "batch_id")
+    return lines.select("batch_id", "loaded_at").distinct().withColumn("place", F.row_number().over(order))
 
 
-def new_members(lines: DataFrame, dim: DataFrame, name: str, key: str) -> DataFrame:
+def new_members(lines: DataFrame, batches: DataFrame, dim: DataFrame, name: str, key: str) -> DataFrame:
     """Names of ``lines`` not yet in ``dim``, keyed above its maximum in order of
-    (first batch holding the name, name), with that first batch recorded."""
-    first = (lines.filter(F.col(name).isNotNull())
-             .groupBy(name).agg(F.min(F.struct("loaded_at", "batch_id")).alias("_first"))
-             .select(name, F.col("_first.batch_id").alias("first_batch_id"),
-                     F.col("_first.loaded_at").alias("first_loaded_at")))
-    order = [F.col("first_loaded_at").asc(), F.col("first_batch_id").asc(), F.col(name).asc()]
-    keyed = insert_ignore(dim, first, name, key, order)
+    (first batch holding the name, name), with that first batch recorded.
+
+    ``lines`` carry the ``place`` of their batch in ``batches``."""
+    # The least of plain numbers is found in a hash table; that of (loaded_at, batch_id) would sort all lines by name.
+    first = (lines.filter(F.col(name).isNotNull()).groupBy(name).agg(F.min("place").alias("place"))
+             .join(F.broadcast(batches), "place")
+             .select(name, "place", F.col("batch_id").alias("first_batch_id"), F.col("loaded_at").alias("first_loaded_at")))
+    keyed = insert_ignore(dim, first, name, key, [F.col("place").asc(), F.col(name).asc()])
     return keyed.select(key, name, "first_batch_id", "first_loaded_at")
 
 
@@ -84,99 +87,70 @@ def pending_lines(lines: DataFrame, ledger: DataFrame) -> DataFrame:
     return lines.join(ledger.select("batch_id"), "batch_id", "left_anti").select(*lines.columns)
 
 
-def sale_batch_changes(kept: DataFrame, dim_customer: DataFrame, dim_product: DataFrame) -> DataFrame:
-    """Per (sale, batch): the keys of the sale's first line and the measures of
-    its last line in that batch.
+def sale_steps(lines: DataFrame, dim_customer: DataFrame, dim_product: DataFrame, before: DataFrame) -> DataFrame:
+    """What each sale was before the load and after each batch that holds it.
 
-    The dimensions must already hold every name of ``kept``. Lines are
-    shuffled once, by sale_id; the per-sale merge and the per-sale window of
-    the batch report reuse that partitioning.
+    ``lines`` carry the ``place`` of their batch, and the dimensions must already hold every name in them.
+    ``before`` has the fact's rows, which are a sale's step at place 0. Every step has the ``keys`` of the
+    sale's first line, the measures of the last line so far (``now``) and those of the step before it
+    (``old``); ``added`` marks a sale's first step and ``latest`` its last.
+
+    Lines move once, into ranges of sale_id. All that follows from the steps needs no other shuffle of sales,
+    and a range of the fact is written by the few tasks that hold it.
     """
-    keyed = (kept.filter(F.col("product_name").isNotNull())
+    columns = ["sale_id", "place", "line_no", "customer_id", "product_id", "quantity", "price", "sale_date"]
+    keyed = (lines.filter(F.col("product_name").isNotNull())
              .join(dim_customer.select("customer_name", "customer_id"), "customer_name")
-             .join(dim_product.select("product_name", "product_id"), "product_name")
-             .repartition("sale_id"))
-    return keyed.groupBy("sale_id", "loaded_at", "batch_id").agg(
-        F.min_by(F.struct("customer_id", "product_id"), "line_no").alias("_first"),
-        F.max_by(F.struct("quantity", "price", "sale_date"), "line_no").alias("_last"),
-    )
-
-
-def merge_fact(per_batch: DataFrame, fact: DataFrame) -> DataFrame:
-    """The next fact: sales of ``per_batch`` (from ``sale_batch_changes``) upserted."""
-    batch_order = F.struct("loaded_at", "batch_id")
-    per_sale = per_batch.groupBy("sale_id").agg(
-        F.min_by("_first", batch_order).alias("_first"),
-        F.max_by("_last", batch_order).alias("_last"),
-    )
-    incoming = per_sale.select(
-        "sale_id",
-        F.col("_first.customer_id").alias("in_customer_id"), F.col("_first.product_id").alias("in_product_id"),
-        F.col("_last.quantity").alias("in_quantity"), F.col("_last.price").alias("in_price"),
-        F.col("_last.sale_date").alias("in_sale_date"),
-        F.lit(True).alias("_incoming"),
-    )
-    current = fact.select(*FACT_COLUMNS).withColumn("_existing", F.lit(True))
-    merged = current.join(incoming, "sale_id", "full")
-    existing = F.col("_existing").isNotNull()
-    updated = F.col("_incoming").isNotNull()
-    # An update replaces quantity, price, total and date, even with NULL; the
-    # customer and product keys of an existing sale never change.
-    next_fact = merged.select(
-        "sale_id",
-        F.when(existing, F.col("customer_id")).otherwise(F.col("in_customer_id")).alias("customer_id"),
-        F.when(existing, F.col("product_id")).otherwise(F.col("in_product_id")).alias("product_id"),
-        F.when(updated, F.col("in_quantity")).otherwise(F.col("quantity")).alias("quantity"),
-        F.when(updated, F.col("in_price")).otherwise(F.col("price")).alias("price"),
-        F.when(updated, line_total(F.col("in_quantity"), F.col("in_price"))).otherwise(F.col("total_amount"))
-        .cast(TOTAL).alias("total_amount"),
-        F.when(updated, F.col("in_sale_date")).otherwise(F.col("sale_date")).alias("sale_date"),
-    )
-    return next_fact
-
-
-def batch_figures(per_batch: DataFrame, before: DataFrame, batches: DataFrame, last: DataFrame) -> DataFrame:
-    """Records, priced records and their sales in the fact after each pending batch.
-
-    ``per_batch`` comes from ``sale_batch_changes``; ``before`` holds (at
-    least) the fact rows of its sales before the load and ``last`` the same
-    figures before the load (one row). Each batch adds the change it makes to
-    each sale.
+             .join(dim_product.select("product_name", "product_id"), "product_name").select(*columns))
+    held = before.withColumns({"place": F.lit(0), "line_no": F.lit(0)}).select(*columns)
+    per_batch = keyed.union(held).repartitionByRange("sale_id").groupBy("sale_id", "place").agg(
+        F.min_by(F.struct("customer_id", "product_id"), "line_no").alias("keys"),
+        F.max_by(F.struct("quantity", "price", "sale_date"), "line_no").alias("now"))
+    w = Window.partitionBy("sale_id").orderBy("place")
+    return per_batch.select("sale_id", "place", F.first("keys").over(w).alias("keys"), "now", F.lag("now").over(w).alias("old"),
+                            F.lag("place").over(w).isNull().alias("added"), F.lead("place").over(w).isNull().alias("latest"))
+
+
+def _total(measures: str) -> F.Column:
+    return line_total(F.col(f"{measures}.quantity"), F.col(f"{measures}.price")).cast(TOTAL)
+
+
+def next_fact(steps: DataFrame) -> DataFrame:
+    """The fact after the load: the last of each sale's ``sale_steps``.
+
+    An update replaces quantity, price, total and date, even with NULL; the
+    customer and product keys of an existing sale never change.
+    """
+    return steps.where("latest").select("sale_id", "keys.*", "now.quantity", "now.price", _total("now").alias("total_amount"), "now.sale_date")
+
+
+def batch_figures(steps: DataFrame, batches: DataFrame, last: DataFrame) -> DataFrame:
+    """Records, priced records and their sales in the fact after each of ``batches``.
+
+    ``steps`` comes from ``sale_steps``; ``last`` holds the same figures before the load (one row). Each
+    batch adds the change it makes to each sale.
     """
-    steps = per_batch.select(
-        "sale_id", "batch_id", "loaded_at", line_total(F.col("_last.quantity"), F.col("_last.price")).alias("_t"))
-    prior = before.select("sale_id", F.col("total_amount").alias("_before"), F.lit(1).alias("_known"))
-    w = Window.partitionBy("sale_id").orderBy("loaded_at", "batch_id")
-    steps = steps.join(prior, "sale_id", "left").withColumns({"_prev": F.lag("_t").over(w), "_step": F.row_number().over(w)})
-    first = F.col("_step") == 1
-    old = F.when(first, F.col("_before")).otherwise(F.col("_prev"))
-    added = steps.groupBy("batch_id", "loaded_at").agg(
-        F.sum(F.when(first & F.col("_known").isNull(), 1).otherwise(0)).alias("records"),
-        F.sum(F.col("_t").isNotNull().cast("int") - old.isNotNull().cast("int")).alias("priced"),
-        F.sum(F.coalesce("_t", F.lit(0)) - F.coalesce(old, F.lit(0))).alias("sales"))
+    now, old = _total("now"), _total("old")
+    added = steps.where("place > 0").groupBy("place").agg(
+        F.sum(F.col("added").cast("int")).alias("records"),
+        F.sum(now.isNotNull().cast("int") - old.isNotNull().cast("int")).alias("priced"),
+        F.sum(F.coalesce(now, F.lit(0)) - F.coalesce(old, F.lit(0))).alias("sales"))
     # One row per batch: the running sums run over the batch list, which is small.
-    run = Window.orderBy("loaded_at", "batch_id").rowsBetween(Window.unboundedPreceding, 0)
+    run = Window.orderBy("place").rowsBetween(Window.unboundedPreceding, 0)
     so_far = lambda c: F.sum(F.coalesce(added[c], F.lit(0))).over(run) + F.coalesce(F.col(f"_{c}"), F.lit(0))
     base = last.select(*[F.col(c).alias(f"_{c}") for c in ("records", "priced", "sales")])
-    return (batches.join(added, ["batch_id", "loaded_at"], "left").crossJoin(F.broadcast(base))
+    return (batches.join(added, "place", "left").crossJoin(F.broadcast(base))
             .select("batch_id", "loaded_at", so_far("records").cast("long").alias("records"),
                     so_far("priced").cast("long").alias("priced"), so_far("sales").cast(TOTAL).alias("sales")))
 
 
-def fact_changes(per_batch: DataFrame, before: DataFrame) -> DataFrame:
-    """The sales that each pending batch adds to the fact ('insert') or alters ('update').
+def fact_changes(steps: DataFrame, batches: DataFrame) -> DataFrame:
+    """The sales that each of ``batches`` adds to the fact ('insert') or alters ('update').
 
-    ``per_batch`` comes from ``sale_batch_changes``; ``before`` holds (at least) the fact rows of
-    its sales before the load. A batch that repeats what the fact holds alters nothing.
+    ``steps`` comes from ``sale_steps``. A batch that repeats what the fact holds alters nothing.
     """
-    held = before.select("sale_id", F.struct("customer_id", "product_id").alias("_keys"),
-                         F.struct("quantity", "price", "sale_date").alias("_held"))
-    w = Window.partitionBy("sale_id").orderBy("loaded_at", "batch_id")
-    steps = (per_batch.join(held, "sale_id", "left")
-             .withColumns({"_old": F.coalesce(F.lag("_last").over(w), "_held"),
-                           "_keys": F.coalesce("_keys", F.first("_first").over(w))}))
-    total = lambda measures: line_total(F.col(f"{measures}.quantity"), F.col(f"{measures}.price"))
-    return steps.where(~F.col("_last").eqNullSafe(F.col("_old"))).select(
-        "batch_id", "sale_id", F.when(F.col("_old").isNull(), "insert").otherwise("update").alias("change"),
-        "_keys.*", "_last.quantity", "_last.price", total("_last").cast(TOTAL).alias("total_amount"), "_last.sale_date",
-        total("_old").cast(TOTAL).alias("old_total_amount"), F.col("_old.sale_date").alias("old_sale_date"))
+    changed = steps.where("place > 0").where(~F.col("now").eqNullSafe(F.col("old"))).join(F.broadcast(batches), "place")
+    return changed.select(
+        "batch_id", "sale_id", F.when(F.col("old").isNull(), "insert").otherwise("update").alias("change"),
+        "keys.*", "now.quantity", "now.price", _total("now").alias("total_amount"), "now.sale_date",
+        _total("old").alias("old_total_amount"), F.col("old.sale_date").alias("old_sale_date"))

@@ -28,10 +28,11 @@ from pyspark.sql import functions as F
 
 from martkit.functions.money import TOTAL, money_sum
 from martkit.operators import loading as ld
+from martkit.operators.joins import join_null_safe
 from martkit.operators.ranking import top_k
 from martkit.plans.cleansing import clean_staging_sales
 from martkit.session import checkpoint_dir, join_path, new_run_dir, run_together
-from martkit.sources.storage import RangedTable, committed_versions, publish, publish_and_read, read_all_versions, read_or_empty
+from martkit.sources.storage import RangedTable, committed_versions, empty_table, publish, publish_and_read, read_all_versions, read_or_empty
 from martkit.sources.tables import STAGING_SALES_SCHEMA, read_table
 
 # Sale ids of one partition of the fact, about 30 MB of Parquet.
@@ -124,40 +125,39 @@ def load_lines(wh: SalesWarehouse, lines: DataFrame, after_fact: Callable[[list[
 def _apply(wh: SalesWarehouse, lines: DataFrame, after_fact: Callable[[list[int]], None] | None) -> None:
     checkpoint_dir(wh.spark)
     pending = ld.pending_lines(lines, wh.ledger)
-    batches = pending.select("batch_id", "loaded_at").distinct().checkpoint()
+    batches = ld.numbered_batches(pending).checkpoint()
     if batches.isEmpty():
         # Every batch is already applied (a rerun or a redelivery): nothing to write.
         return
-    kept = clean_staging_sales(pending)
+    kept = join_null_safe(clean_staging_sales(pending), F.broadcast(batches), ["batch_id", "loaded_at"])
     # The two dimensions are independent: store their new members side by side, both before the fact.
     run_together(
-        lambda: publish(ld.new_members(kept, wh.dim_customer, "customer_name", "customer_id"), wh.path("dim_customer")),
-        lambda: publish(ld.new_members(kept, wh.dim_product, "product_name", "product_id"), wh.path("dim_product")))
-    changes = ld.sale_batch_changes(kept, wh.dim_customer, wh.dim_product).checkpoint()
-    touched = sorted(r[0] for r in changes.select(wh.facts.range_of("sale_id")).distinct().collect())
-    before = wh.facts.read(touched)
+        lambda: publish(ld.new_members(kept, batches, wh.dim_customer, "customer_name", "customer_id"), wh.path("dim_customer")),
+        lambda: publish(ld.new_members(kept, batches, wh.dim_product, "product_name", "product_id"), wh.path("dim_product")))
+    touched = sorted(r[0] for r in kept.where("product_name is not null").select(wh.facts.range_of("sale_id")).distinct().collect())
+    steps = ld.sale_steps(kept, wh.dim_customer, wh.dim_product, wh.facts.read(touched)).checkpoint()
 
     figures = wh.figures
     known = figures.agg(F.max_by(F.struct("records", "priced", "sales"), F.struct("load_no", "loaded_at", "batch_id")).alias("f"),
                         F.coalesce(F.max("load_no"), F.lit(0)).alias("load_no")).select("f.*", "load_no")
     new = batches.join(figures.select("batch_id"), "batch_id", "left_anti")
     load_no = F.broadcast(known.select((F.col("load_no") + 1).alias("load_no")))
-    publish(ld.batch_figures(changes, before, new, known).crossJoin(load_no), wh.path("load_figures"))
+    publish(ld.batch_figures(steps, new, known).crossJoin(load_no), wh.path("load_figures"))
     if wh.keep_changes:
         # A resumed load whose changes are stored must not compare its lines with a fact that may hold them.
         loads = wh.figures.agg(F.max("load_no")).first()[0]
         if len(committed_versions(wh.spark, wh.path("fact_changes"))) < loads:
-            publish(ld.fact_changes(changes, before), wh.path("fact_changes"))
-    wh.facts.replace(ld.merge_fact(changes, before).withColumn(RangedTable.RANGE, wh.facts.range_of("sale_id")))
+            publish(ld.fact_changes(steps, batches), wh.path("fact_changes"))
+    wh.facts.replace(ld.next_fact(steps).withColumn(RangedTable.RANGE, wh.facts.range_of("sale_id")))
     if after_fact is not None:
         after_fact(touched)
-    publish(batches, wh.path("load_ledger"))
+    publish(batches.select(*ld.LEDGER_SCHEMA.names), wh.path("load_ledger"))
 
 
 def load_staged(wh: SalesWarehouse) -> DataFrame:
     """Load everything in the staging table, then empty it; returns the fact."""
     load_lines(wh, wh.staging)
-    publish(wh.spark.createDataFrame([], STAGING_SALES_SCHEMA), wh.path("staging_sales"))
+    publish(empty_table(wh.spark, STAGING_SALES_SCHEMA), wh.path("staging_sales"))
     return wh.fact
 
 

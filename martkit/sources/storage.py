@@ -137,7 +137,9 @@ class RangedTable:
         return rows if ranges is None else rows.where(F.col(self.RANGE).isin(ranges))
 
     def replace(self, rows: DataFrame) -> None:
-        """Store ``rows``, which carry ``key_range``, as the whole content of their ranges."""
-        # Spark gathers each range into few files, and splits ranges that are too large for one task.
-        (rows.select(*self.schema.names, self.RANGE).hint("rebalance", self.RANGE)
+        """Store ``rows``, which carry ``key_range``, as the whole content of their ranges.
+
+        Every task writes a file for each range it holds, so rows should already lie in few tasks a range.
+        """
+        (rows.select(*self.schema.names, self.RANGE)
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(self.RANGE).parquet(self.path))

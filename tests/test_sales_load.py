@@ -8,6 +8,7 @@ from decimal import Decimal
 
 import pytest
 
+from martkit.operators import loading as ld
 from martkit.plans import sales_load as sl
 from martkit.sources.tables import STAGING_SALES_SCHEMA
 from tests.oracle import assert_same
@@ -137,3 +138,20 @@ def test_a_load_leaves_other_ranges_of_the_fact_alone(spark, scratch_dir):
     sl.load_lines(wh, _lines(spark, [line(105, 4, T2), line(106, 5, T2)]))
     assert len(before & files()) == 2 and len(files()) == 3
     assert {r.sale_id: r.quantity for r in wh.fact.collect()} == {5: 1, 105: 4, 106: 5, 205: 3}
+
+
+def test_a_load_moves_its_lines_once(spark, scratch_dir):
+    # Lines made up for the test: each sale is corrected by the second batch.
+    lines = spark.range(20_000).selectExpr(
+        "id % 10000 as sale_id", "'ann' as customer_name", "'lamp' as product_name", "cast(id % 7 + 1 as int) as quantity",
+        "cast(2 as decimal(10,2)) as price", "date'2025-01-01' as sale_date", "id div 10000 as batch_id",
+        "cast(id % 10000 as int) as line_no", "cast(timestamp_seconds(id div 10000) as timestamp_ntz) as loaded_at")
+    wh = sl.SalesWarehouse(spark, os.path.join(scratch_dir, "wh"))
+    batches = ld.numbered_batches(lines)
+    kept = lines.join(batches, ["batch_id", "loaded_at"])
+    dims = [spark.createDataFrame([(1, n)], f"{c}_id long, {c}_name string") for c, n in (("customer", "ann"), ("product", "lamp"))]
+    steps = ld.sale_steps(kept, *dims, wh.facts.read()).checkpoint()
+    none = spark.createDataFrame([(0, 0, Decimal(0))], "records long, priced long, sales decimal(18,2)")
+    sales = lambda plan: [x for x in plan._jdf.queryExecution().executedPlan().toString().splitlines() if "Exchange" in x and "sale_id" in x]
+    assert not sales(ld.next_fact(steps)) + sales(ld.fact_changes(steps, batches)) + sales(ld.batch_figures(steps, batches, none))
+    assert ld.next_fact(steps).count() == 10_000 and ld.fact_changes(steps, batches).count() == 20_000
