@@ -1,20 +1,21 @@
 """Licence statements in documents: a trained paragraph classifier, confirmed by templates.
 
-Words and word pairs of a paragraph go through a sparse logistic regression over licence families
-and an "other" class. A family counts only above a threshold that is set on ordinary paragraphs kept
-from training; a prediction whose paragraph holds too little of any of the family's templates is
-reported as unknown.
+The words and word pairs of licence notices that a paragraph holds go through a logistic regression
+over licence families and an "other" class. It learns from all ordinary paragraphs: those that hold
+the same terms are one training row, weighted by their number. A family counts only above a threshold
+that is set on ordinary paragraphs kept from training; a prediction whose paragraph holds too little of
+any of the family's templates is reported as unknown.
 """
 
 from __future__ import annotations
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF
+from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martkit.session import join_path
+from martkit.session import checkpoint_dir, join_path, new_run_dir
 
 # Common forms of licence notices, by SPDX identifier or family.
 TEMPLATES = [
@@ -81,10 +82,12 @@ OTHER, UNKNOWN = "other", "unknown"
 def terms(text: str | Column) -> Column:
     """Words and word pairs of a text; dots count within words, as in version numbers."""
     text = F.col(text) if isinstance(text, str) else text
-    words = F.array_remove(F.split(F.lower(text), r"(?:(?<!\.)\.+)?[^\p{L}\p{N}.]+|(?<!\.)\.+$"), "")
-    last = F.greatest(F.size(words) - 1, F.lit(0))
-    pairs = F.zip_with(F.slice(words, 1, last), F.slice(words, 2, last), lambda a, b: F.concat(a, F.lit(" "), b))
-    return F.concat(words, pairs)
+    spaced = F.regexp_replace(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}. ]+", " "), r"(?<!\.)\.++(?= |$)", "")
+    words = F.array_remove(F.split(spaced, " "), "")
+    last = lambda w: F.greatest(F.size(w) - 1, F.lit(0))
+    pairs = lambda w: F.zip_with(F.slice(w, 1, last(w)), F.slice(w, 2, last(w)), lambda a, b: F.concat(a, F.lit(" "), b))
+    # As an element of an array, the words are split once and not for each use.
+    return F.transform(F.array(words), lambda w: F.concat(w, pairs(w)))[0]
 
 
 def paragraphs(docs: DataFrame) -> DataFrame:
@@ -93,45 +96,62 @@ def paragraphs(docs: DataFrame) -> DataFrame:
             .where(F.col("paragraph").rlike(r"\p{L}")))
 
 
-def licence_scan(docs: DataFrame, sample: int = 4000, similarity: float = 0.5) -> DataFrame:
+def with_terms(rows: DataFrame, listed: list[str]) -> DataFrame:
+    """Paragraphs with those of the ``listed`` terms that they hold, and whether half of their words are those of templates."""
+    words = F.lit(sorted({w for _, t in TEMPLATES for w in t.lower().rstrip(".").split()}))
+    held = F.array_sort(F.array_distinct(F.filter(terms("paragraph"), lambda t: t.isin(listed))))
+    telling = F.size(F.array_intersect("held", words)) >= 0.5 * F.size(F.split("paragraph", " "))
+    return rows.withColumn("held", held).withColumn("telling", telling)
+
+
+def ordinary_paragraphs(rows: DataFrame, notices: list[list[str]], similarity: float = 0.5) -> DataFrame:
+    """(held, count): which terms of ``notices`` ordinary paragraphs hold, and how many paragraphs hold just these.
+
+    ``rows`` comes from ``with_terms``. All count but those made up mostly of words from templates and
+    those that hold a notice."""
+    # Most hold too few terms for any but the shortest notices, which their number tells at once.
+    holds = lambda t: (F.size("held") >= similarity * F.size(t)) & (F.size(F.array_intersect(t, "held")) >= similarity * F.size(t))
+    return rows.where("not telling").groupBy("held").count().where(~F.exists(F.lit(notices), holds))
+
+
+def licence_scan(docs: DataFrame, similarity: float = 0.5) -> DataFrame:
     """(doc_id, line, family, probability, template_similarity, paragraph) for each licence statement.
 
-    Ordinary paragraphs for training are at most ``sample``, by hashed text. Null and empty texts
-    have no paragraphs; repeated rows give repeated results. ``template_similarity`` is the largest
-    share of a template's terms that the paragraph holds, so text around a notice does not count against it.
+    Null and empty texts have no paragraphs; repeated rows give repeated results.
+    ``template_similarity`` is the largest share of a template's terms that the paragraph holds, so text
+    around a notice does not count against it.
     """
     spark = docs.sparkSession
-    known = spark.createDataFrame(TEMPLATES + NOTICES, "family string, text string").withColumn("terms", terms("text"))
+    checkpoint_dir(spark)
+    known = spark.createDataFrame(TEMPLATES + NOTICES, "family string, text string").withColumn("terms", F.array_distinct(terms("text")))
     names = [OTHER, *dict.fromkeys(f for f, _ in TEMPLATES)]
-    label = F.array_position(F.array(*map(F.lit, names)), F.col("family")) - 1
-    words = F.array_distinct(F.flatten(F.array(*[F.array(*map(F.lit, t.lower().rstrip(".").split())) for _, t in TEMPLATES])))
-    held = lambda t: F.size(F.array_intersect(t, "terms")) / F.size(F.array_distinct(t))
-    notices = F.broadcast(known.agg(F.collect_list("terms").alias("notices")))
-    rows = paragraphs(docs)
-    hashed = rows.select("paragraph", F.xxhash64("paragraph").alias("hash"))
-    picked = hashed.select("hash").distinct().orderBy("hash").limit(sample)
-    plain = (hashed.join(F.broadcast(picked), "hash").dropDuplicates(["hash"]).select("paragraph", terms("paragraph").alias("terms"))
-             .where(F.size(F.array_intersect("terms", words)) < 0.5 * F.size(F.split("paragraph", " ")))
-             .crossJoin(notices).where(~F.exists("notices", lambda t: held(t) >= similarity))
-             .select("terms").checkpoint())
-    hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=1 << 14, binary=True)
-    fold = F.pmod(F.xxhash64("terms", F.lit(3)), F.lit(4))
-    training = (plain.where(fold > 0).select(F.lit(0.0).alias("label"), F.lit(1.0).alias("weight"), "terms")
-                .union(known.select(label.cast("double"), F.lit(sample / (4.0 * len(TEMPLATES + NOTICES))), "terms")))
-    model = LogisticRegression(weightCol="weight", regParam=1e-4, maxIter=40, family="multinomial").fit(hashing.transform(training))
+    notices = [r.terms for r in known.select("terms").collect()]
+    listed = sorted(set().union(*notices))
+    # Stored, the terms are found once, for learning and for the search.
+    found, store = with_terms(paragraphs(docs), listed), new_run_dir(spark, "licence_scan")
+    found.write.parquet(store)
+    rows = spark.read.schema(found.schema).parquet(store)
+    plain = ordinary_paragraphs(rows, notices, similarity).checkpoint()
+    fold = F.pmod(F.xxhash64("held", F.lit(3)), F.lit(4))
+    total = plain.agg(F.sum("count")).first()[0] or 1
+    label = F.array_position(F.lit(names), F.col("family")) - 1
+    examples = known.select(label.cast("double").alias("label"), F.lit(total / (4.0 * len(notices))).alias("weight"), F.col("terms").alias("held"))
+    training = plain.where(fold > 0).select(F.lit(0.0).alias("label"), F.col("count").cast("double").alias("weight"), "held").union(examples)
+    vectors = CountVectorizerModel.from_vocabulary(listed, "held", "features").setBinary(True)
+    model = LogisticRegression(weightCol="weight", regParam=1e-4, maxIter=40, family="multinomial").fit(vectors.transform(training))
 
     def classified(frame: DataFrame) -> DataFrame:
-        chance = F.slice(vector_to_array("probability"), 2, len(names) - 1)
-        scored = model.transform(hashing.transform(frame)).withColumn("chances", chance)
-        return (scored.withColumn("best", F.array_max("chances"))
-                .withColumn("family", F.element_at(F.array(*map(F.lit, names[1:])), F.array_position("chances", F.col("best")).cast("int")))
-                .drop("features", "rawPrediction", "probability", "prediction", "chances"))
-
-    cut = classified(plain.where(fold == 0)).agg(F.percentile_approx("best", 0.999)).first()[0]
-    hits = classified(rows.withColumn("terms", terms("paragraph"))).where(F.col("best") >= max(0.5, cut or 0.0))
+        return (model.transform(vectors.transform(frame)).withColumn("chances", F.slice(vector_to_array("probability"), 2, len(names) - 1))
+                .withColumn("best", F.array_max("chances")).drop("features", "rawPrediction", "probability", "prediction"))
+
+    # Rounded down, the chances are few, however many paragraphs there are.
+    chances = classified(plain.where(fold == 0)).groupBy((F.floor(10000 * F.col("best")) / 10000).alias("best")).agg(F.sum("count").alias("n"))
+    cut = max(0.5, chances.agg(F.percentile("best", 0.999, F.col("n"))).first()[0] or 0.0)
+    hits = classified(rows).where(F.col("best") >= cut)
+    family = F.element_at(F.lit(names[1:]), F.array_position("chances", F.col("best")).cast("int"))
     templates = known.groupBy("family").agg(F.collect_list("terms").alias("templates"))
-    near = F.array_max(F.transform("templates", held))
-    return (hits.join(F.broadcast(templates), "family").withColumn("template_similarity", near)
+    near = F.array_max(F.transform("templates", lambda t: F.size(F.array_intersect(t, "held")) / F.size(t)))
+    return (hits.withColumn("family", family).join(F.broadcast(templates), "family").withColumn("template_similarity", near)
             .select("doc_id", "line", F.when(F.col("template_similarity") >= similarity, F.col("family")).otherwise(UNKNOWN).alias("family"),
                     F.col("best").alias("probability"), "template_similarity", "paragraph"))
 

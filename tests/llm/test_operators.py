@@ -131,6 +131,14 @@ def test_full_notices_name_their_family(spark):
     assert {r.doc_id: r.family for r in got} == {i: family for i, (family, _) in enumerate(notices)}
 
 
+def test_licence_scan_learns_from_every_ordinary_paragraph(spark):
+    notice = ["mit", "license", "mit license", "version", "2.0", "version 2.0"]
+    lines = [f"plain text {n} in some version of its own" for n in range(9000)] + ["Under the MIT license, version 2.0."]
+    docs = spark.createDataFrame([(n, "\n".join(lines[n::7]), None) for n in range(7)], DOCS)
+    got = licences.ordinary_paragraphs(licences.with_terms(licences.paragraphs(docs), notice), [notice]).collect()
+    assert [(r["held"], r["count"]) for r in got] == [(["version"], 9000)]
+
+
 def test_partial_quotes_name_their_message(spark):
     # Made-up turns that quote one paragraph, or trim the quote.
     rows = [(1, 0, "a", "Hello\n\nShall we meet on Monday?\n\nBring the plans."), (1, 1, "b", "Hello\nI am away.\nAsk Kim."),
