@@ -129,7 +129,7 @@ def licence_scan(docs: DataFrame, similarity: float = 0.5) -> DataFrame:
     listed = sorted(set().union(*notices))
     # Stored, the terms are found once, for learning and for the search.
     found, store = with_terms(paragraphs(docs), listed), new_run_dir(spark, "licence_scan")
-    found.write.parquet(store)
+    found.write.option("compression", "zstd").parquet(store)
     rows = spark.read.schema(found.schema).parquet(store)
     plain = ordinary_paragraphs(rows, notices, similarity).checkpoint()
     fold = F.pmod(F.xxhash64("held", F.lit(3)), F.lit(4))
