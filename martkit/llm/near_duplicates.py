@@ -3,9 +3,10 @@
 Texts with equal shingle sets are one class. In each band bucket, classes are first compared
 with the least class only. Where a bucket still spans several components, members of different
 components are compared too, so no link found by the bands is lost. As long as these would be many
-pairs, each class is compared with one more class of one of its buckets, drawn by hash: the
+pairs, each class is compared with a few more classes of its buckets, drawn by hash: the
 components of a large group of near copies soon grow together, and few pairs remain. Every link is
-confirmed on the full shingle sets.
+confirmed on the full shingle sets; pairs that small bitmaps of the sets already rule out are
+dropped before, so that only likely pairs move whole sets.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ import uuid
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from martkit.llm.components import connect
@@ -24,8 +25,9 @@ from martkit.session import checkpoint_dir, join_path
 # Eight rows a band keep unlike texts apart; 64 bands miss a similarity of 0.8 once in 100,000 times.
 BINS, BANDS = 512, 64
 FIRST_BANDS = 4
-# Pivots are drawn while the pairs left outnumber the bucket members by this factor, up to so many times.
-PAIRS_A_MEMBER, PIVOTS = 16, 12
+# Pivots are drawn while the pairs left outnumber the bucket members by this factor, up to so many times,
+# a few at once: each turn searches for components anew.
+PAIRS_A_MEMBER, TURNS, PIVOTS = 16, 3, 4
 _ORDER = np.argsort(np.random.default_rng(11).random((BINS, BINS)), axis=1).astype(np.int16)
 
 
@@ -44,6 +46,13 @@ def band_keys(shingles: np.ndarray) -> np.ndarray:
     return key.view(np.int64)
 
 
+def bitmap(shingles: np.ndarray) -> np.ndarray:
+    """1024 bits, of which each shingle sets one."""
+    bits = np.zeros(1024, bool)
+    bits[shingles >> np.uint64(54)] = True
+    return np.packbits(bits).view(np.int64)
+
+
 def _sets(width: int, sketch: bool):
     def run(batches):
         for batch in batches:
@@ -52,7 +61,8 @@ def _sets(width: int, sketch: bool):
                 sets = [np.unique(shingle_hashes(word_hashes(t)[0], width)) for t in part["text"].to_pylist()]
                 if not sketch:
                     yield pa.RecordBatch.from_arrays(
-                        [part["id"], pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64()))], ["id", "shingles"])
+                        [part["id"], pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64())),
+                         pa.array([bitmap(s) for s in sets], pa.list_(pa.int64()))], ["id", "shingles", "bits"])
                     continue
                 sums = [[int(np.add.reduce(f).view(np.int64)) if len(s) else 0 for s in sets for f in [mix(s + np.uint64(k))]]
                         for k in (1, 2)]
@@ -64,14 +74,27 @@ def _sets(width: int, sketch: bool):
     return run
 
 
-def _confirmed(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
+def _possible(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """``pairs`` without those whose bitmaps show too many shingles that only one of the two has."""
+    side = lambda name, n, bits: sets.select(F.col("id").alias(name), F.size("shingles").alias(n), F.col("bits").alias(bits))
+    alone = lambda x, y: F.aggregate(F.zip_with(x, y, lambda p, q: F.bit_count(p.bitwiseAND(F.bitwise_not(q)))), F.lit(0), lambda t, n: t + n)
+    shared = F.least(F.col("m") - alone("x", "y"), F.col("n") - alone("y", "x"))
+    return (pairs.join(side("a", "m", "x"), "a").join(side("b", "n", "y"), "b")
+            .where((100 + percent) * shared >= percent * (F.col("m") + F.col("n"))).select("a", "b"))
+
+
+def _confirmed(pairs: DataFrame, texts: DataFrame, width: int, percent: int, likely: bool = True) -> DataFrame:
+    """The ``pairs`` that are near copies; if they are not ``likely`` to be, bitmaps are compared first."""
     ids = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
     # Stored, their size is known: while it is small, Spark sends the ids to the texts, not texts to ids.
     folder = join_path(checkpoint_dir(pairs.sparkSession), f"compared-{uuid.uuid4().hex}")
     ids.write.parquet(folder)
     ids = pairs.sparkSession.read.parquet(folder)
     sets = (texts.join(ids, "id", "left_semi").dropDuplicates(["id"])
-            .mapInArrow(_sets(width, False), "id long, shingles array<long>"))
+            .mapInArrow(_sets(width, False), "id long, shingles array<long>, bits array<long>"))
+    if not likely:
+        sets = sets.checkpoint()
+        pairs = _possible(pairs, sets, percent)
     both = (pairs.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("x")), "a")
             .join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("y")), "b"))
     shared = F.size(F.array_intersect("x", "y"))
@@ -102,10 +125,12 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
         _sets(width, True), "id long, n_shingles long, f1 long, f2 long, bands array<long>").checkpoint()
     classes = (sketches.where("n_shingles > 0 and id is not null").groupBy("n_shingles", "f1", "f2")
                .agg(F.min("id").alias("rep"), F.min_by("bands", "id").alias("bands")).checkpoint())
-    members = classes.select("rep", "n_shingles", F.posexplode("bands").alias("band", "key"))
-    shared = members.groupBy("key").agg(
-        F.min("rep").alias("a"), F.max("rep").alias("z"), F.min_by("n_shingles", "rep").alias("n")).where("a < z").drop("z")
-    members = members.join(shared, "key").checkpoint()
+    # A window finds the shared keys, so that members move once; the least class of each comes along.
+    bucket = Window.partitionBy("key")
+    members = (classes.select("rep", "n_shingles", F.posexplode("bands").alias("band", "key"))
+               .withColumns({"least": F.min(F.struct("rep", "n_shingles")).over(bucket), "size": F.count("*").over(bucket)})
+               .where("size > 1").select("key", "rep", "n_shingles", "band", F.col("least.rep").alias("a"), F.col("least.n_shingles").alias("n"))
+               .checkpoint())
     alike = f"100 * least(n, n_shingles) >= {percent} * greatest(n, n_shingles)"
     # A few bands link most near copies; the other bands then only compare what is still apart.
     stars = members.where(F.col("band") < FIRST_BANDS).where("rep != a").where(alike)
@@ -118,23 +143,25 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
              .where(F.coalesce("ca", "a") != F.coalesce("cb", "b")).select("a", "b").checkpoint())
     links = links.union(_confirmed(later, texts, width, percent).checkpoint())
     stars, found = stars.union(later), connect(links).checkpoint()
-    for turn in range(PIVOTS + 1):
+    for turn in range(TURNS + 1):
         rest, left = _undecided(members, found)
         if not left.pairs:
             break
-        if left.pairs > PAIRS_A_MEMBER * left.members and turn < PIVOTS:
+        if left.pairs > PAIRS_A_MEMBER * left.members and turn < TURNS:
             # Settled buckets stay settled, so only the others are kept from turn to turn.
             rest = rest.checkpoint()
             members = rest.drop("component")
-            drawn = rest.groupBy("key").agg(F.min_by(F.struct("rep", "n_shingles", "component"), F.xxhash64("rep", F.lit(turn))).alias("p"))
-            asked = rest.groupBy("rep").agg(F.min_by(F.struct("key", "n_shingles", "component"), F.xxhash64("key", F.lit(turn))).alias("m"))
-            met = (asked.select("rep", "m.*").join(drawn, "key")
+            draw = lambda what, by: F.array(*[F.min_by(F.struct(what, "n_shingles", "component"), F.xxhash64(by, F.lit(turn * PIVOTS + i)))
+                                              for i in range(PIVOTS)])
+            drawn = rest.groupBy("key").agg(draw("rep", "rep").alias("p"))
+            asked = rest.groupBy("rep").agg(draw("key", "key").alias("m")).select("rep", F.posexplode("m").alias("i", "m"))
+            met = (asked.select("rep", "i", "m.*").join(drawn, "key").withColumn("p", F.col("p")[F.col("i")])
                    .select("rep", "n_shingles", "component", F.col("p.rep").alias("b"), F.col("p.n_shingles").alias("n"), F.col("p.component").alias("other")))
         else:
             met = rest.join(rest.select("key", F.col("rep").alias("b"), F.col("n_shingles").alias("n"), F.col("component").alias("other")), "key").where("rep < b")
         pairs = (met.where("component != other").where(alike).select(F.least("rep", "b").alias("a"), F.greatest("rep", "b").alias("b"))
                  .distinct().join(stars, ["a", "b"], "left_anti").checkpoint())
-        links = links.union(_confirmed(pairs, texts, width, percent).checkpoint())
+        links = links.union(_confirmed(pairs, texts, width, percent, likely=False).checkpoint())
         if left.pairs <= PAIRS_A_MEMBER * left.members:
             break
         stars, found = stars.union(pairs), connect(links).checkpoint()

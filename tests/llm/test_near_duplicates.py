@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
 import pytest
 
 from martkit.llm import near_duplicates as nd
@@ -41,3 +42,18 @@ def test_no_link_of_a_large_group_of_edited_copies_is_lost(spark, monkeypatch, p
         texts[i] = " ".join(words)
     got = nd.near_duplicates(spark.createDataFrame(list(texts.items()), "doc_id long, text string"), width=2).collect()
     assert {r.doc_id: r.component_id for r in got} == _groups(texts)
+
+
+def test_bitmaps_rule_out_unlike_pairs_and_no_near_copy(spark):
+    rng = np.random.default_rng(3)
+    base, sets, alike = rng.integers(0, 2 ** 63, 300).astype(np.uint64), {}, set()
+    for i, own in enumerate([0, *range(5, 200, 5)], 1):
+        # Made-up sets: each shares all but ``own`` shingles with the first.
+        sets[i] = np.concatenate((base[own:], rng.integers(0, 2 ** 63, own).astype(np.uint64)))
+        if 100 * (300 - own) >= 80 * (300 + own):
+            alike.add(i)
+    rows = [(i, s.view(np.int64).tolist(), nd.bitmap(s).tolist()) for i, s in sets.items()]
+    frame = spark.createDataFrame(rows, "id long, shingles array<long>, bits array<long>")
+    pairs = spark.createDataFrame([(1, i) for i in sets], "a long, b long")
+    left = {r.b for r in nd._possible(pairs, frame, 80).collect()}
+    assert alike <= left and len(left - alike) < 10
