@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from martkit.llm.components import connect
@@ -116,18 +116,28 @@ def _passages(min_words: int):
             begins = np.unique(cut.first[cut.first < len(cut.words)])
             c, d = cut.spans(piece_starts(cut.words, cut.starts, begins, min_words))
             new = ~np.isin(c * len(cut.words) + d, a * len(cut.words) + b)
-            keys = np.empty(0, np.uint64)
-            if len(a):
-                bounds = np.column_stack([a, b - WIDTH + 1]).ravel()
-                keys = np.column_stack([np.minimum.reduceat(np.append(mix(cut.shingles + np.uint64(k)), _NONE), bounds)[::2]
-                                        for k in range(1, SINGLES + 1)]).ravel()
-            ends = np.concatenate((np.arange(len(a) + 1) * SINGLES, np.full(new.sum(), len(keys))))
+            paragraph = np.arange(len(a) + new.sum()) < len(a)
             a, b = np.concatenate((a, c[new])), np.concatenate((b, d[new]))
             text = np.searchsorted(cut.bytes, cut.at[a], "right") - 1
             yield pa.RecordBatch.from_arrays(
-                [*map(pa.array, (np.array(docs)[text], a - cut.first[text], cut.at[a] - cut.bytes[text], b - a, cut.ids(a, b))),
-                 pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(keys.view(np.int64)))],
-                ["doc_id", "first", "start", "words", "id", "keys"])
+                [*map(pa.array, (np.array(docs)[text], a - cut.first[text], cut.at[a] - cut.bytes[text], b - a, cut.ids(a, b), paragraph))],
+                ["doc_id", "first", "start", "words", "id", "paragraph"])
+    return run
+
+
+def _single_keys(min_words: int):
+    """The single MinHash values of each paragraph, a row each."""
+    def run(batches):
+        for (texts,) in _blocks(batches, "text"):
+            cut = _Cut(texts, min_words)
+            a, b = cut.spans(cut.starts) if cut.enough else ((), ())
+            if not len(a):
+                continue
+            ids, at = np.unique(cut.ids(a, b), return_index=True)
+            bounds = np.column_stack([a, b - WIDTH + 1]).ravel()
+            keys = np.column_stack([np.minimum.reduceat(np.append(mix(cut.shingles + np.uint64(k)), _NONE), bounds)[::2]
+                                    for k in range(1, SINGLES + 1)])[at].ravel()
+            yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(np.repeat(ids, SINGLES))], ["key", "id"])
     return run
 
 
@@ -162,10 +172,10 @@ def _sets(min_words: int):
 
 def _near_links(sets: DataFrame, percent: int) -> DataFrame:
     """Pairs (a, b) that join all paragraphs which are near copies, directly or through others."""
-    members = sets.select("id", F.size("shingles").alias("n"), F.explode("bands").alias("key"))
-    shared = (members.groupBy("key").agg(F.min("id").alias("a"), F.max("id").alias("z"), F.min_by("n", "id").alias("m"))
-              .where("a < z").drop("z"))
-    members = members.join(shared, "key").checkpoint()
+    bucket = Window.partitionBy("key")
+    members = (sets.select("id", F.size("shingles").alias("n"), F.explode("bands").alias("key"))
+               .withColumns({"least": F.min(F.struct("id", "n")).over(bucket), "size": F.count("*").over(bucket)})
+               .where("size > 1").select("key", "id", "n", F.col("least.id").alias("a"), F.col("least.n").alias("m")).checkpoint())
     alike = f"100 * least(m, n) >= {percent} * greatest(m, n)"
 
     def confirmed(pairs: DataFrame) -> DataFrame:
@@ -209,23 +219,31 @@ def repeated_passages(docs: DataFrame, min_words: int = 8, percent: int = 80, mi
     checkpoint_dir(spark)
     texts = docs.select("doc_id", "text").where("doc_id is not null and text is not null")
     # Parquet takes a third of the space of a checkpoint here.
-    store = new_run_dir(spark, "repeated_passages")
-    texts.mapInArrow(_passages(min_words), "doc_id long, first long, start long, words long, id long, keys array<long>").write.parquet(store)
-    found = spark.read.schema("doc_id long, first long, start long, words long, id long, keys array<long>").parquet(store)
-    classes = found.select("id", F.explode("keys").alias("key"))
-    shared = classes.groupBy("key").agg(F.min("id").alias("a"), F.max("id").alias("z")).where("a < z").select("key")
-    ids = classes.join(shared, "key", "left_semi").select("id").distinct()
-    wanted = (found.where(F.size("keys") > 0).join(ids, "id", "left_semi").groupBy("id").agg(F.min("doc_id").alias("doc_id"))
-              .groupBy("doc_id").agg(F.collect_list("id").alias("wanted")))
+    store, schema = new_run_dir(spark, "repeated_passages"), "doc_id long, first long, start long, words long, id long, paragraph boolean"
+    texts.mapInArrow(_passages(min_words), schema).write.parquet(join_path(store, "passages"))
+    found = spark.read.schema(schema).parquet(join_path(store, "passages"))
+    # Keys are many and read once, so they are not stored; a window finds the shared ones in a single move.
+    bucket = Window.partitionBy("key")
+    (texts.select("text").mapInArrow(_single_keys(min_words), "key long, id long")
+     .withColumns({"a": F.min("id").over(bucket), "z": F.max("id").over(bucket)})
+     .where("a < z").select("id").distinct().write.parquet(join_path(store, "candidates")))
+    ids = spark.read.schema("id long").parquet(join_path(store, "candidates"))
+    # Stored, their size is known: while it is small, Spark sends the ids to the texts, not texts to ids.
+    (found.where("paragraph").join(ids, "id", "left_semi").groupBy("id").agg(F.min("doc_id").alias("doc_id"))
+     .groupBy("doc_id").agg(F.collect_list("id").alias("wanted")).write.parquet(join_path(store, "wanted")))
+    wanted = spark.read.schema("doc_id long, wanted array<long>").parquet(join_path(store, "wanted"))
     sets = (texts.join(wanted, "doc_id").select("text", "wanted")
             .mapInArrow(_sets(min_words), "id long, shingles array<long>, bands array<long>").dropDuplicates(["id"]).checkpoint())
-    known = (found.groupBy("id").agg(F.min("doc_id").alias("lo"), F.max("doc_id").alias("hi"))
-             .join(connect(_near_links(sets, percent)), "id", "left")
-             .where("lo < hi or component is not null").withColumn("cluster", F.coalesce("component", "id")).checkpoint())
-    clusters = (known.groupBy("cluster").agg(F.min("lo").alias("keeper"), F.max("hi").alias("last"))
+    # Passages move once, to the others with their id; only those that are repeated go on.
+    same = Window.partitionBy("id")
+    (found.drop("paragraph").join(connect(_near_links(sets, percent)), "id", "left")
+     .withColumns({"lo": F.min("doc_id").over(same), "hi": F.max("doc_id").over(same)})
+     .where("lo < hi or component is not null").withColumn("cluster", F.coalesce("component", "id")).drop("id", "component", "lo", "hi")
+     .write.parquet(join_path(store, "repeated")))
+    repeated = spark.read.schema("doc_id long, first long, start long, words long, cluster long").parquet(join_path(store, "repeated"))
+    clusters = (repeated.groupBy("cluster").agg(F.min("doc_id").alias("keeper"), F.max("doc_id").alias("last"))
                 .where("keeper < last").drop("last"))
-    hits = (found.drop("keys").join(known.join(clusters, "cluster").select("id", "cluster", "keeper"), "id")
-            .withColumn("removable", F.col("doc_id") != F.col("keeper")))
+    hits = repeated.join(clusters, "cluster").withColumn("removable", F.col("doc_id") != F.col("keeper"))
     places = F.sort_array(F.collect_list(F.struct("start", "words", "cluster", "removable", "first")))
     shown = F.transform("places", lambda x: F.struct(*(x[c].alias(c) for c in ("start", "words", "cluster", "removable"))))
     return (hits.groupBy("doc_id").agg(places.alias("places"))

@@ -6,6 +6,7 @@ import base64
 import os
 
 import numpy as np
+import pyarrow as pa
 import tiktoken
 
 import corpus_pipeline
@@ -101,6 +102,13 @@ def test_near_copies_are_linked_behind_common_wording(spark):
     assert all(r.repeated_words == 40 for r in got)
 
 
+def test_keys_of_a_repeated_paragraph_are_sent_once():
+    text = "The made up sentence of this test has more than eight words in all. "
+    batch = pa.RecordBatch.from_pydict({"text": [text * 2, text.lower() + "short", ""]})
+    rows = [r for b in repeated_passages._single_keys(8)([batch]) for r in b.to_pylist()]
+    assert len(rows) == len({(r["id"], r["key"]) for r in rows}) == repeated_passages.SINGLES * len({r["id"] for r in rows})
+
+
 def test_passages_in_capitals_are_found(spark):
     passage = " ".join(f"WORD{i * i}" for i in range(50))
     rows = [(n, " ".join(f"Own{n}x{i}" for i in range(9 + n)) + f" {passage} " + " ".join(f"Last{n}x{i}" for i in range(9)), None) for n in (1, 2)]
