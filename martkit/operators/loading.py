@@ -22,7 +22,7 @@ changes nothing because every rule above is insensitive to identical copies.
 from __future__ import annotations
 
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -69,14 +69,23 @@ def numbered_batches(lines: DataFrame) -> DataFrame:
     return lines.select("batch_id", "loaded_at").distinct().withColumn("place", F.row_number().over(order))
 
 
-def new_members(lines: DataFrame, batches: DataFrame, dim: DataFrame, name: str, key: str) -> DataFrame:
-    """Names of ``lines`` not yet in ``dim``, keyed above its maximum in order of
-    (first batch holding the name, name), with that first batch recorded.
+def first_places(lines: DataFrame, fact_range: Column) -> DataFrame:
+    """(customer_name, product_name, key_range, place): the first batch with each name and each range of the fact.
 
-    ``lines`` carry the ``place`` of their batch in ``batches``."""
+    Every row has one of the first three, and ``lines`` are read once for all of them. ``fact_range`` is the
+    range of a line's sale; a line without a product changes no sale. ``lines`` carry the ``place`` of their batch."""
+    found = ["customer_name", "product_name", "key_range"]
     # The least of plain numbers is found in a hash table; that of (loaded_at, batch_id) would sort all lines by name.
-    first = (lines.filter(F.col(name).isNotNull()).groupBy(name).agg(F.min("place").alias("place"))
-             .join(F.broadcast(batches), "place")
+    return (lines.select("customer_name", "product_name", F.when(F.col("product_name").isNotNull(), fact_range).alias("key_range"), "place")
+            .groupingSets([[c] for c in found], *found).agg(F.min("place").alias("place")))
+
+
+def new_members(firsts: DataFrame, batches: DataFrame, dim: DataFrame, name: str, key: str) -> DataFrame:
+    """Names of ``firsts`` not yet in ``dim``, keyed above its maximum in order of
+    (first batch holding the name, name), with that first batch recorded.
+
+    ``firsts`` comes from ``first_places``, whose places are those of ``batches``."""
+    first = (firsts.filter(F.col(name).isNotNull()).join(F.broadcast(batches), "place")
              .select(name, "place", F.col("batch_id").alias("first_batch_id"), F.col("loaded_at").alias("first_loaded_at")))
     keyed = insert_ignore(dim, first, name, key, [F.col("place").asc(), F.col(name).asc()])
     return keyed.select(key, name, "first_batch_id", "first_loaded_at")

@@ -130,11 +130,12 @@ def _apply(wh: SalesWarehouse, lines: DataFrame, after_fact: Callable[[list[int]
         # Every batch is already applied (a rerun or a redelivery): nothing to write.
         return
     kept = join_null_safe(clean_staging_sales(pending), F.broadcast(batches), ["batch_id", "loaded_at"])
+    firsts = ld.first_places(kept, wh.facts.range_of("sale_id")).checkpoint()
     # The two dimensions are independent: store their new members side by side, both before the fact.
     run_together(
-        lambda: publish(ld.new_members(kept, batches, wh.dim_customer, "customer_name", "customer_id"), wh.path("dim_customer")),
-        lambda: publish(ld.new_members(kept, batches, wh.dim_product, "product_name", "product_id"), wh.path("dim_product")))
-    touched = sorted(r[0] for r in kept.where("product_name is not null").select(wh.facts.range_of("sale_id")).distinct().collect())
+        lambda: publish(ld.new_members(firsts, batches, wh.dim_customer, "customer_name", "customer_id"), wh.path("dim_customer")),
+        lambda: publish(ld.new_members(firsts, batches, wh.dim_product, "product_name", "product_id"), wh.path("dim_product")))
+    touched = sorted(r.key_range for r in firsts.where("key_range is not null").select("key_range").collect())
     steps = ld.sale_steps(kept, wh.dim_customer, wh.dim_product, wh.facts.read(touched)).checkpoint()
 
     figures = wh.figures

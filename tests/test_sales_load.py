@@ -7,6 +7,7 @@ import os
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from martkit.operators import loading as ld
 from martkit.plans import sales_load as sl
@@ -155,3 +156,32 @@ def test_a_load_moves_its_lines_once(spark, scratch_dir):
     sales = lambda plan: [x for x in plan._jdf.queryExecution().executedPlan().toString().splitlines() if "Exchange" in x and "sale_id" in x]
     assert not sales(ld.next_fact(steps)) + sales(ld.fact_changes(steps, batches)) + sales(ld.batch_figures(steps, batches, none))
     assert ld.next_fact(steps).count() == 10_000 and ld.fact_changes(steps, batches).count() == 20_000
+
+
+def test_first_places_come_from_one_read_and_skip_what_is_missing(spark):
+    lines = spark.createDataFrame(
+        [("Ann", "Lamp", 7, 2), ("Ann", "Desk", 12, 1), ("Bob", None, 25, 1), (None, "Lamp", 8, 3), ("Ann", "Lamp", 7, 2)],
+        "customer_name string, product_name string, sale_id long, place int")
+    reads = lambda df: df._jdf.queryExecution().executedPlan().toString().count("Scan ")
+    firsts = ld.first_places(lines, F.floor(F.col("sale_id") / 10))
+    assert reads(firsts) == 1
+    found = lambda c: sorted((r[c], r.place) for r in firsts.where(f"{c} is not null").collect())
+    assert found("customer_name") == [("Ann", 1), ("Bob", 1)]
+    assert found("product_name") == [("Desk", 1), ("Lamp", 2)]
+    assert found("key_range") == [(0, 2), (1, 1)]  # Bob's line names no product, so its range is left alone
+
+
+def test_a_load_reads_its_lines_a_few_times_only(spark, scratch_dir):
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(row):
+        reads.add(1)
+        return row
+
+    rows = _batch_rows()
+    lines = spark.createDataFrame(spark.sparkContext.parallelize(rows, 1).map(counted), STAGING_SALES_SCHEMA)
+    wh = sl.SalesWarehouse(spark, os.path.join(scratch_dir, "wh"))
+    sl.load_lines(wh, lines)
+    assert wh.fact.count() == 2
+    # For the list of batches, for names and ranges, and twice to move the lines into sampled ranges of sale_id.
+    assert reads.value <= 4 * len(rows)
