load_report_after_restart: read only the batches a load still has to apply

Symptom: each step of a stopped and resumed load read all staged lines again, also those of batches applied long before.
Evidence: 10,522,472 rows read for 0.49 million lines; the ledger was joined after the read, so Parquet could skip nothing, and every step looked up its batches in the lines.
Fix: a load can be given its list of batches, and reads its lines between the lowest and highest batch it still has to apply.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1748 -> 1249 s, shuffle 1.46 -> 1.51 GB, spill 0.00 -> 0.00 GB, read 16.72 -> 6.46 GB, longest task 16 -> 13 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 7064 -> 5444 s, shuffle 22.86 -> 19.10 GB, spill 0.00 -> 0.00 GB, read 76.12 -> 26.89 GB, longest task 16 -> 18 s, peak JVM execution memory of a task 370 -> 470 MB; with hot keys, at 1 GB of input CPU 1588 -> 1203 s, shuffle 1.42 -> 1.47 GB, spill 0.00 -> 0.00 GB, read 15.96 -> 6.22 GB, longest task 16 -> 14 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -109,27 +109,33 @@ def stage_lines(wh: SalesWarehouse, delivered: DataFrame) -> DataFrame:
     return publish_and_read(pending, wh.path("staging_sales"))
 
 
-def load_lines(wh: SalesWarehouse, lines: DataFrame, after_fact: Callable[[list[int]], None] | None = None) -> None:
+def load_lines(wh: SalesWarehouse, lines: DataFrame, after_fact: Callable[[list[int]], None] | None = None,
+               batches: DataFrame | None = None) -> None:
     """Apply all pending batches of ``lines`` to the warehouse.
 
     ``after_fact`` is called with the fact's replaced ranges before the batches are recorded as
     applied, so tables derived from the fact can be brought up to date within the same restartable
-    step. ``lines`` is read several times, so it should come from a stored table.
+    step. ``lines`` is read several times, so it should come from a stored table. ``batches`` has the
+    batch_id and loaded_at of every batch in ``lines``; without it they are looked up in the lines.
     """
     begun = wh.figures.join(wh.ledger.select("batch_id"), "batch_id", "left_anti").select("batch_id")
+    listed = lines if batches is None else batches
     if not begun.isEmpty():
-        _apply(wh, lines.join(begun, "batch_id", "left_semi").select(*lines.columns), after_fact)
-    _apply(wh, lines, after_fact)
+        _apply(wh, lines, listed.join(begun, "batch_id", "left_semi"), after_fact)
+    _apply(wh, lines, listed, after_fact)
 
 
-def _apply(wh: SalesWarehouse, lines: DataFrame, after_fact: Callable[[list[int]], None] | None) -> None:
+def _apply(wh: SalesWarehouse, lines: DataFrame, listed: DataFrame, after_fact: Callable[[list[int]], None] | None) -> None:
+    """Apply those batches of ``lines`` that ``listed`` names and the ledger does not."""
     checkpoint_dir(wh.spark)
-    pending = ld.pending_lines(lines, wh.ledger)
-    batches = ld.numbered_batches(pending).checkpoint()
+    batches = ld.numbered_batches(ld.pending_lines(listed, wh.ledger)).checkpoint()
     if batches.isEmpty():
         # Every batch is already applied (a rerun or a redelivery): nothing to write.
         return
-    kept = join_null_safe(clean_staging_sales(pending), F.broadcast(batches), ["batch_id", "loaded_at"])
+    # The join picks the lines, but reads them all; with bounds, Parquet skips most of the batches applied before.
+    low, high = batches.agg(F.min("batch_id"), F.max("batch_id")).first()
+    near = lines.where(F.col("batch_id").between(low, high) | F.col("batch_id").isNull())
+    kept = join_null_safe(clean_staging_sales(near), F.broadcast(batches), ["batch_id", "loaded_at"])
     firsts = ld.first_places(kept, wh.facts.range_of("sale_id")).checkpoint()
     # The two dimensions are independent: store their new members side by side, both before the fact.
     run_together(
@@ -155,9 +161,9 @@ def _apply(wh: SalesWarehouse, lines: DataFrame, after_fact: Callable[[list[int]
     publish(batches.select(*ld.LEDGER_SCHEMA.names), wh.path("load_ledger"))
 
 
-def load_staged(wh: SalesWarehouse) -> DataFrame:
-    """Load everything in the staging table, then empty it; returns the fact."""
-    load_lines(wh, wh.staging)
+def load_staged(wh: SalesWarehouse, batches: DataFrame | None = None) -> DataFrame:
+    """Load everything in the staging table, then empty it; returns the fact. ``batches`` is as in ``load_lines``."""
+    load_lines(wh, wh.staging, batches=batches)
     publish(empty_table(wh.spark, STAGING_SALES_SCHEMA), wh.path("staging_sales"))
     return wh.fact
 
@@ -182,18 +188,23 @@ def load_report_after_restart(spark: SparkSession, data_dir: str, warehouse: str
     """
     wh = SalesWarehouse(spark, warehouse or new_run_dir(spark, "load_report_after_restart"))
     staged = stage_lines(wh, read_table(spark, data_dir, "staging_sales"))
+    checkpoint_dir(spark)
     # One entry per batch, not per line.
-    order = [r.batch_id for r in staged.select("loaded_at", "batch_id").distinct().orderBy("loaded_at", "batch_id").collect()]
+    batches = ld.numbered_batches(staged).checkpoint()
+    order = [r.batch_id for r in batches.orderBy("place").collect()]
     middle = (len(order) + 1) // 2
 
+    def first(rows: DataFrame, n: int) -> DataFrame:
+        return rows.where(F.col("batch_id").isin(order[:n]))
+
     def stop(_: list[int]) -> None:
         raise Stopped
 
-    load_lines(wh, staged.where(F.col("batch_id").isin(order[:middle - 1])))
+    load_lines(wh, first(staged, middle - 1), batches=first(batches, middle - 1))
     try:
-        load_lines(wh, staged.where(F.col("batch_id").isin(order[:middle])), after_fact=stop)
+        load_lines(wh, first(staged, middle), after_fact=stop, batches=first(batches, middle))
     except Stopped:
-        load_staged(wh)
+        load_staged(wh, batches)
     return wh.report.select("batch_id", "total_records", "total_sales")
 
 

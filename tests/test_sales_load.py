@@ -185,3 +185,19 @@ def test_a_load_reads_its_lines_a_few_times_only(spark, scratch_dir):
     assert wh.fact.count() == 2
     # For the list of batches, for names and ranges, and twice to move the lines into sampled ranges of sale_id.
     assert reads.value <= 4 * len(rows)
+
+
+def test_a_load_skips_what_is_applied_and_keeps_lines_without_a_batch(spark, scratch_dir, monkeypatch):
+    # Made-up lines: the batches of _batch_rows, and a sale whose batch is unknown.
+    stored = os.path.join(scratch_dir, "lines")
+    _lines(spark, [*_batch_rows(), (9, "eve", "lamp", 1, Decimal("4.00"), None, None, 1, T2)]).write.parquet(stored)
+    lines = spark.read.schema(STAGING_SALES_SCHEMA).parquet(stored)
+    wh = sl.SalesWarehouse(spark, os.path.join(scratch_dir, "wh"))
+    sl.load_lines(wh, lines.where("batch_id = 10"))
+    plans, real = [], ld.first_places
+    monkeypatch.setattr(ld, "first_places", lambda kept, r: plans.append(kept._jdf.queryExecution().executedPlan().toString()) or real(kept, r))
+    sl.load_lines(wh, lines, batches=lines.select("batch_id", "loaded_at").distinct())
+    assert len(plans) == 1 and "GreaterThanOrEqual(batch_id,11)" in plans[0]
+    assert {r.sale_id: (r.quantity, r.price) for r in wh.fact.collect()} == {
+        1: (7, None), 3: (None, Decimal("1.00")), 9: (1, Decimal("4.00"))}
+    assert {r.customer_name for r in wh.dim_customer.collect()} == {"Ann", "Bob", "Cy", "Acme", "Dee", "Eve"}
