@@ -108,9 +108,10 @@ def sale_steps(lines: DataFrame, dim_customer: DataFrame, dim_product: DataFrame
     and a range of the fact is written by the few tasks that hold it.
     """
     columns = ["sale_id", "place", "line_no", "customer_id", "product_id", "quantity", "price", "sale_date"]
+    # Products first: there are fewer of them, so if lines must move to find their customer, they carry a short key and no product name.
     keyed = (lines.filter(F.col("product_name").isNotNull())
-             .join(dim_customer.select("customer_name", "customer_id"), "customer_name")
-             .join(dim_product.select("product_name", "product_id"), "product_name").select(*columns))
+             .join(dim_product.select("product_name", "product_id"), "product_name")
+             .join(dim_customer.select("customer_name", "customer_id"), "customer_name").select(*columns))
     held = before.withColumns({"place": F.lit(0), "line_no": F.lit(0)}).select(*columns)
     per_batch = keyed.union(held).repartitionByRange("sale_id").groupBy("sale_id", "place").agg(
         F.min_by(F.struct("customer_id", "product_id"), "line_no").alias("keys"),

@@ -201,3 +201,15 @@ def test_a_load_skips_what_is_applied_and_keeps_lines_without_a_batch(spark, scr
     assert {r.sale_id: (r.quantity, r.price) for r in wh.fact.collect()} == {
         1: (7, None), 3: (None, Decimal("1.00")), 9: (1, Decimal("4.00"))}
     assert {r.customer_name for r in wh.dim_customer.collect()} == {"Ann", "Bob", "Cy", "Acme", "Dee", "Eve"}
+
+
+def test_lines_that_move_to_their_customer_carry_no_product_name(spark):
+    lines = spark.createDataFrame([("Ann", "Lamp", 1, 1, 1, 2, Decimal("3.00"), None), ("Bob", None, 2, 1, 2, 1, Decimal("1.00"), None)],
+                                  "customer_name string, product_name string, sale_id long, place int, line_no int, quantity int, price decimal(10,2), sale_date date")
+    customers = spark.createDataFrame([(5, "Ann"), (6, "Bob")], "customer_id long, customer_name string")
+    products = spark.createDataFrame([(7, "Lamp")], "product_id long, product_name string")
+    steps = ld.sale_steps(lines, customers.hint("merge"), F.broadcast(products), spark.createDataFrame([], ld.FACT_SALES_SCHEMA))
+    plan = steps._jdf.queryExecution().executedPlan().toString().splitlines()
+    moved = [below for line, below in zip(plan, plan[1:]) if "hashpartitioning(customer_name" in line and "quantity" in below]
+    assert len(moved) == 1 and "product_id" in moved[0] and "product_name" not in moved[0]
+    assert [(r.sale_id, r["keys"].customer_id, r["keys"].product_id) for r in steps.collect()] == [(1, 5, 7)]
